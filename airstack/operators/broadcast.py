@@ -1,0 +1,20 @@
+"""Broadcast a join side only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a side that is broadcast explicitly; larger sides are
+# left to the planner (shuffle join, or AQE's runtime broadcast by size).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when df has at most ``max_rows`` rows, else df unchanged.
+
+    The check stops reading after ``max_rows + 1`` rows, so it costs at most
+    that many rows of the (small) side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
