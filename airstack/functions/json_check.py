@@ -7,10 +7,13 @@ keys, so landing uses Python's strict parser, vectorised over Arrow batches.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 
 def _refuse_constant(name: str):
@@ -27,11 +30,15 @@ def _is_json(text) -> bool:
     return True
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _is_json_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_is_json).astype(bool)
 
 
+# Ship this module's code with the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def is_json_value(text: Column) -> Column:
     """True when the text is one complete JSON value of any kind (object, array, number, null...)."""
     return _is_json_batch(text)

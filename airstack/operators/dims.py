@@ -54,7 +54,8 @@ def parameter_members(clean: DataFrame) -> DataFrame:
 def new_parameters(clean: DataFrame, existing: DataFrame) -> DataFrame:
     """New parameter members with keys after the stored ones (codes compared exactly)."""
     fresh = insert_if_absent(parameter_members(clean), existing, ["parameter_code"])
-    keyed = assign_ids(fresh, "parameter_sk", ["parameter_code"], max_key(existing, "parameter_sk"), "int")
+    keyed = assign_ids(fresh, "parameter_sk", ["parameter_code"], max_key(existing, "parameter_sk"), "int",
+                       parallel=False)
     return keyed.select("parameter_sk", "parameter_code", "unit_default")
 
 
@@ -67,7 +68,8 @@ def location_members(clean: DataFrame) -> DataFrame:
 def new_locations(clean: DataFrame, existing: DataFrame) -> DataFrame:
     """New location members; a member with NULL coordinates matches a stored one with NULLs."""
     fresh = insert_if_absent(location_members(clean), existing, LOCATION_KEY, null_safe=True)
-    keyed = assign_ids(fresh, "location_sk", list(LOCATION_KEY), max_key(existing, "location_sk"))
+    keyed = assign_ids(fresh, "location_sk", list(LOCATION_KEY), max_key(existing, "location_sk"),
+                       parallel=False)
     return keyed.select("location_sk", *LOCATION_KEY)
 
 

@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from airstack.session import shared_dir
 
 
-def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int, id_type: str = "long") -> DataFrame:
-    """Add ``id_col`` = start+1, start+2, ... following ``order_cols`` (NULLs first)."""
-    shared_dir(df.sparkSession)
+def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start: int, id_type: str = "long",
+               parallel: bool = True) -> DataFrame:
+    """Add ``id_col`` = start+1, start+2, ... following ``order_cols`` (NULLs first).
+
+    ``order_cols`` must identify a row, so the numbering is a total order and
+    the same on any recomputation.  With ``parallel=False`` the rows are
+    numbered by one ``row_number`` window, for sets known to be small (new
+    members of a dimension that is itself broadcast-sized).
+    """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if not parallel:
+        rank = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(id_col, (F.lit(start) + rank).cast(id_type))
+    shared_dir(df.sparkSession)
     tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id())

@@ -66,6 +66,8 @@ class RunResult:
     steps: list[tuple[str, int]] = field(default_factory=list)
     fact_months: list[int] = field(default_factory=list)
     rejected: int = 0
+    started_at: dt.datetime | None = None
+    star_added: dict[str, int] = field(default_factory=dict)
 
 
 def _context(load_id: str | None) -> F.Column:
@@ -199,6 +201,11 @@ def run_pipeline(wh: Warehouse, pipeline: str, load_id: str | None = None, on_er
     JSON context), the run is marked failed and the error is re-raised.
     """
     use_utc(wh.spark)
+    with wh.writer_lock():
+        return _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_write)
+
+
+def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_write) -> RunResult:
     run_id = str(uuid.uuid4())
     notify = after_write or (lambda name: None)
     start = clock()
@@ -223,7 +230,7 @@ def run_pipeline(wh: Warehouse, pipeline: str, load_id: str | None = None, on_er
         wh.append_rows([_event(run_id, pipeline, LOAD_STAR, t2, "ok", 0, facts, str(facts)),
                         _event(run_id, pipeline, None, t2, status, 0, 0, "done")], "run_events")
         return RunResult(run_id, status, [(NORMALIZE, norm.added), (LOAD_STAR, facts)], star.fact_months,
-                         norm.rejected)
+                         norm.rejected, start, star.added)
     except Exception as exc:
         t3 = clock()
         message = f"{type(exc).__name__}: {exc}"[:4000]

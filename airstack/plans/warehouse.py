@@ -17,6 +17,10 @@ may also come from read-only sources outside the root.
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -123,6 +127,33 @@ class Warehouse:
          .partitionBy(part).parquet(self.path(table)))
         return obs.get
 
+    @contextmanager
+    def writer_lock(self, timeout_s: float = 6 * 3600, poll_s: float = 0.5):
+        """Hold the warehouse's single-writer lock for the duration of a run.
+
+        Runs find new rows with anti joins and then append them, which is only
+        correct when no other run appends in between.  The lock is a thread
+        lock within this process plus a lock file created exclusively in the
+        warehouse root for other processes; the file is removed on release.
+        """
+        local = _process_lock(self.root)
+        local.acquire()
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/_writer.lock")
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        deadline = time.monotonic() + timeout_s
+        try:
+            while not fs.createNewFile(hpath):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"warehouse {self.root} is locked by another writer")
+                time.sleep(poll_s)
+            try:
+                yield uuid.uuid4().hex
+            finally:
+                fs.delete(hpath, False)
+        finally:
+            local.release()
+
     def append_rows(self, rows: list[tuple], table: str) -> None:
         """Append a few driver-side rows (run events, registry versions)."""
         if rows:
@@ -130,6 +161,15 @@ class Warehouse:
                 self.path(table))
 
 
+_PROCESS_LOCKS: dict[str, threading.Lock] = {}
+_PROCESS_LOCKS_GUARD = threading.Lock()
+
+
+def _process_lock(root: str) -> threading.Lock:
+    with _PROCESS_LOCKS_GUARD:
+        return _PROCESS_LOCKS.setdefault(root, threading.Lock())
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
