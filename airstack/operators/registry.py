@@ -33,9 +33,14 @@ def current_load_status(registry: DataFrame) -> DataFrame:
     return registry.groupBy("load_id").agg(latest).select("load_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+def current_status(registry: DataFrame) -> DataFrame:
+    """(load_id, status) of each load's latest version; reads only three registry columns."""
+    return registry.groupBy("load_id").agg(F.max_by("status", "recorded_at").alias("status"))
+
+
 def ok_loads(registry: DataFrame) -> DataFrame:
     """Ids of loads whose current status is exactly ``ok``."""
-    return current_load_status(registry).where(F.col("status") == OK).select("load_id")
+    return current_status(registry).where(F.col("status") == OK).select("load_id")
 
 
 def gate_ok_loads(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def gate_ok_loads(raw: DataFrame, registry: DataFrame) -> DataFrame:
     A left semi join; the id list is broadcast when its size is checked to be
     small, else the planner shuffles (AQE splits a hot load).
     """
-    return raw.join(bounded_broadcast(ok_loads(registry)), "load_id", "left_semi")
+    return raw.join(bounded_broadcast(ok_loads(registry)), "load_id", "left_semi").select(*raw.columns)
 
 
 def _raw_per_load(raw: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def _raw_per_load(raw: DataFrame) -> DataFrame:
 
 def pending_loads(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Landed loads not read yet: current status not ``ok``, or never registered."""
-    status = current_load_status(registry).select("load_id", "status")
+    status = current_status(registry)
     per_load = _raw_per_load(raw)
     return (per_load.join(status, "load_id", "left")
             .where(F.col("status").isNull() | (F.col("status") != OK))

@@ -232,7 +232,8 @@ def landing_file_summary_job(spark, sf_dir):
 def scan_one_load_job(spark, sf_dir):
     """Raw rows of the biggest load, read from its partition only."""
     wh = built(spark, sf_dir)
-    return scan_load(wh.read("measurements_raw"), biggest_load(spark, sf_dir))
+    rows = scan_load(wh.read("measurements_raw"), biggest_load(spark, sf_dir))
+    return rows.select("raw_id", "load_id", "src", "payload", "loaded_at")
 
 
 # ---------------------------------------------------------------- payload steps
