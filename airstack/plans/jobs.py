@@ -61,7 +61,20 @@ DASHBOARD_PARAMETER = "no2"                            # daily_agg_range: C
 
 def _table(spark: SparkSession, sf_dir: str, name: str, schema) -> DataFrame:
     use_utc(spark)
-    return spark.read.schema(schema).parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.schema(schema).parquet(f"{sf_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A large input already has many splits and is returned unchanged (no
+    shuffle); only a small input, such as one file with one row group, is
+    redistributed so its parsing runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def raw_table(spark, sf_dir):

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +118,15 @@ def normalize(wh: Warehouse, run_id: str | None = None, load_id: str | None = No
     by an anti join against only those months of the stored clean table.
     """
     now = now or utc_now()
-    typed = typed_rows(eligible_raw(wh, load_id, loads))
+    # Parsed once: the validation pass, the error log and the clean write all read these rows.
+    typed = typed_rows(eligible_raw(wh, load_id, loads)).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _normalize_typed(wh, typed, run_id, on_error, now)
+    finally:
+        typed.unpersist()
+
+
+def _normalize_typed(wh: Warehouse, typed: DataFrame, run_id, on_error: str, now) -> NormalizeResult:
     stats = typed.agg(F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
                       F.count(F.lit(1)).alias("eligible"),
                       F.collect_set(F.when(F.col("reason").isNull(), F.col("month_id"))).alias("months")).first()
@@ -212,12 +221,13 @@ def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_wr
     wh.append_rows([_event(run_id, pipeline, None, start, "running"),
                     _event(run_id, pipeline, NORMALIZE, start, "running")], "run_events")
     step, phase = NORMALIZE, "transform"
+    step_events: list[tuple] = []
     try:
         norm = normalize(wh, run_id, load_id, on_error, start, loads)
         notify("measurements_clean")
         t1 = clock()
-        wh.append_rows([_event(run_id, pipeline, NORMALIZE, t1, "ok", norm.eligible, norm.added, str(norm.added)),
-                        _event(run_id, pipeline, LOAD_STAR, t1, "running")], "run_events")
+        step_events = [_event(run_id, pipeline, NORMALIZE, t1, "ok", norm.eligible, norm.added, str(norm.added)),
+                       _event(run_id, pipeline, LOAD_STAR, t1, "running")]
         step, phase = LOAD_STAR, "load"
         scope = norm.months if (load_id is not None or loads is not None) else None
         star = load_star(wh, load_id if loads is None else None, scope, notify) if loads is None else \
@@ -227,8 +237,8 @@ def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_wr
         facts = star.added["fact_measurement"]
         status = "partial" if norm.rejected else "ok"
         t2 = clock()
-        wh.append_rows([_event(run_id, pipeline, LOAD_STAR, t2, "ok", 0, facts, str(facts)),
-                        _event(run_id, pipeline, None, t2, status, 0, 0, "done")], "run_events")
+        wh.append_rows(step_events + [_event(run_id, pipeline, LOAD_STAR, t2, "ok", 0, facts, str(facts)),
+                                      _event(run_id, pipeline, None, t2, status, 0, 0, "done")], "run_events")
         return RunResult(run_id, status, [(NORMALIZE, norm.added), (LOAD_STAR, facts)], star.fact_months,
                          norm.rejected, start, star.added)
     except Exception as exc:
@@ -239,8 +249,8 @@ def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_wr
         step_row = spark.range(1).select(F.lit(message).alias("message"))
         log_errors(wh, step_row, run_id, step, phase, t3, ctx)
         log_errors(wh, step_row, run_id, None, "overall", t3, ctx)
-        wh.append_rows([_event(run_id, pipeline, step, t3, "failed", 0, 0, message),
-                        _event(run_id, pipeline, None, t3, "failed", 0, 0, message)], "run_events")
+        wh.append_rows(step_events + [_event(run_id, pipeline, step, t3, "failed", 0, 0, message),
+                                      _event(run_id, pipeline, None, t3, "failed", 0, 0, message)], "run_events")
         raise
 
 
