@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side that is broadcast explicitly; larger sides are
-# left to the planner (shuffle join, or AQE's runtime broadcast by size).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Upper bound on the estimated size of a side that is broadcast explicitly; larger
+# sides are left to the planner (shuffle join, or AQE's runtime broadcast by size).
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when df has at most ``max_rows`` rows, else df unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame, from file statistics (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check stops reading after ``max_rows + 1`` rows, so it costs at most
-    that many rows of the (small) side.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else df unchanged.
+
+    The estimate comes from the Parquet files behind the plan (an upper bound
+    for filters and aggregates over them), so checking it costs no Spark job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -51,15 +51,20 @@ def reject_reason() -> Column:
             .when(F.col("unit").isNull(), F.lit("missing_unit")))
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
+def typed_rows(raw: DataFrame, drop_incomplete: bool = True) -> DataFrame:
     """Raw rows with their texts, casts, dedup key, month and rejection reason.
 
     Rows missing ``date_utc`` or ``parameter`` (non-object payloads included)
-    are dropped here.
+    are dropped here; with ``drop_incomplete=False`` they are kept with
+    ``kept`` false instead, so a caller that caches the parsed rows can filter
+    after the cache and each payload is parsed exactly once.
     """
-    fields = filter_required(extract_fields(raw.select("raw_id", "load_id", "src", "payload", "loaded_at")))
-    typed = with_dedup_key(cast_measurements(fields))
-    return (typed.withColumn("reason", reject_reason())
+    fields = extract_fields(raw.select("raw_id", "load_id", "src", "payload", "loaded_at"))
+    kept = F.col("date_utc").isNotNull() & F.col("parameter").isNotNull()
+    if drop_incomplete:
+        fields = filter_required(fields)
+    typed = with_dedup_key(cast_measurements(fields)).withColumn("kept", kept)
+    return (typed.withColumn("reason", F.when(F.col("kept"), reject_reason()))
             .withColumn("month_id", month_id_of(day_of(F.col("measured_at_utc")))))
 
 
@@ -83,7 +88,7 @@ def to_clean_columns(valid: DataFrame) -> DataFrame:
 
 def clean_batch(typed: DataFrame, order: tuple[str, ...] = COPY_ORDER) -> DataFrame:
     """Valid rows of a batch, one per dedup key, in the clean table's columns."""
-    valid = typed.where(F.col("reason").isNull())
+    valid = typed.where(F.col("kept") & F.col("reason").isNull())
     return to_clean_columns(dedup_first(valid, ["dedup_key"], list(order)))
 
 

@@ -667,7 +667,7 @@ def _stream(spark, sf_dir, name: str, refresh: bool = False, drills: dict | None
     work = new_work_dir(spark, name)
     wh = Warehouse(spark, f"{work}/warehouse")
     wh.append(raw_table(spark, sf_dir), "measurements_raw")
-    replay_registry(registry_table(spark, sf_dir), f"{work}/registry_feed")
+    replay_registry(registry_table(spark, sf_dir), f"{work}/registry_feed", bucket="month")
     checkpoint = f"{work}/checkpoint"
     pending = dict(drills or {})
     state = {"batch": None, "stopped": False}
@@ -707,7 +707,7 @@ def stream_ok_loads_job(spark, sf_dir):
 
 def stream_restart_from_checkpoint_job(spark, sf_dir):
     """Facts after a registry stream stopped before one batch and inside another, restarted each time."""
-    wh = _stream(spark, sf_dir, "stream-restart", drills={1: "before", 2: "after_clean"})
+    wh = _stream(spark, sf_dir, "stream-restart", drills={1: "before", 3: "after_clean"})
     return _fact_result(wh)
 
 

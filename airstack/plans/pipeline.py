@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstack.operators.aggregates import daily_agg, date_bounds, touched_months
+from airstack.operators.aggregates import daily_agg
 from airstack.operators.dims import new_dates, new_locations, new_parameters
 from airstack.operators.facts import FACT_KEY, new_facts
 from airstack.operators.registry import gate_ok_loads
@@ -119,11 +119,12 @@ def normalize(wh: Warehouse, run_id: str | None = None, load_id: str | None = No
     """
     now = now or utc_now()
     # Parsed once: the validation pass, the error log and the clean write all read these rows.
-    typed = typed_rows(eligible_raw(wh, load_id, loads)).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = typed_rows(eligible_raw(wh, load_id, loads), drop_incomplete=False).drop("payload")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _normalize_typed(wh, typed, run_id, on_error, now)
+        return _normalize_typed(wh, parsed.where(F.col("kept")), run_id, on_error, now)
     finally:
-        typed.unpersist()
+        parsed.unpersist()
 
 
 def _normalize_typed(wh: Warehouse, typed: DataFrame, run_id, on_error: str, now) -> NormalizeResult:
@@ -167,11 +168,14 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
     notify("dim_parameter")
     added["dim_location"] = wh.append(new_locations(clean, wh.read("dim_location")), "dim_location")["rows"]
     notify("dim_location")
-    bounds = date_bounds(clean).first()
-    added["dim_date"] = wh.append(new_dates(spark, bounds["min_date"], bounds["max_date"], wh.read("dim_date")),
+    # One pass gives the calendar bounds and the (bounded) list of months in scope.
+    scope = clean.agg(F.to_date(F.min("measured_at_utc")).alias("min_date"),
+                      F.to_date(F.max("measured_at_utc")).alias("max_date"),
+                      F.collect_set("month_id").alias("months")).first()
+    added["dim_date"] = wh.append(new_dates(spark, scope["min_date"], scope["max_date"], wh.read("dim_date")),
                                   "dim_date")["rows"]
     notify("dim_date")
-    scope_months = sorted(int(r["month_id"]) for r in touched_months(clean).collect())
+    scope_months = sorted(int(m) for m in scope["months"])
     stored = wh.read("fact_measurement", scope_months).select("month_id", *FACT_KEY)
     facts = new_facts(clean, wh.read("dim_location"), wh.read("dim_parameter"), stored)
     written = wh.append(facts, "fact_measurement", [F.collect_set("month_id").alias("months")])
