@@ -118,6 +118,26 @@ def months_per_load(clean: DataFrame) -> DataFrame:
     return clean.groupBy("load_id", "month_id").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-__all__ = ["keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
+def station_month_coverage(facts: DataFrame, dim_location: DataFrame, dim_parameter: DataFrame) -> DataFrame:
+    """Per station name, parameter code and month: days with at least one reading out of the month's days.
+
+    Facts are first reduced to distinct (day, location member, parameter
+    member) before the names are joined, so the join sees one row per series
+    and day however many readings a busy station sends.
+    """
+    days = facts.select("month_id", "date_id", "location_sk", "parameter_sk").distinct()
+    loc = bounded_broadcast(dim_location.select("location_sk", "location_name"))
+    par = bounded_broadcast(dim_parameter.select("parameter_sk", "parameter_code"))
+    named = days.join(loc, "location_sk").join(par, "parameter_sk")
+    per_month = (named.groupBy("location_name", "parameter_code", "month_id")
+                 .agg(F.countDistinct("date_id").cast("long").alias("days_with_data")))
+    month_days = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("month_id").cast("string"), F.lit("01")),
+                                                   "yyyyMMdd")))
+    return per_month.select("location_name", "parameter_code", "month_id", "days_with_data",
+                            month_days.cast("long").alias("days_in_month"),
+                            (F.col("days_with_data") / month_days).alias("coverage"))
+
+
+__all__ = ["station_month_coverage", "keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
            "parameter_unit_conflicts", "unplaced_readings", "facts_per_load", "late_measurements",
            "months_per_load", "to_double", "to_instant"]

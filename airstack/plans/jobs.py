@@ -597,6 +597,13 @@ def late_measurements_job(spark, sf_dir):
     return reports.late_measurements(_clean(built(spark, sf_dir)), LATE_DAYS)
 
 
+def station_month_coverage_job(spark, sf_dir):
+    """Per station name, parameter and month: share of the month's days with readings."""
+    wh = built(spark, sf_dir)
+    return reports.station_month_coverage(wh.read("fact_measurement"), wh.read("dim_location"),
+                                          wh.read("dim_parameter"))
+
+
 def moved_stations_job(spark, sf_dir):
     """Stations with more than one position in the location dimension."""
     return reports.moved_stations(built(spark, sf_dir).read("dim_location"))

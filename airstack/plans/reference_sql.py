@@ -274,3 +274,13 @@ stripped AS (
 REFUSED_LINES_SQL = _SAVED + """
 SELECT file_path, line_no, src, line FROM stripped WHERE payload <> '' AND json_valid(payload) = false
 """
+
+STATION_MONTH_COVERAGE_SQL = BASE + """
+SELECT location AS location_name, parameter AS parameter_code,
+       CAST(strftime(measured_at_utc, '%Y%m') AS INTEGER) AS month_id,
+       count(DISTINCT CAST(measured_at_utc AS DATE)) AS days_with_data,
+       CAST(day(last_day(any_value(CAST(measured_at_utc AS DATE)))) AS BIGINT) AS days_in_month,
+       count(DISTINCT CAST(measured_at_utc AS DATE)) / day(last_day(any_value(CAST(measured_at_utc AS DATE))))
+         AS coverage
+FROM clean WHERE location IS NOT NULL GROUP BY ALL
+"""

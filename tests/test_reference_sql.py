@@ -35,6 +35,7 @@ CASES = [
     (jobs.run_log_fold_job, sql.RUN_LOG_SQL),
     (jobs.task_log_fold_job, sql.TASK_LOG_SQL),
     (jobs.refused_saved_lines_job, sql.REFUSED_LINES_SQL),
+    (jobs.station_month_coverage_job, sql.STATION_MONTH_COVERAGE_SQL),
 ]
 
 
