@@ -21,19 +21,19 @@ _NAN = r"^\s*[+-]?(?i:nan)\s*$"
 _INFINITY = r"^\s*[+-]?(?i:infinity)\s*$"
 
 
+# Parse pattern for texts that passed the guard: optional seconds and fraction, optional zone (UTC when absent).
+_INSTANT_FORMAT = "yyyy-MM-dd[' ']['T']HH:mm[:ss][.SSSSSS][XXX]"
+
+
 def to_instant(text: Column) -> Column:
     """An ISO-8601 text with a full calendar date as a UTC instant, else NULL.
 
-    Missing seconds become ``:00`` and a missing zone means UTC; an offset is
-    applied.  Invalid calendar dates (2024-02-30) give NULL.
+    One pattern check guards the shape (hour 00-23, at most 6 fraction
+    digits, Z or an HH:MM offset); the parse then rejects impossible dates
+    (2024-02-30).  Missing seconds are :00 and a missing zone means UTC (the
+    session zone); an offset is applied.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _INSTANT, i)
-
-    seconds = F.when(part(3) == "", F.lit("00")).otherwise(part(3))
-    zone = F.when(part(5) == "", F.lit("Z")).otherwise(part(5))
-    canonical = F.concat(part(1), F.lit("T"), part(2), F.lit(":"), seconds, part(4), zone)
-    return F.when(text.rlike(_INSTANT), canonical.try_cast("timestamp"))
+    return F.when(text.rlike(_INSTANT), F.try_to_timestamp(text, F.lit(_INSTANT_FORMAT)))
 
 
 def to_double(text: Column) -> Column:
@@ -44,8 +44,8 @@ def to_double(text: Column) -> Column:
     """
     value = text.try_cast("double")
     return (F.when(text.isNull() | (text == ""), F.lit(None).cast("double"))
+            .when(text.rlike(_DECIMAL), F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value))
             .when(text.rlike(_NAN), F.lit(float("nan")))
             .when(text.rlike(_INFINITY),
                   F.when(text.rlike(r"^\s*-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-            .when(text.rlike(_DECIMAL) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
             .otherwise(F.lit(None).cast("double")))

@@ -36,7 +36,7 @@ from airstack.plans.pipeline import (LOAD_STAR, NORMALIZE, STAR_TABLES, Rejected
                                      refresh_daily_agg, run_pipeline)
 from airstack.plans.registration import register_unregistered
 from airstack.plans.views import scan_load, scan_time_range, star_view
-from airstack.plans.warehouse import Warehouse
+from airstack.plans.warehouse import Warehouse, spread
 from airstack.session import new_work_dir, use_utc
 from airstack.sources import landing
 from airstack.streaming.registry_stream import replay_registry, stream_pipeline
@@ -64,19 +64,6 @@ def _table(spark: SparkSession, sf_dir: str, name: str, schema) -> DataFrame:
     return spread(spark.read.schema(schema).parquet(f"{sf_dir.rstrip('/')}/{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A large input already has many splits and is returned unchanged (no
-    shuffle); only a small input, such as one file with one row group, is
-    redistributed so its parsing runs on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def raw_table(spark, sf_dir):
     return _table(spark, sf_dir, "measurements_raw", schemas.MEASUREMENTS_RAW)
 

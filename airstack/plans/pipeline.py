@@ -30,7 +30,7 @@ from airstack.operators.facts import FACT_KEY, new_facts
 from airstack.operators.registry import gate_ok_loads
 from airstack.operators.normalize import clean_batch, rejected_rows, typed_rows
 from airstack.operators.dims import insert_if_absent
-from airstack.plans.warehouse import Warehouse
+from airstack.plans.warehouse import Warehouse, spread
 from airstack.session import use_utc
 
 NORMALIZE = "normalize_from_raw"
@@ -102,10 +102,10 @@ def eligible_raw(wh: Warehouse, load_id: str | None = None, loads: DataFrame | N
     """Raw rows a run reads: one load whatever its status, a given set of loads, or all ok loads."""
     raw = wh.raw()
     if load_id is not None:
-        return raw.where(F.col("load_id") == F.lit(load_id))
+        return spread(raw.where(F.col("load_id") == F.lit(load_id)))
     if loads is not None:
-        return raw.join(loads.select("load_id").distinct(), "load_id", "left_semi")
-    return gate_ok_loads(raw, wh.registry())
+        return spread(raw.join(loads.select("load_id").distinct(), "load_id", "left_semi"))
+    return spread(gate_ok_loads(raw, wh.registry()))
 
 
 def normalize(wh: Warehouse, run_id: str | None = None, load_id: str | None = None, on_error: str = "fail",
