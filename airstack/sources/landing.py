@@ -113,3 +113,50 @@ def land_saved_records(wh, saved: DataFrame, clock=None) -> DataFrame:
                     F.coalesce("rows_ingested", F.lit(0)).cast("long").alias("rows_ingested"), "checksum"))
     wh.append(registry_versions(done, "ok", F.lit(closed), finished=True), "load_registry")
     return rows.select("file_path", "line_no", "src", "payload", "load_id", "raw_id", "loaded_at")
+
+
+def open_load(wh, load_id: str, src: str, src_ref: str | None = None, at=None) -> None:
+    """Register a load as ``running`` (a new registry version)."""
+    at = at or dt.datetime.now(dt.timezone.utc)
+    wh.append_rows([(load_id, src, src_ref, "running", at, None, 0, None, at)], "load_registry")
+
+
+def close_load(wh, load_id: str, src: str, rows: int, src_ref: str | None = None, started_at=None,
+               checksum: str | None = None, at=None) -> None:
+    """Register a load as ``ok`` with its landed row count (the checksum is stored, never computed)."""
+    at = at or dt.datetime.now(dt.timezone.utc)
+    wh.append_rows([(load_id, src, src_ref, "ok", started_at or at, at, int(rows), checksum, at)], "load_registry")
+
+
+def land_payloads(wh, payloads: DataFrame, load_id: str, src: str, src_ref: str | None = None,
+                  clock=None) -> dict:
+    """Land a DataFrame of JSON payloads (column ``payload``) as one registered load.
+
+    The load is opened as ``running``; rows that are not one complete JSON
+    value are refused and recorded; the rest get raw ids after the largest
+    stored one (in the order of an optional ``line_no`` column, else of the
+    payload text) and are appended to the raw table, partitioned by load;
+    the load is then closed as ``ok`` with the landed count.  Returns
+    ``{"landed": n, "refused": m}``.
+    """
+    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+    opened = clock()
+    with wh.writer_lock():
+        open_load(wh, load_id, src, src_ref, opened)
+        order = "line_no" if "line_no" in payloads.columns else "payload"
+        checked = payloads.withColumn("_ok", is_json_value(F.col("payload")))
+        good = checked.where(F.col("_ok")).select(order, "payload") if order != "payload" else \
+            checked.where(F.col("_ok")).select("payload")
+        start_id = int(wh.raw().agg(F.max("raw_id")).first()[0] or 0)
+        keyed = assign_ids(good.withColumn("_tie", F.md5("payload")), "raw_id", [order, "_tie"], start_id)
+        rows = keyed.select("raw_id", F.lit(load_id).alias("load_id"), F.lit(src).alias("src"), "payload",
+                            F.lit(opened).cast("timestamp").alias("loaded_at"))
+        landed = wh.append(rows, "measurements_raw")["rows"]
+        refused = checked.where(~F.col("_ok")).select(
+            F.lit(src_ref).cast("string").alias("file_path"),
+            (F.col("line_no") if "line_no" in payloads.columns else F.lit(None)).cast("long").alias("line_no"),
+            F.lit(src).alias("src"), F.col("payload").alias("line"),
+            F.lit("not one complete JSON value").alias("reason"), F.lit(opened).cast("timestamp").alias("recorded_at"))
+        n_refused = wh.append(refused, "refused_lines")["rows"]
+        close_load(wh, load_id, src, landed, src_ref, opened, at=max(clock(), opened + dt.timedelta(microseconds=1)))
+    return {"landed": landed, "refused": n_refused}

@@ -87,3 +87,17 @@ def test_partial_refresh_equals_full(spark, golden_wh):
     stored = sorted(tuple(r) for r in wh.read("mv_daily_agg").drop("month_id").collect())
     fresh = daily_agg(wh.read("fact_measurement"), wh.read("dim_location"), wh.read("dim_parameter"))
     assert stored == sorted(tuple(r) for r in fresh.drop("month_id").collect())
+
+
+def test_land_payloads_then_run(spark):
+    from airstack.sources.landing import land_payloads
+    wh = Warehouse(spark, new_work_dir(spark, "land-payloads"))
+    # Made-up payloads: one reading twice, one truncated line and one bare number.
+    lines = ['{"id":"a","date_utc":"2024-03-01T10:00:00Z","location":"East","parameter":"o3","unit":"ppm","value":0.04}',
+             '{"id":"a","date_utc":"2024-03-01T10:00:00Z","location":"East","parameter":"o3","unit":"ppm","value":0.04}',
+             '{"id":"b","date_utc":', '7']
+    df = spark.createDataFrame([(i + 1, p) for i, p in enumerate(lines)], "line_no long, payload string")
+    assert land_payloads(wh, df, load_id(9), "api", "upload.jsonl") == {"landed": 3, "refused": 1}
+    result = run_pipeline(wh, "aq_hourly")
+    assert result.steps == [("normalize_from_raw", 1), ("load_star_from_clean", 1)]
+    assert sorted(r.raw_id for r in wh.read("measurements_raw").collect()) == [1, 2, 3]
