@@ -104,8 +104,8 @@ def eligible_raw(wh: Warehouse, load_id: str | None = None, loads: DataFrame | N
     if load_id is not None:
         return spread(raw.where(F.col("load_id") == F.lit(load_id)))
     if loads is not None:
-        return spread(raw.join(loads.select("load_id").distinct(), "load_id", "left_semi"))
-    return spread(gate_ok_loads(raw, wh.registry()))
+        return spread(raw.join(loads.select("load_id").distinct(), "load_id", "left_semi"), raw)
+    return spread(gate_ok_loads(raw, wh.registry()), raw)
 
 
 def normalize(wh: Warehouse, run_id: str | None = None, load_id: str | None = None, on_error: str = "fail",

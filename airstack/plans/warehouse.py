@@ -161,15 +161,17 @@ class Warehouse:
                 self.path(table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A large input already has many splits and is returned unchanged (no
-    shuffle); only a small input, such as a few files of one row group each,
-    is redistributed so its parsing runs on every core.
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows read from a scan that has fewer splits than the cluster has cores.
+
+    ``scan`` (default ``df``) must be a plain file scan, so counting its
+    splits plans the file listing only and runs no job.  A large input
+    already has many splits and ``df`` is returned unchanged (no shuffle);
+    only a small input, such as a few files of one row group each, is
+    redistributed so its parsing runs on every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
