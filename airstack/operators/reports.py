@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstack.functions.casts import to_double, to_instant
 from airstack.functions.payload import extract_fields, with_dedup_key
 from airstack.operators.broadcast import bounded_broadcast
 from airstack.operators.normalize import cast_measurements, clean_batch, reject_reason, typed_rows
-from airstack.operators.registry import current_load_status, gate_ok_loads
+from airstack.operators.registry import current_status
 
 # A landed payload is a JSON object when its first non-blank character is a brace.
 _OBJECT = r"^\s*\{"
@@ -49,25 +49,34 @@ def load_quality(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Per landed load: raw, dropped, rejected, clean and duplicate rows.
 
     ``rejected`` applies the validation rules to every load, whatever its
-    status; ``clean_rows`` counts survivors of normalizing all ok loads, so it
-    is 0 for other loads and ``duplicates`` is NULL for them.
+    status; ``clean_rows`` counts the survivors of normalizing all ok loads,
+    so it is 0 for other loads and ``duplicates`` is NULL for them.
+
+    Each payload is parsed once: rows are first reduced per (dedup key,
+    load) to counts and the load's earliest valid copy, a window over each
+    key's few groups marks the surviving copy, and the groups are summed per
+    load (a partial aggregate, so a load holding a large share of rows adds
+    one row per task).
     """
-    fields = extract_fields(raw.select("raw_id", "load_id", "src", "payload", "loaded_at"))
-    kept = F.col("date_utc").isNotNull() & F.col("parameter").isNotNull()
-    flagged = cast_measurements(fields).withColumn("reason", F.when(kept, reject_reason()))
-    per_load = flagged.groupBy("load_id").agg(
+    status = current_status(registry)
+    ok = bounded_broadcast(status.where(F.col("status") == "ok").select("load_id", F.lit(True).alias("_ok")))
+    parsed = typed_rows(raw, drop_incomplete=False).join(ok, "load_id", "left")
+    valid_ok = F.col("kept") & F.col("reason").isNull() & F.col("_ok").isNotNull()
+    per_key = parsed.groupBy("dedup_key", "load_id").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(~kept, 1)).alias("dropped"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
-    clean = clean_batch(typed_rows(gate_ok_loads(raw, registry)))
-    clean_per_load = clean.groupBy("load_id").agg(F.count(F.lit(1)).alias("clean_rows"))
-    status = current_load_status(registry).select("load_id", "status")
-    out = per_load.join(status, "load_id", "left").join(clean_per_load, "load_id", "left")
-    clean_rows = F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long")
+        F.count(F.when(~F.col("kept"), 1)).alias("dropped"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+        F.min(F.when(valid_ok, F.struct("loaded_at", "raw_id"))).alias("first_valid"))
+    best = F.min("first_valid").over(Window.partitionBy("dedup_key"))
+    survivor = F.col("first_valid").isNotNull() & (F.col("first_valid") == best)
+    per_load = (per_key.withColumn("_survivor", survivor).groupBy("load_id")
+                .agg(F.sum("raw_rows").alias("raw_rows"), F.sum("dropped").alias("dropped"),
+                     F.sum("rejected").alias("rejected"), F.count(F.when(F.col("_survivor"), 1)).alias("clean_rows")))
+    out = per_load.join(status, "load_id", "left")
     dups = F.when(F.col("status") == "ok",
-                  F.col("raw_rows") - F.col("dropped") - F.col("rejected") - clean_rows)
+                  F.col("raw_rows") - F.col("dropped") - F.col("rejected") - F.col("clean_rows"))
     return out.select("load_id", "status", F.col("raw_rows").cast("long"), F.col("dropped").cast("long"),
-                      F.col("rejected").cast("long"), clean_rows.alias("clean_rows"),
+                      F.col("rejected").cast("long"), F.col("clean_rows").cast("long"),
                       dups.cast("long").alias("duplicates"))
 
 

@@ -284,3 +284,19 @@ SELECT location AS location_name, parameter AS parameter_code,
          AS coverage
 FROM clean WHERE location IS NOT NULL GROUP BY ALL
 """
+
+LOAD_QUALITY_SQL = BASE + """
+SELECT load_id, status, raw_rows, dropped, rejected, clean_rows,
+       CASE WHEN status = 'ok' THEN raw_rows - dropped - rejected - clean_rows END AS duplicates
+FROM (
+  SELECT k.load_id, any_value(c.status) AS status, count(*) AS raw_rows,
+         count(*) FILTER (WHERE k.date_utc IS NULL OR k.parameter IS NULL) AS dropped,
+         count(*) FILTER (WHERE rs.reason IS NOT NULL) AS rejected,
+         coalesce(any_value(cl.n), 0) AS clean_rows
+  FROM keyed k
+  LEFT JOIN reasoned rs ON rs.raw_id = k.raw_id
+  LEFT JOIN cur c ON c.load_id = k.load_id
+  LEFT JOIN (SELECT load_id, count(*) AS n FROM clean GROUP BY load_id) cl ON cl.load_id = k.load_id
+  GROUP BY k.load_id
+)
+"""

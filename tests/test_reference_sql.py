@@ -1,5 +1,7 @@
 """Jobs compared with reference SQL run by DuckDB over the same input tables."""
 
+import math
+
 import duckdb
 import pandas as pd
 import pytest
@@ -36,9 +38,22 @@ CASES = [
     (jobs.task_log_fold_job, sql.TASK_LOG_SQL),
     (jobs.refused_saved_lines_job, sql.REFUSED_LINES_SQL),
     (jobs.station_month_coverage_job, sql.STATION_MONTH_COVERAGE_SQL),
+    (jobs.load_quality_job, sql.LOAD_QUALITY_SQL),
 ]
 
 
+def _value(v) -> str:
+    """One text per value: NULL and NaN alike (pandas cannot tell them apart), integral floats as integers."""
+    if v is None or v is pd.NA or v is pd.NaT:
+        return "NULL"
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NULL"
+        r = round(v, 6)
+        return str(int(r)) if r.is_integer() else repr(r)
+    return str(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
@@ -47,11 +62,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = s.astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_float_dtype(df[c]):
-            df[c] = df[c].round(6)
-        elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: None if v is None else str(v))
-    return df.astype(str).sort_values(list(df.columns)).reset_index(drop=True)
+        df[c] = df[c].astype(object).map(_value)
+    return df.sort_values(list(df.columns)).reset_index(drop=True)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
