@@ -147,6 +147,26 @@ def station_month_coverage(facts: DataFrame, dim_location: DataFrame, dim_parame
                             (F.col("days_with_data") / month_days).alias("coverage"))
 
 
-__all__ = ["station_month_coverage", "keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
+def suspect_values(clean: DataFrame) -> DataFrame:
+    """Per source and parameter code: clean readings whose value is NaN, infinite or negative.
+
+    Such values (for example a -999 placeholder for a missing reading) are
+    kept as they are and enter the daily aggregate unfiltered, so they are
+    reported for the feed's owners.  Groups without any such reading are left out.
+    """
+    v = F.col("value_num")
+    is_nan = F.isnan(v)
+    is_inf = ~is_nan & (F.abs(v) == F.lit(float("inf")))
+    negative = ~is_nan & ~is_inf & (v < 0)
+    return (clean.groupBy("src", "parameter_code")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(is_nan, 1)).alias("nan_rows"),
+                 F.count(F.when(is_inf, 1)).alias("infinite_rows"),
+                 F.count(F.when(negative, 1)).alias("negative_rows"), F.min(F.when(negative, v)).alias("lowest"))
+            .where((F.col("nan_rows") + F.col("infinite_rows") + F.col("negative_rows")) > 0)
+            .select("src", "parameter_code", F.col("rows").cast("long"), F.col("nan_rows").cast("long"),
+                    F.col("infinite_rows").cast("long"), F.col("negative_rows").cast("long"), "lowest"))
+
+
+__all__ = ["suspect_values", "station_month_coverage", "keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
            "parameter_unit_conflicts", "unplaced_readings", "facts_per_load", "late_measurements",
            "months_per_load", "to_double", "to_instant"]

@@ -591,6 +591,11 @@ def station_month_coverage_job(spark, sf_dir):
                                           wh.read("dim_parameter"))
 
 
+def suspect_values_job(spark, sf_dir):
+    """Per source and parameter: clean readings that are NaN, infinite or negative."""
+    return reports.suspect_values(_clean(built(spark, sf_dir)))
+
+
 def moved_stations_job(spark, sf_dir):
     """Stations with more than one position in the location dimension."""
     return reports.moved_stations(built(spark, sf_dir).read("dim_location"))

@@ -300,3 +300,14 @@ FROM (
   GROUP BY k.load_id
 )
 """
+
+SUSPECT_VALUES_SQL = BASE + """
+SELECT src, parameter_code, rows, nan_rows, infinite_rows, negative_rows, lowest FROM (
+  SELECT src, parameter AS parameter_code, count(*) AS rows,
+         count(*) FILTER (WHERE isnan(value_num)) AS nan_rows,
+         count(*) FILTER (WHERE isinf(value_num)) AS infinite_rows,
+         count(*) FILTER (WHERE value_num < 0 AND isfinite(value_num)) AS negative_rows,
+         min(value_num) FILTER (WHERE value_num < 0 AND isfinite(value_num)) AS lowest
+  FROM clean GROUP BY ALL
+) WHERE nan_rows + infinite_rows + negative_rows > 0
+"""

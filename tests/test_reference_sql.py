@@ -39,6 +39,7 @@ CASES = [
     (jobs.refused_saved_lines_job, sql.REFUSED_LINES_SQL),
     (jobs.station_month_coverage_job, sql.STATION_MONTH_COVERAGE_SQL),
     (jobs.load_quality_job, sql.LOAD_QUALITY_SQL),
+    (jobs.suspect_values_job, sql.SUSPECT_VALUES_SQL),
 ]
 
 
