@@ -54,9 +54,11 @@ def scan_time_range(wh: Warehouse, start: dt.datetime, end: dt.datetime,
         member = dim.where((F.col("src") == F.lit(src)) & (F.col("location_name") == F.lit(name))
                            & F.col("latitude").eqNullSafe(F.lit(lat).cast("double"))
                            & F.col("longitude").eqNullSafe(F.lit(lon).cast("double"))).select("location_sk")
+        # One natural key names at most one member: a one-row side.
         facts = facts.join(F.broadcast(member), "location_sk", "left_semi")
     if parameter_code is not None:
         codes = wh.read("dim_parameter").where(F.col("parameter_code") == F.lit(parameter_code)).select("parameter_sk")
+        # Codes are unique in the dimension: a one-row side.
         facts = facts.join(F.broadcast(codes), "parameter_sk", "left_semi")
     return facts.select("fact_dedup_key", "date_id", "measured_at_utc", "value_num", "load_id", "location_sk",
                         "parameter_sk")
