@@ -39,7 +39,7 @@ from airstack.plans.views import scan_load, scan_time_range, star_view
 from airstack.plans.warehouse import Warehouse, spread
 from airstack.session import new_work_dir, use_utc
 from airstack.sources import landing
-from airstack.streaming.registry_stream import replay_registry, stream_pipeline
+from airstack.streaming.registry_stream import catch_up_late_rows, replay_registry, stream_pipeline
 
 PIPELINE = "aq_hourly"
 
@@ -695,7 +695,7 @@ def _stream(spark, sf_dir, name: str, refresh: bool = False, drills: dict | None
             if not state["stopped"]:
                 raise
             state["stopped"] = False
-    run_pipeline(wh, PIPELINE, on_error="quarantine", refresh=refresh)
+    catch_up_late_rows(wh, PIPELINE, "quarantine", refresh)
     return wh
 
 

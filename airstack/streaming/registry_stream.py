@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstack import schemas
-from airstack.operators.registry import OK, current_load_status
+from airstack.operators.registry import OK, current_load_status, late_landed_rows
 from airstack.plans.pipeline import RunResult, run_pipeline
 from airstack.plans.warehouse import Warehouse
 
@@ -50,6 +50,20 @@ def process_versions(wh: Warehouse, versions: DataFrame, pipeline: str, on_error
     return run_pipeline(wh, pipeline, on_error=on_error, refresh=refresh, loads=loads, after_write=after_write)
 
 
+def catch_up_late_rows(wh: Warehouse, pipeline: str = "aq_hourly", on_error: str = "quarantine",
+                       refresh: bool = False) -> RunResult | None:
+    """Run the job for ok loads that received rows after they were closed (None when there are none).
+
+    A stream processes a load when it turns ok; rows landed later are only
+    read by this pass, which reads just those loads and adds only keys not
+    stored yet.
+    """
+    late = late_landed_rows(wh.raw(), wh.registry()).select("load_id")
+    if late.isEmpty():
+        return None
+    return run_pipeline(wh, pipeline, on_error=on_error, refresh=refresh, loads=late)
+
+
 def stream_pipeline(wh: Warehouse, registry_path: str, checkpoint: str, pipeline: str = "aq_hourly",
                     on_error: str = "quarantine", refresh: bool = False, files_per_batch: int | None = 1,
                     available_now: bool = True,
