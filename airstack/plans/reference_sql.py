@@ -311,3 +311,94 @@ SELECT src, parameter_code, rows, nan_rows, infinite_rows, negative_rows, lowest
   FROM clean GROUP BY ALL
 ) WHERE nan_rows + infinite_rows + negative_rows > 0
 """
+
+# The load with most landed rows (ties: smallest id), the load the one-load jobs use.
+_BIGGEST_LOAD = "(SELECT load_id FROM raw GROUP BY load_id ORDER BY count(*) DESC, load_id LIMIT 1)"
+
+SCAN_ONE_LOAD_SQL = BASE + f"""
+SELECT raw_id, load_id, src, payload, loaded_at FROM raw WHERE load_id = {_BIGGEST_LOAD}
+"""
+
+NORMALIZE_ONE_LOAD_SQL = BASE + f"""
+SELECT dedup_key, src, external_id, measured_at_utc, location AS location_name, latitude, longitude,
+       parameter AS parameter_code, unit, value_num, load_id, raw_id, loaded_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dedup_key ORDER BY loaded_at, raw_id) AS rn
+  FROM reasoned WHERE reason IS NULL AND load_id = {_BIGGEST_LOAD}
+) WHERE rn = 1
+"""
+
+QUARANTINE_RUN_SQL = BASE + """
+SELECT 'normalize_from_raw' AS step, count(*) AS affected FROM clean
+UNION ALL
+SELECT 'load_star_from_clean', count(*) FROM clean WHERE location IS NOT NULL
+"""
+
+STAR_COUNTS_SQL = BASE + """
+SELECT 'dim_parameter' AS table_name, count(DISTINCT parameter) AS rows_added FROM clean
+UNION ALL
+SELECT 'dim_location', count(*) FROM (
+  SELECT DISTINCT src, location, latitude, longitude FROM clean WHERE location IS NOT NULL)
+UNION ALL
+SELECT 'dim_date', coalesce(date_diff('day', CAST(min(measured_at_utc) AS DATE), CAST(max(measured_at_utc) AS DATE)) + 1, 0)
+FROM clean
+UNION ALL
+SELECT 'fact_measurement', count(*) FROM clean WHERE location IS NOT NULL
+"""
+
+WAITING_LOADS_INSERT_SQL = BASE + """
+SELECT dedup_key, load_id, raw_id, measured_at_utc, parameter AS parameter_code, value_num
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dedup_key ORDER BY loaded_at, raw_id) AS rn
+  FROM reasoned WHERE reason IS NULL AND load_id NOT IN (SELECT load_id FROM ok_loads)
+) WHERE rn = 1 AND dedup_key NOT IN (SELECT dedup_key FROM clean)
+"""
+
+SEQUENTIAL_REPLAY_SQL = BASE + """
+, ordered AS (
+  SELECT load_id, row_number() OVER (ORDER BY recorded_at, load_id) AS position FROM cur WHERE status = 'ok'
+)
+SELECT dedup_key, load_id, raw_id FROM (
+  SELECT e.dedup_key, e.load_id, e.raw_id,
+         row_number() OVER (PARTITION BY e.dedup_key ORDER BY o.position, e.loaded_at, e.raw_id) AS rn
+  FROM eligible e JOIN ordered o ON o.load_id = e.load_id WHERE e.reason IS NULL
+) WHERE rn = 1
+"""
+
+CATCH_UP_SQL = BASE + """
+, cut AS (
+  SELECT make_timestamp(CAST((min(epoch_us(recorded_at)) + max(epoch_us(recorded_at))) // 2 AS BIGINT)) AS t FROM reg
+),
+ok_then AS (
+  SELECT load_id FROM (
+    SELECT load_id, status, row_number() OVER (PARTITION BY load_id ORDER BY recorded_at DESC) AS rn
+    FROM reg WHERE recorded_at <= (SELECT t FROM cut))
+  WHERE rn = 1 AND status = 'ok'
+),
+stored_then AS (
+  SELECT DISTINCT dedup_key FROM reasoned WHERE reason IS NULL AND load_id IN (SELECT load_id FROM ok_then)
+)
+SELECT dedup_key, src, measured_at_utc, location AS location_name, parameter AS parameter_code, value_num,
+       load_id, raw_id
+FROM clean WHERE dedup_key NOT IN (SELECT dedup_key FROM stored_then)
+"""
+
+UNREGISTERED_LOADS_SQL = BASE + """
+SELECT load_id, min(src) AS src, 'ok' AS status, count(*) AS rows_ingested, min(loaded_at) AS started_at,
+       max(loaded_at) AS finished_at, NULL::VARCHAR AS src_ref, NULL::VARCHAR AS checksum
+FROM raw WHERE load_id NOT IN (SELECT load_id FROM reg) GROUP BY load_id
+"""
+
+LANDING_SUMMARY_SQL = _SAVED + """
+, deliveries AS (
+  SELECT file_path, max(n) AS deliveries FROM (
+    SELECT file_path, line_no, count(*) AS n FROM saved_records GROUP BY file_path, line_no) GROUP BY file_path
+)
+SELECT s.file_path, any_value(f.src) AS src, any_value(d.deliveries) AS deliveries, count(*) AS lines,
+       count(*) FILTER (WHERE s.payload = '') AS blank,
+       count(*) FILTER (WHERE s.payload <> '' AND NOT json_valid(s.payload)) AS refused,
+       count(*) FILTER (WHERE s.payload <> '' AND json_valid(s.payload)) AS landed
+FROM stripped s JOIN deliveries d ON d.file_path = s.file_path
+JOIN (SELECT file_path, min(src) AS src FROM saved_records GROUP BY file_path) f ON f.file_path = s.file_path
+GROUP BY s.file_path
+"""

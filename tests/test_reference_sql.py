@@ -40,6 +40,15 @@ CASES = [
     (jobs.station_month_coverage_job, sql.STATION_MONTH_COVERAGE_SQL),
     (jobs.load_quality_job, sql.LOAD_QUALITY_SQL),
     (jobs.suspect_values_job, sql.SUSPECT_VALUES_SQL),
+    (jobs.scan_one_load_job, sql.SCAN_ONE_LOAD_SQL),
+    (jobs.normalize_one_load_job, sql.NORMALIZE_ONE_LOAD_SQL),
+    (jobs.etl_end_to_end_quarantine_job, sql.QUARANTINE_RUN_SQL),
+    (jobs.load_star_full_job, sql.STAR_COUNTS_SQL),
+    (jobs.insert_if_absent_job, sql.WAITING_LOADS_INSERT_SQL),
+    (jobs.sequential_load_replay_job, sql.SEQUENTIAL_REPLAY_SQL),
+    (jobs.catch_up_late_loads_job, sql.CATCH_UP_SQL),
+    (jobs.register_unregistered_loads_job, sql.UNREGISTERED_LOADS_SQL),
+    (jobs.landing_file_summary_job, sql.LANDING_SUMMARY_SQL),
 ]
 
 
