@@ -402,3 +402,68 @@ FROM stripped s JOIN deliveries d ON d.file_path = s.file_path
 JOIN (SELECT file_path, min(src) AS src FROM saved_records GROUP BY file_path) f ON f.file_path = s.file_path
 GROUP BY s.file_path
 """
+
+# Parameters of the parameterised jobs, as SQL literals (the same values the jobs use).
+_SERIES = dict(station="Brannock Yard", code="pm25", start="2024-01-15 00:00:00", end="2024-04-15 00:00:00")
+_DASHBOARD = dict(first="2024-02-15", last="2024-04-10", code="no2")
+
+_UNIT_DEFAULT = """
+unit_default AS (
+  SELECT parameter AS parameter_code, arg_min(unit, (loaded_at, raw_id)) AS unit_default FROM clean GROUP BY parameter
+)"""
+
+STATION_SERIES_SQL = BASE + "," + _UNIT_DEFAULT + f"""
+SELECT c.dedup_key AS fact_dedup_key, c.measured_at_utc, c.value_num, c.src, c.latitude, c.longitude,
+       u.unit_default, c.load_id
+FROM clean c JOIN unit_default u ON u.parameter_code = c.parameter
+WHERE c.location = '{_SERIES["station"]}' AND c.parameter = '{_SERIES["code"]}'
+  AND c.measured_at_utc >= TIMESTAMP '{_SERIES["start"]}' AND c.measured_at_utc < TIMESTAMP '{_SERIES["end"]}'
+"""
+
+DASHBOARD_RANGE_SQL = BASE + f"""
+SELECT * FROM (
+  SELECT CAST(measured_at_utc AS DATE) AS date_id, location AS location_name, parameter AS parameter_code,
+         avg(value_num) AS value_avg, min(value_num) AS value_min, max(value_num) AS value_max, count(*) AS samples
+  FROM clean WHERE location IS NOT NULL GROUP BY ALL
+) WHERE date_id BETWEEN DATE '{_DASHBOARD["first"]}' AND DATE '{_DASHBOARD["last"]}'
+    AND parameter_code = '{_DASHBOARD["code"]}'
+"""
+
+UNIT_CONFLICTS_SQL = BASE + "," + _UNIT_DEFAULT + """
+SELECT c.parameter AS parameter_code, list_sort(list(DISTINCT c.unit)) AS units, any_value(u.unit_default) AS unit_default,
+       count(*) FILTER (WHERE c.unit IS DISTINCT FROM u.unit_default) AS other_rows
+FROM clean c JOIN unit_default u ON u.parameter_code = c.parameter
+GROUP BY c.parameter HAVING count(DISTINCT c.unit) >= 2
+"""
+
+_ONE_LOAD_CLEAN = f"""
+, one_load AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY dedup_key ORDER BY loaded_at, raw_id) AS rn
+    FROM reasoned WHERE reason IS NULL AND load_id = {_BIGGEST_LOAD}
+  ) WHERE rn = 1
+)"""
+
+ONE_LOAD_RUN_SQL = BASE + _ONE_LOAD_CLEAN + """
+SELECT 'normalize_from_raw' AS step, count(*) AS affected FROM one_load
+UNION ALL
+SELECT 'load_star_from_clean', count(*) FROM one_load WHERE location IS NOT NULL
+"""
+
+ONE_LOAD_STAR_SQL = BASE + _ONE_LOAD_CLEAN + """
+SELECT 'dim_parameter' AS table_name, count(DISTINCT parameter) AS rows_added FROM one_load
+UNION ALL
+SELECT 'dim_location', count(*) FROM (
+  SELECT DISTINCT src, location, latitude, longitude FROM one_load WHERE location IS NOT NULL)
+UNION ALL
+SELECT 'dim_date', coalesce(date_diff('day', CAST(min(measured_at_utc) AS DATE), CAST(max(measured_at_utc) AS DATE)) + 1, 0)
+FROM one_load
+UNION ALL
+SELECT 'fact_measurement', count(*) FROM one_load WHERE location IS NOT NULL
+"""
+
+FACTS_BY_NAME_SQL = BASE + """
+SELECT dedup_key AS fact_dedup_key, CAST(measured_at_utc AS DATE) AS date_id, measured_at_utc, value_num, load_id,
+       location AS location_name, parameter AS parameter_code
+FROM clean WHERE location IS NOT NULL
+"""

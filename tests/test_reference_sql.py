@@ -49,6 +49,12 @@ CASES = [
     (jobs.catch_up_late_loads_job, sql.CATCH_UP_SQL),
     (jobs.register_unregistered_loads_job, sql.UNREGISTERED_LOADS_SQL),
     (jobs.landing_file_summary_job, sql.LANDING_SUMMARY_SQL),
+    (jobs.station_time_series_job, sql.STATION_SERIES_SQL),
+    (jobs.daily_agg_range_job, sql.DASHBOARD_RANGE_SQL),
+    (jobs.parameter_unit_conflicts_job, sql.UNIT_CONFLICTS_SQL),
+    (jobs.etl_end_to_end_one_load_job, sql.ONE_LOAD_RUN_SQL),
+    (jobs.load_star_one_load_job, sql.ONE_LOAD_STAR_SQL),
+    (jobs.etl_resume_after_crash_job, sql.FACTS_BY_NAME_SQL),
 ]
 
 
