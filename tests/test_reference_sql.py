@@ -60,6 +60,10 @@ CASES = [
 
 def _value(v) -> str:
     """One text per value: NULL and NaN alike (pandas cannot tell them apart), integral floats as integers."""
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return "[" + ", ".join(_value(x) for x in v) + "]"
     if v is None or v is pd.NA or v is pd.NaT:
         return "NULL"
     if isinstance(v, float):
