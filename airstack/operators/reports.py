@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstack.functions.casts import to_double, to_instant
 from airstack.functions.payload import extract_fields, with_dedup_key
 from airstack.operators.broadcast import bounded_broadcast
-from airstack.operators.normalize import cast_measurements, clean_batch, reject_reason, typed_rows
+from airstack.operators.normalize import typed_rows
 from airstack.operators.registry import current_status
 
 # A landed payload is a JSON object when its first non-blank character is a brace.
@@ -167,6 +166,6 @@ def suspect_values(clean: DataFrame) -> DataFrame:
                     F.col("infinite_rows").cast("long"), F.col("negative_rows").cast("long"), "lowest"))
 
 
-__all__ = ["suspect_values", "station_month_coverage", "keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
+__all__ = ["keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
            "parameter_unit_conflicts", "unplaced_readings", "facts_per_load", "late_measurements",
-           "months_per_load", "to_double", "to_instant"]
+           "months_per_load", "station_month_coverage", "suspect_values"]

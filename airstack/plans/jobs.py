@@ -32,8 +32,8 @@ from airstack.functions.payload import extract_fields
 from airstack.operators.registry import (current_load_status, gate_ok_loads, late_landed_rows, load_reconciliation,
                                          pending_loads, registry_as_of)
 from airstack.operators.runlog import run_log, run_summary, task_log
-from airstack.plans.pipeline import (LOAD_STAR, NORMALIZE, STAR_TABLES, RejectedRowsError, load_star, normalize,
-                                     refresh_daily_agg, run_pipeline)
+from airstack.plans.pipeline import (STAR_TABLES, RejectedRowsError, load_star, normalize, refresh_daily_agg,
+                                     run_pipeline)
 from airstack.plans.registration import register_unregistered
 from airstack.plans.views import scan_load, scan_time_range, star_view
 from airstack.plans.warehouse import Warehouse, spread

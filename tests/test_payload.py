@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from airstack.functions.json_check import _is_json
 from airstack.operators.dims import calendar

@@ -1,7 +1,5 @@
 """The golden scenario through the warehouse: runs in sequence, reruns, refreshes and failures."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
