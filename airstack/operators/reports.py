@@ -33,15 +33,20 @@ def dedup_within_batch(raw: DataFrame) -> DataFrame:
 def duplicate_payloads(raw: DataFrame) -> DataFrame:
     """Readings delivered more than once among object payloads.
 
-    ``spellings`` counts distinct payload texts through their MD5, so the
-    distinct aggregate shuffles 16-byte digests instead of whole payloads.
+    Rows are first reduced per (dedup key, load, spelling), a partial
+    aggregate, so the distinct counts of loads and spellings run on those few
+    groups rather than on every row.  A spelling is the payload's MD5, a
+    16-byte stand-in for comparing whole texts byte for byte.
     """
     objects = keyed_raw(raw.where(F.col("payload").rlike(_OBJECT)))
-    first = F.min_by(F.col("raw_id"), F.struct("loaded_at", "raw_id"))
-    return (objects.groupBy("dedup_key")
-            .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("load_id").alias("loads"),
-                 F.countDistinct(F.md5(F.col("payload"))).alias("spellings"), first.alias("first_raw_id"))
-            .where(F.col("copies") >= 2))
+    groups = (objects.groupBy("dedup_key", "load_id", F.md5("payload").alias("spelling"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("loaded_at", "raw_id")).alias("first")))
+    return (groups.groupBy("dedup_key")
+            .agg(F.sum("n").alias("copies"), F.countDistinct("load_id").alias("loads"),
+                 F.countDistinct("spelling").alias("spellings"), F.min("first").alias("first"))
+            .where(F.col("copies") >= 2)
+            .select("dedup_key", F.col("copies").cast("long"), F.col("loads").cast("long"),
+                    F.col("spellings").cast("long"), F.col("first.raw_id").alias("first_raw_id")))
 
 
 def load_quality(raw: DataFrame, registry: DataFrame) -> DataFrame:
