@@ -91,7 +91,7 @@ def registry_midpoint(spark, sf_dir) -> dt.datetime:
     """The instant halfway between the first and last registry version."""
     row = registry_table(spark, sf_dir).agg(F.min(F.unix_micros("recorded_at")).alias("a"),
                                             F.max(F.unix_micros("recorded_at")).alias("b")).first()
-    micros = (row["a"] + row["b"]) // 2
+    micros = 0 if row["a"] is None else (row["a"] + row["b"]) // 2
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
@@ -529,7 +529,10 @@ def refresh_daily_agg_months_job(spark, sf_dir):
     """A refresh of only the months the last ok load touched, after it was added."""
     wh = new_warehouse(spark, sf_dir, "wh-partial-refresh")
     ok = current_load_status(wh.registry()).where(F.col("status") == "ok")
-    last = ok.orderBy(F.col("recorded_at").desc(), F.col("load_id").desc()).first()["load_id"]
+    latest = ok.orderBy(F.col("recorded_at").desc(), F.col("load_id").desc()).first()
+    if latest is None:
+        return _agg_out(wh.read("mv_daily_agg"))
+    last = latest["load_id"]
     before = ok.where(F.col("load_id") != F.lit(last)).select("load_id")
     run_pipeline(wh, PIPELINE, on_error="quarantine", loads=before)
     refresh_daily_agg(wh)
