@@ -80,11 +80,11 @@ def events_table(spark, sf_dir):
     return _table(spark, sf_dir, "run_events", schemas.RUN_EVENTS)
 
 
-def biggest_load(spark, sf_dir) -> str:
+def biggest_load(spark, sf_dir) -> str | None:
     """The load with the most landed rows (ties: smallest id)."""
     row = (raw_table(spark, sf_dir).groupBy("load_id").count()
            .orderBy(F.col("count").desc(), F.col("load_id")).first())
-    return row["load_id"]
+    return None if row is None else row["load_id"]
 
 
 def registry_midpoint(spark, sf_dir) -> dt.datetime:
