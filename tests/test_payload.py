@@ -20,6 +20,7 @@ def test_golden_dedup_keys(spark):
 
 
 def test_numbers_keep_their_text(spark):
+    # Made-up payloads: number spellings, a repeated key, non-object values and escaped names.
     rows = [(1, 1, '{"id":1,"value":12.50,"lat":-999,"lon":1e2,"date_utc":"x","parameter":"p","unit":"u"}'),
             (2, 1, '{ "value" : 12.5 , "id" : "1" }'),
             (3, 1, '{"value":"a","value":"b","flag":true}'),
@@ -39,6 +40,7 @@ def _typed(spark, payloads):
     return {r.raw_id: r for r in typed_rows(raw_frame(spark, rows)).collect()}
 
 
+# A made-up reading; each rejection case changes one of its fields.
 BASE = {"id": "m1", "date_utc": "2024-01-31T22:00:00Z", "location": "North", "lat": "50.45", "lon": "30.52",
         "parameter": "pm25", "unit": "u", "value": "10"}
 

@@ -62,6 +62,7 @@ def test_runs_in_sequence(spark, golden_wh):
 
 def test_failing_run_changes_no_data_and_is_logged(spark):
     wh = Warehouse(spark, new_work_dir(spark, "golden-bad"))
+    # Made-up payloads: one with an impossible date, one valid.
     bad = [(1, 1, '{"id":"x","date_utc":"2024-02-30T00:00:00Z","parameter":"pm25","unit":"u","value":1}'),
            (2, 1, '{"id":"y","date_utc":"2024-02-01T00:00:00Z","location":"A","parameter":"pm25","unit":"u","value":1}')]
     wh.append(raw_frame(spark, bad), "measurements_raw")
