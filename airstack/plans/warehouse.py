@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstack import schemas
+from airstack.operators.broadcast import estimated_bytes
 
 # table -> (layer, schema, partition column, sort column within files)
 TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
@@ -161,17 +162,25 @@ class Warehouse:
                 self.path(table))
 
 
-def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows read from a scan that has fewer splits than the cluster has cores.
+# Inputs estimated below this size are spread evenly over the cores before parsing.
+SMALL_INPUT_BYTES = 512 * 1024 * 1024
+
 
-    ``scan`` (default ``df``) must be a plain file scan, so counting its
-    splits plans the file listing only and runs no job.  A large input
-    already has many splits and ``df`` is returned unchanged (no shuffle);
-    only a small input, such as a few files of one row group each, is
-    redistributed so its parsing runs on every core.
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows of a small scan evenly over the cores; a large scan is returned unchanged.
+
+    ``scan`` (default ``df``) must be a plain file scan: its size estimate
+    and split count come from the file listing, so deciding runs no job.  A
+    small input may sit in a few unsplittable files (one row group each, one
+    of them holding a hot load), so it is redistributed round-robin and its
+    parsing runs on every core; a large input already has many splits, and
+    is never shuffled here.
     """
+    source = scan if scan is not None else df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
+    if estimated_bytes(source) <= SMALL_INPUT_BYTES:
+        return df.repartition(2 * cores)
+    if source.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
