@@ -1,0 +1,31 @@
+"""Size-based planning decisions: explicit broadcasts and spreading of small inputs."""
+
+from airstack import schemas
+from airstack.operators import broadcast
+from airstack.plans.warehouse import spread
+
+
+def _plan(df):
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_small_side_is_broadcast_and_large_is_not(spark, small):
+    dim = spark.read.parquet(f"{small}/load_registry.parquet").select("load_id").distinct()
+    raw = spark.read.parquet(f"{small}/measurements_raw.parquet")
+    joined = raw.join(broadcast.bounded_broadcast(dim), "load_id", "left_semi")
+    assert "BroadcastHashJoin" in _plan(joined)
+    assert broadcast.bounded_broadcast(dim, max_bytes=0) is dim
+
+
+def test_estimate_needs_no_job(spark, small):
+    raw = spark.read.schema(schemas.MEASUREMENTS_RAW).parquet(f"{small}/measurements_raw.parquet")
+    before = sorted(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    assert broadcast.estimated_bytes(raw) > 0
+    assert sorted(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) == before
+
+
+def test_small_input_is_spread_evenly(spark, small):
+    raw = spark.read.parquet(f"{small}/measurements_raw.parquet")
+    spread_raw = spread(raw)
+    assert spread_raw.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    assert spread_raw.count() == raw.count()
