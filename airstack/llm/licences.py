@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airstack.llm.bloom import bloom_filter
 from airstack.llm.licence_texts import LICENCES, NOTICES
+from airstack.llm.texts import checkpointed
 
 #: Lines that say who owns a work, which differ from copy to copy.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*"
@@ -49,12 +50,12 @@ def find_licences(df: DataFrame, licences: DataFrame, notices: DataFrame, text:
                              .groupBy("digest").agg(F.min("licence").alias("found")))
     known = digests(licences).withColumn("is_whole", F.lit(True)).unionByName(digests(notices).withColumn("is_whole", F.lit(False)))
     listed = bloom_filter(known, "digest")
-    plain = df.select(F.col(key).alias("key"), canonical(F.col(text)).alias("plain"))
     part = lambda is_whole, digest: F.struct(F.lit(is_whole).alias("is_whole"), digest.alias("digest"))
-    parts = F.concat(F.array(part(True, F.sha2(whole(F.col("plain")), 256))),
-                     F.transform(F.filter(F.split("plain", "\n"), lambda line: line != ""), lambda line: part(False, F.sha2(line, 256))))
+    parts = F.flatten(F.transform(F.array(canonical(F.col(text))), lambda plain: F.concat(
+        F.array(part(True, F.sha2(whole(plain), 256))),
+        F.transform(F.filter(F.split(plain, "\n"), lambda line: line != ""), lambda line: part(False, F.sha2(line, 256))))))
     # Most texts have no possible hit; they pass here and go into no join.
-    tried = plain.select("key", F.filter(parts, lambda p: listed(p["digest"])).alias("parts"))
+    tried = checkpointed(df.select(F.col(key).alias("key"), F.filter(parts, lambda p: listed(p["digest"])).alias("parts")))
     hits = (tried.where(F.size("parts") > 0).select("key", F.explode(F.array_distinct("parts")).alias("part")).select("key", "part.*")
             .join(known, ["digest", "is_whole"]).groupBy("key")
             .agg(F.min(F.when(F.col("is_whole"), F.col("found"))).alias("licence"),
