@@ -39,8 +39,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix in whole documents: each as often as the words taken from it fill it, to the nearest whole number."""
     sizes = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    times = mix(sizes).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    copies = times.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc_id")
+    times = mix(sizes).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("times")).where("times > 0")
+    # An id that repeats is looked up once, so its rows don't multiply.
+    copies = times.groupBy("doc_id").agg(F.max("times").alias("times")).select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc_id")
     return docs.join(copies, "doc_id").select(docs.columns)
 
 
