@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airstack.llm.texts import fold_of, text_blocks
+from airstack.llm.texts import fold_of, on_texts, text_blocks
 
 #: n-gram lengths that the kernel blends.
 SPECTRUM = (1, 2, 3)
@@ -110,7 +110,6 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
 def predictor(model: LanguageModel | None) -> Column:
     """An Arrow function from texts to language and score."""
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             names, scores = [], []
@@ -123,7 +122,7 @@ def predictor(model: LanguageModel | None) -> Column:
                     scores += np.where(lettered, score, 0.0).tolist()
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return predict
+    return on_texts(predict, "struct<lang_pred:string,score:double>")
 
 
 def identify(df: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airstack.llm.bloom import bloom_filter
 from airstack.llm.components import connected_components
-from airstack.llm.texts import checkpointed, text_blocks
+from airstack.llm.texts import checkpointed, on_texts, text_blocks
 
 #: Words in a shingle, and the percentage of shared shingles that links two texts.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -103,7 +103,6 @@ def packed(least: np.ndarray) -> np.ndarray:
 def signer(words: int) -> Callable[[Column], Column]:
     """An Arrow function from texts to set size, digest of the set, bucket keys and packed signature."""
 
-    @F.arrow_udf("struct<n_shingles:bigint,set_digest:binary,buckets:array<bigint>,signature:array<bigint>>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sizes, digests, least = [], [], []
@@ -122,20 +121,19 @@ def signer(words: int) -> Callable[[Column], Column]:
                 [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists(keys.view(np.int64)), lists(packed(rows))],
                 ["n_shingles", "set_digest", "buckets", "signature"])
 
-    return sign
+    return on_texts(sign, "struct<n_shingles:bigint,set_digest:binary,buckets:array<bigint>,signature:array<bigint>>")
 
 
 def shingler(words: int) -> Callable[[Column], Column]:
     """An Arrow function from texts to their full shingle sets."""
 
-    @F.arrow_udf("array<bigint>")
     def full(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sets = [shingles(text, words) for block in text_blocks(texts) for text in block]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64))
 
-    return full
+    return on_texts(full, "array<bigint>")
 
 
 def agreeing(a: Column, b: Column) -> Column:

@@ -19,12 +19,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstack.llm.texts import text_blocks
+from airstack.llm.texts import on_texts, text_blocks
 
 MARK = "\u2581"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: Marked words a task remembers before it starts its table anew, and the longest one it remembers.
-TABLE_WORDS, WORD_CHARS = 400_000, 64
+TABLE_WORDS, WORD_CHARS = 200_000, 64
 
 
 def keeps_words_apart(model: sentencepiece.SentencePieceProcessor) -> bool:
@@ -36,11 +36,11 @@ def keeps_words_apart(model: sentencepiece.SentencePieceProcessor) -> bool:
 
 
 class WordTable:
-    """Ids of the distinct marked words seen so far by one task."""
+    """Ids of the distinct marked words seen so far by one task, as the bytes of 32-bit numbers."""
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor):
         self.model, self.apart = model, keeps_words_apart(model)
-        self.ids: dict[str, list[int]] = {}
+        self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the model's own encode gives them."""
@@ -52,10 +52,10 @@ class WordTable:
         new = list(set(chain.from_iterable(words)).difference(self.ids))
         # The model puts one marker before whatever it encodes, so each word goes in without its first.
         found = self.model.encode([word[1:].replace(MARK, " ") for word in new], num_threads=1)
-        self.ids.update(zip(new, found, strict=True))
+        self.ids.update((word, np.array(ids, np.int32).tobytes()) for word, ids in zip(new, found, strict=True))
         if MARK in self.ids:
-            self.ids[MARK] = [self.model.piece_to_id(MARK)]
-        out = [np.fromiter(chain.from_iterable(map(self.ids.__getitem__, row)), np.int32) for row in words]
+            self.ids[MARK] = np.array([self.model.piece_to_id(MARK)], np.int32).tobytes()
+        out = [np.frombuffer(b"".join(map(self.ids.__getitem__, row)), np.int32) for row in words]
         for word in new:
             if len(word) > WORD_CHARS:
                 del self.ids[word]
@@ -71,7 +71,6 @@ def encoder(model_path: str) -> Callable[[Column], Column]:
     with open(model_path, "rb") as file:
         proto = file.read()
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(sentencepiece.SentencePieceProcessor(model_proto=proto))
         for texts in batches:
@@ -79,7 +78,7 @@ def encoder(model_path: str) -> Callable[[Column], Column]:
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
 
-    return encode
+    return on_texts(encode, "array<int>")
 
 
 def decoder(model_path: str) -> Callable[[Column], Column]:
@@ -87,7 +86,6 @@ def decoder(model_path: str) -> Callable[[Column], Column]:
     with open(model_path, "rb") as file:
         proto = file.read()
 
-    @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
         for rows in batches:
@@ -96,7 +94,7 @@ def decoder(model_path: str) -> Callable[[Column], Column]:
                 texts += [model.decode(ids) if ids else "" for ids in rows.slice(at, 256).to_pylist()]
             yield pa.array(texts, pa.string())
 
-    return decode
+    return on_texts(decode, "string")
 
 
 def encode_texts(df: DataFrame, model_path: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:

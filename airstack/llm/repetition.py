@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstack.llm.texts import WORDS, text_blocks
+from airstack.llm.texts import WORDS, on_texts, text_blocks
 
 #: Largest share of a text's word characters that may lie in duplicated runs of so many words.
 RUN_LIMITS = {5: 0.40, 8: 0.30, 12: 0.25}
@@ -102,7 +102,7 @@ def judge_repetition(df: DataFrame, text: str = "text") -> DataFrame:
     kept.  Texts are measured whole; rows that repeat are judged alike.
     Columns of ``df`` with the names of new ones are replaced.
     """
-    counted = df.withColumn("repetition", F.arrow_udf(repetition, TYPE)(F.col(text)))
+    counted = df.withColumn("repetition", on_texts(repetition, TYPE)(F.col(text)))
     counted = counted.withColumns({c: F.col(f"repetition.{c}") for c in (*COUNTS, *SHARES)}).drop("repetition")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     fine = F.col("line_share") <= LINE_LIMIT

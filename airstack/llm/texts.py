@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstack.session import shared_dir
@@ -17,7 +17,9 @@ from airstack.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD)
 #: Characters handled at a time inside a task, so that its memory doesn't follow the batch size.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
+#: Rows in an Arrow batch.  Texts are long: Spark's usual 10,000 of them take hundreds of megabytes in each worker.
+BATCH_ROWS = 1_000
 
 
 def text_blocks(texts: pa.Array, max_chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
@@ -31,6 +33,12 @@ def text_blocks(texts: pa.Array, max_chars: int = BLOCK_CHARS) -> Iterator[list[
         yield [text or "" for text in texts.slice(begin, end - begin).to_pylist()]
 
 
+def on_texts(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str) -> Callable[[Column], Column]:
+    """An Arrow function over texts; it also limits the session's Arrow batches to BATCH_ROWS."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return F.arrow_udf(function, returns)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

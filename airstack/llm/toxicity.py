@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstack.llm.texts import checkpointed, fold_of, text_blocks
+from airstack.llm.texts import checkpointed, fold_of, on_texts, text_blocks
 
 #: Insults that are looked for in any corpus; training adds terms and sets the weights.
 INSULTS = ("arsehole", "asshole", "bastard", "bitch", "clown", "coward", "cretin", "crybaby", "degenerate", "dimwit",
@@ -107,13 +107,12 @@ def rate(text: str, automaton: ahocorasick.Automaton) -> float:
 def rater(lexicon: Lexicon) -> Column:
     """An Arrow function from texts to rates."""
 
-    @F.arrow_udf("double")
     def rates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = lexicon.automaton()
         for texts in batches:
             yield pa.array([rate(text, automaton) for block in text_blocks(texts) for text in block], pa.float64())
 
-    return rates
+    return on_texts(rates, "double")
 
 
 def fit_threshold(rates: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
