@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of the filter.  This bounds what the driver gathers and sends to the tasks to a megabyte; a longer
+#: Words of the filter.  This bounds what the driver gathers and sends to the tasks to 256 kB; a longer
 #: list only makes more false positives.
-BLOCKS = 131_072
+BLOCKS = 32_768
 #: Bits that each listed key sets in its block.
 BITS = 4
 
