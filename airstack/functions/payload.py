@@ -2,8 +2,8 @@
 
 The dedup key hashes the *text* of a reading, so a number must keep the
 spelling it had in the payload (``12.50`` is not ``12.5``).  Spark's JSON
-reader re-renders bare numbers, so bare numbers of the nine keys are quoted
-with one ``regexp_replace`` before a single ``from_json`` with an all-string
+reader re-renders bare numbers, so bare numbers are quoted after any key (a key
+may be spelled with escapes) with one ``regexp_replace`` before a single ``from_json`` with an all-string
 schema.  Quoting happens only after a key and a colon, which cannot occur
 inside a JSON string (its quotes would be escaped).
 """
@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 # The payload keys the warehouse reads, in payload order.
 PAYLOAD_KEYS = ("id", "uuid", "date_utc", "location", "lat", "lon", "parameter", "unit", "value")
 
-_BARE_NUMBER = r'("(?:' + "|".join(PAYLOAD_KEYS) + r')"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+_BARE_NUMBER = r'((?<!\\)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 _PAYLOAD_SCHEMA = StructType([StructField(k, StringType(), True) for k in PAYLOAD_KEYS])
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstack.functions.dates import day_of
-from airstack.operators.broadcast import bounded_broadcast
 
 AGG_COLUMNS = ("date_id", "location_name", "parameter_code", "value_avg", "value_min", "value_max", "samples")
 
@@ -35,8 +34,8 @@ def daily_agg(facts: DataFrame, dim_location: DataFrame, dim_parameter: DataFram
                   .agg(F.sum("value_num").alias("_sum"), F.count("value_num").alias("_n"),
                        F.min("value_num").alias("_min"), F.max("value_num").alias("_max"),
                        F.count(F.lit(1)).alias("_samples")))
-    loc = bounded_broadcast(dim_location.select("location_sk", "location_name"))
-    par = bounded_broadcast(dim_parameter.select("parameter_sk", "parameter_code"))
+    loc = dim_location.select("location_sk", "location_name")
+    par = dim_parameter.select("parameter_sk", "parameter_code")
     named = per_member.join(loc, "location_sk").join(par, "parameter_sk")
     merged = (named.groupBy("date_id", "location_name", "parameter_code", "month_id")
               .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.min("_min").alias("value_min"),

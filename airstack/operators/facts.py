@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstack.functions.dates import day_of, month_id_of
-from airstack.operators.broadcast import bounded_broadcast
 from airstack.operators.dims import LOCATION_KEY, insert_if_absent, null_safe_match
 
 FACT_KEY = ("date_id", "location_sk", "parameter_sk", "measured_at_utc", "fact_dedup_key")
@@ -17,10 +16,9 @@ FACT_COLUMNS = ("fact_dedup_key", "date_id", "location_sk", "parameter_sk", "mea
 def lookup_location(clean: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Clean rows with a station name, joined to their location member.
 
-    Source and name match exactly, coordinates null-safely; the dimension is
-    broadcast when its size is checked to be small.
+    Source and name match exactly, coordinates null-safely.
     """
-    dim = bounded_broadcast(dim_location.select("location_sk", *[F.col(c).alias(f"_d_{c}") for c in LOCATION_KEY]))
+    dim = dim_location.select("location_sk", *[F.col(c).alias(f"_d_{c}") for c in LOCATION_KEY])
     located = clean.where(F.col("location_name").isNotNull())
     cond = None
     for c in LOCATION_KEY:
@@ -31,7 +29,7 @@ def lookup_location(clean: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 def lookup_parameter(clean: DataFrame, dim_parameter: DataFrame) -> DataFrame:
     """Clean rows joined to their parameter member by code alone; the row's unit is ignored."""
-    dim = bounded_broadcast(dim_parameter.select("parameter_sk", "parameter_code", "unit_default"))
+    dim = dim_parameter.select("parameter_sk", "parameter_code", "unit_default")
     return clean.join(dim, "parameter_code", "inner")
 
 

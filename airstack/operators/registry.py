@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstack.operators.broadcast import bounded_broadcast
 
 REGISTRY_COLUMNS = ("load_id", "src", "src_ref", "status", "started_at", "finished_at", "rows_ingested",
                     "checksum", "recorded_at")
@@ -49,7 +48,7 @@ def gate_ok_loads(raw: DataFrame, registry: DataFrame) -> DataFrame:
     A left semi join; the id list is broadcast when its size is checked to be
     small, else the planner shuffles (AQE splits a hot load).
     """
-    return raw.join(bounded_broadcast(ok_loads(registry)), "load_id", "left_semi").select(*raw.columns)
+    return raw.join(ok_loads(registry), "load_id", "left_semi").select(*raw.columns)
 
 
 def _raw_per_load(raw: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def late_landed_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
     closed = (current_load_status(registry)
               .where((F.col("status") == OK) & F.col("finished_at").isNotNull())
               .select("load_id", "finished_at"))
-    late = raw.select("load_id", "loaded_at").join(bounded_broadcast(closed), "load_id")
+    late = raw.select("load_id", "loaded_at").join(closed, "load_id")
     return (late.where(F.col("loaded_at") > F.col("finished_at"))
             .groupBy("load_id").agg(F.count(F.lit(1)).alias("late_rows"),
                                     F.max("loaded_at").alias("last_loaded_at")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstack.functions.payload import extract_fields, with_dedup_key
-from airstack.operators.broadcast import bounded_broadcast
 from airstack.operators.normalize import typed_rows
 from airstack.operators.registry import current_status
 
@@ -63,7 +62,7 @@ def load_quality(raw: DataFrame, registry: DataFrame) -> DataFrame:
     one row per task).
     """
     status = current_status(registry)
-    ok = bounded_broadcast(status.where(F.col("status") == "ok").select("load_id", F.lit(True).alias("_ok")))
+    ok = status.where(F.col("status") == "ok").select("load_id", F.lit(True).alias("_ok"))
     parsed = typed_rows(raw, drop_incomplete=False).join(ok, "load_id", "left")
     valid_ok = F.col("kept") & F.col("reason").isNull() & F.col("_ok").isNotNull()
     per_key = parsed.groupBy("dedup_key", "load_id").agg(
@@ -95,7 +94,7 @@ def parameter_unit_conflicts(clean: DataFrame, dim_parameter: DataFrame) -> Data
 
     The per-code unit set is bounded by the distinct unit spellings of a code.
     """
-    dim = bounded_broadcast(dim_parameter.select("parameter_code", "unit_default"))
+    dim = dim_parameter.select("parameter_code", "unit_default")
     joined = clean.select("parameter_code", "unit").join(dim, "parameter_code", "left")
     off = ~F.col("unit").eqNullSafe(F.col("unit_default"))
     return (joined.groupBy("parameter_code")
@@ -139,8 +138,8 @@ def station_month_coverage(facts: DataFrame, dim_location: DataFrame, dim_parame
     and day however many readings a busy station sends.
     """
     days = facts.select("month_id", "date_id", "location_sk", "parameter_sk").distinct()
-    loc = bounded_broadcast(dim_location.select("location_sk", "location_name"))
-    par = bounded_broadcast(dim_parameter.select("parameter_sk", "parameter_code"))
+    loc = dim_location.select("location_sk", "location_name")
+    par = dim_parameter.select("parameter_sk", "parameter_code")
     named = days.join(loc, "location_sk").join(par, "parameter_sk")
     per_month = (named.groupBy("location_name", "parameter_code", "month_id")
                  .agg(F.countDistinct("date_id").cast("long").alias("days_with_data")))

@@ -36,7 +36,7 @@ from airstack.plans.pipeline import (STAR_TABLES, RejectedRowsError, load_star,
                                      run_pipeline)
 from airstack.plans.registration import register_unregistered
 from airstack.plans.views import scan_load, scan_time_range, star_view
-from airstack.plans.warehouse import Warehouse, spread
+from airstack.plans.warehouse import Warehouse
 from airstack.session import new_work_dir, use_utc
 from airstack.sources import landing
 from airstack.streaming.registry_stream import catch_up_late_rows, replay_registry, stream_pipeline
@@ -61,7 +61,7 @@ DASHBOARD_PARAMETER = "no2"                            # daily_agg_range: C
 
 def _table(spark: SparkSession, sf_dir: str, name: str, schema) -> DataFrame:
     use_utc(spark)
-    return spread(spark.read.schema(schema).parquet(f"{sf_dir.rstrip('/')}/{name}.parquet"))
+    return spark.read.schema(schema).parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
 def raw_table(spark, sf_dir):
@@ -96,15 +96,35 @@ def registry_midpoint(spark, sf_dir) -> dt.datetime:
 
 
 def new_warehouse(spark, sf_dir, name: str, registry: DataFrame | None = None) -> Warehouse:
-    """A fresh warehouse with the input's raw rows landed (partitioned by load) and its registry copied."""
-    wh = Warehouse(spark, new_work_dir(spark, name))
-    wh.append(raw_table(spark, sf_dir), "measurements_raw")
+    """A fresh warehouse that reads the input's landed raw rows in place, with the registry copied."""
+    wh = Warehouse(spark, new_work_dir(spark, name), [landed(spark, sf_dir)])
     wh.append(registry if registry is not None else registry_table(spark, sf_dir), "load_registry")
     return wh
 
 
 _SHARED: dict[tuple, dict] = {}
-_SHARED_GUARD = threading.Lock()
+_SHARED_GUARD = threading.RLock()
+
+
+def _input_version(spark, sf_dir) -> tuple:
+    """Session, folder, and names, sizes and times of the files with raw rows and registry versions."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in ("measurements_raw", "load_registry"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{sf_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+    return spark.sparkContext.applicationId, sf_dir.rstrip("/"), tuple(found)
+
+
+def landed(spark, sf_dir) -> str:
+    """Path of the input's raw rows, landed once and partitioned by load; every job reads them in place."""
+    key = (*_input_version(spark, sf_dir), "landed")
+    with _SHARED_GUARD:
+        if key not in _SHARED:
+            wh = Warehouse(spark, new_work_dir(spark, "wh-landed"))
+            wh.append(raw_table(spark, sf_dir), "measurements_raw")
+            _SHARED[key] = {"path": wh.path("measurements_raw")}
+        return _SHARED[key]["path"]
 
 
 def _shared(spark, sf_dir, kind: str) -> dict:
@@ -113,7 +133,7 @@ def _shared(spark, sf_dir, kind: str) -> dict:
     ``base``: one quarantine run into an empty warehouse (and, on request, a full refresh).
     ``rerun``: the same, run a second time, then fully refreshed.
     """
-    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), kind)
+    key = (*_input_version(spark, sf_dir), kind)
     with _SHARED_GUARD:
         if key not in _SHARED:
             wh = new_warehouse(spark, sf_dir, f"wh-{kind}")
@@ -231,8 +251,8 @@ def landing_file_summary_job(spark, sf_dir):
 
 def scan_one_load_job(spark, sf_dir):
     """Raw rows of the biggest load, read from its partition only."""
-    wh = built(spark, sf_dir)
-    rows = scan_load(wh.read("measurements_raw"), biggest_load(spark, sf_dir))
+    wh = Warehouse(spark, new_work_dir(spark, "wh-scan"), [landed(spark, sf_dir)])
+    rows = scan_load(wh.raw(), biggest_load(spark, sf_dir))
     return rows.select("raw_id", "load_id", "src", "payload", "loaded_at")
 
 
@@ -520,9 +540,7 @@ def daily_agg_job(spark, sf_dir):
 
 def refresh_daily_agg_full_job(spark, sf_dir):
     """The stored aggregate after a full refresh."""
-    wh = built(spark, sf_dir)
-    refresh_daily_agg(wh)
-    return _agg_out(wh.read("mv_daily_agg"))
+    return _agg_out(built_refreshed(spark, sf_dir).read("mv_daily_agg"))
 
 
 def refresh_daily_agg_months_job(spark, sf_dir):
@@ -667,8 +685,7 @@ def _stream(spark, sf_dir, name: str, refresh: bool = False, drills: dict | None
     written.  After each stop the stream restarts from the same checkpoint.
     """
     work = new_work_dir(spark, name)
-    wh = Warehouse(spark, f"{work}/warehouse")
-    wh.append(raw_table(spark, sf_dir), "measurements_raw")
+    wh = Warehouse(spark, f"{work}/warehouse", [landed(spark, sf_dir)])
     replay_registry(registry_table(spark, sf_dir), f"{work}/registry_feed", bucket="month")
     checkpoint = f"{work}/checkpoint"
     pending = dict(drills or {})

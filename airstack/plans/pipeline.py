@@ -30,7 +30,7 @@ from airstack.operators.facts import FACT_KEY, new_facts
 from airstack.operators.registry import gate_ok_loads
 from airstack.operators.normalize import clean_batch, rejected_rows, typed_rows
 from airstack.operators.dims import insert_if_absent
-from airstack.plans.warehouse import Warehouse, spread
+from airstack.plans.warehouse import Warehouse
 from airstack.session import use_utc
 
 NORMALIZE = "normalize_from_raw"
@@ -102,10 +102,10 @@ def eligible_raw(wh: Warehouse, load_id: str | None = None, loads: DataFrame | N
     """Raw rows a run reads: one load whatever its status, a given set of loads, or all ok loads."""
     raw = wh.raw()
     if load_id is not None:
-        return spread(raw.where(F.col("load_id") == F.lit(load_id)))
+        return raw.where(F.col("load_id") == F.lit(load_id))
     if loads is not None:
-        return spread(raw.join(loads.select("load_id").distinct(), "load_id", "left_semi"), raw)
-    return spread(gate_ok_loads(raw, wh.registry()), raw)
+        return raw.join(loads.select("load_id").distinct(), "load_id", "left_semi")
+    return gate_ok_loads(raw, wh.registry())
 
 
 def normalize(wh: Warehouse, run_id: str | None = None, load_id: str | None = None, on_error: str = "fail",
@@ -184,16 +184,27 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
     return StarResult(added, sorted(int(m) for m in written["months"]))
 
 
+def stale_months(wh: Warehouse) -> list[int]:
+    """Months whose stored daily aggregate covers another number of facts than there are.
+
+    Facts are only added, so equal numbers mean equal facts.  This also finds
+    months that a run stopped before its refresh left behind.
+    """
+    facts = wh.read("fact_measurement").groupBy("month_id").agg(F.count(F.lit(1)).alias("facts"))
+    stored = wh.read("mv_daily_agg").groupBy("month_id").agg(F.sum("samples").alias("samples"))
+    differ = facts.join(stored, "month_id", "full").where(~F.col("facts").eqNullSafe(F.col("samples")))
+    return sorted(r["month_id"] for r in differ.select("month_id").collect())
+
+
 def refresh_daily_agg(wh: Warehouse, months: list[int] | None = None) -> dict:
     """Recompute the stored daily aggregate from current facts, for given months or all.
 
-    Only the month partitions recomputed are replaced (dynamic partition
-    overwrite).  Facts are append-only, so a month with stored aggregate rows
-    always still has facts.
+    Stored rows that no longer have facts disappear.  A refresh of some months
+    leaves the others as they are.
     """
     facts = wh.read("fact_measurement", months)
     agg = daily_agg(facts, wh.read("dim_location"), wh.read("dim_parameter"))
-    return wh.overwrite_months(agg, "mv_daily_agg")
+    return wh.replace(agg, "mv_daily_agg") if months is None else wh.replace_months(agg, "mv_daily_agg", months)
 
 
 def _event(run_id, pipeline, task, at, status, rows_in=0, rows_out=0, msg=None):
@@ -236,8 +247,8 @@ def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_wr
         scope = norm.months if (load_id is not None or loads is not None) else None
         star = load_star(wh, load_id if loads is None else None, scope, notify) if loads is None else \
             _load_star_loads(wh, loads, scope, notify)
-        if refresh and star.fact_months:
-            refresh_daily_agg(wh, star.fact_months)
+        if refresh and (stale := stale_months(wh)):
+            refresh_daily_agg(wh, stale)
         facts = star.added["fact_measurement"]
         status = "partial" if norm.rejected else "ok"
         t2 = clock()
@@ -247,7 +258,7 @@ def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_wr
                          norm.rejected, start, star.added)
     except Exception as exc:
         t3 = clock()
-        message = f"{type(exc).__name__}: {exc}"[:4000]
+        message = f"{type(exc).__name__}: {exc}"
         ctx = _context(load_id)
         spark = wh.spark
         step_row = spark.range(1).select(F.lit(message).alias("message"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstack.functions.dates import months_between_ids
-from airstack.operators.broadcast import bounded_broadcast
 from airstack.plans.warehouse import Warehouse
 
 VIEW_COLUMNS = ("measured_at_utc", "value_num", "date_id", "year", "month", "day", "location_sk", "location_name",
@@ -67,9 +66,9 @@ def scan_time_range(wh: Warehouse, start: dt.datetime, end: dt.datetime,
 def star_view_of(facts: DataFrame, dim_date: DataFrame, dim_location: DataFrame,
                  dim_parameter: DataFrame) -> DataFrame:
     """Each fact with its calendar, location and parameter attributes (inner joins)."""
-    dates = bounded_broadcast(dim_date.select("date_id", "year", "month", "day"))
-    locs = bounded_broadcast(dim_location.select("location_sk", "location_name", "latitude", "longitude"))
-    pars = bounded_broadcast(dim_parameter.select("parameter_sk", "parameter_code", "unit_default"))
+    dates = dim_date.select("date_id", "year", "month", "day")
+    locs = dim_location.select("location_sk", "location_name", "latitude", "longitude")
+    pars = dim_parameter.select("parameter_sk", "parameter_code", "unit_default")
     joined = facts.join(dates, "date_id").join(locs, "location_sk").join(pars, "parameter_sk")
     return joined.select(*VIEW_COLUMNS)
 
@@ -94,8 +93,8 @@ def station_series(wh: Warehouse, station: str, parameter_code: str, start: dt.d
     pars = wh.read("dim_parameter").where(F.col("parameter_code") == F.lit(parameter_code))
     facts = wh.read("fact_measurement", months).where(
         (F.col("measured_at_utc") >= F.lit(_utc(start))) & (F.col("measured_at_utc") < F.lit(_utc(end))))
-    joined = (facts.join(bounded_broadcast(locs.select("location_sk", "src", "latitude", "longitude")), "location_sk")
-              .join(bounded_broadcast(pars.select("parameter_sk", "unit_default")), "parameter_sk"))
+    joined = (facts.join(locs.select("location_sk", "src", "latitude", "longitude"), "location_sk")
+              .join(pars.select("parameter_sk", "unit_default"), "parameter_sk"))
     return joined.select("fact_dedup_key", "measured_at_utc", "value_num", "src", "latitude", "longitude",
                          "unit_default", "load_id")
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstack import schemas
-from airstack.operators.broadcast import estimated_bytes
+from airstack.session import shared_dir
 
 # table -> (layer, schema, partition column, sort column within files)
 TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
@@ -128,30 +128,70 @@ class Warehouse:
          .partitionBy(part).parquet(self.path(table)))
         return obs.get
 
+    def replace(self, df: DataFrame, table: str) -> dict:
+        """Replace a whole table, which ``df`` must not read."""
+        _, schema, part, sort_col = TABLES[table]
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = out.hint("rebalance", part).sortWithinPartitions(part, sort_col)
+        obs = Observation(f"replace_{table}")
+        out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(part).alias("months"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(part).parquet(self.path(table)))
+        return obs.get
+
+    def replace_months(self, df: DataFrame, table: str, months: list[int]) -> dict:
+        """Replace the given months by the rows of ``df``; a month without any ends without rows."""
+        found = {r["month_id"] for r in df.select("month_id").distinct().collect()}
+        stored = self.read(table)
+        emptied = stored.where(F.col("month_id").isin([m for m in months if m not in found]))
+        if emptied.isEmpty():
+            return self.overwrite_months(df, table)
+        # Overwriting by partition leaves a month without new rows as it is, so the table is written anew.
+        shared_dir(self.spark)
+        rest = stored.where(~F.col("month_id").isin(months)).checkpoint()
+        return self.replace(rest.unionByName(df.select(*rest.columns)), table)
+
     @contextmanager
-    def writer_lock(self, timeout_s: float = 6 * 3600, poll_s: float = 0.5):
+    def writer_lock(self, timeout_s: float = 6 * 3600, poll_s: float = 0.5, lease_s: float = 600):
         """Hold the warehouse's single-writer lock for the duration of a run.
 
         Runs find new rows with anti joins and then append them, which is only
         correct when no other run appends in between.  The lock is a thread
-        lock within this process plus a lock file created exclusively in the
-        warehouse root for other processes; the file is removed on release.
+        lock within this process plus, for other processes, a numbered file
+        created exclusively under ``_writer`` in the warehouse root.  Its
+        holder renews it while it runs and removes it at the end.  A file not renewed for
+        ``lease_s`` seconds belongs to a process that died, and the next number is free to take.
         """
         local = _process_lock(self.root)
         local.acquire()
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/_writer.lock")
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        path = jvm.org.apache.hadoop.fs.Path
+        folder = path(f"{self.root.rstrip('/')}/_writer")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         deadline = time.monotonic() + timeout_s
+        stop = threading.Event()
         try:
-            while not fs.createNewFile(hpath):
+            fs.mkdirs(folder)
+            while True:
+                held = [(int(f.getPath().getName()), f.getModificationTime()) for f in fs.listStatus(folder)]
+                mine = path(folder, str(max([number for number, _ in held], default=0) + 1))
+                free = all(renewed / 1000 + lease_s < time.time() for _, renewed in held)
+                if free and fs.createNewFile(mine):
+                    break
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"warehouse {self.root} is locked by another writer")
                 time.sleep(poll_s)
+
+            def renew() -> None:
+                while not stop.wait(lease_s / 4):
+                    fs.setTimes(mine, int(time.time() * 1000), -1)
+
+            threading.Thread(target=renew, daemon=True).start()
             try:
                 yield uuid.uuid4().hex
             finally:
-                fs.delete(hpath, False)
+                stop.set()
+                fs.delete(mine, False)
         finally:
             local.release()
 
@@ -162,29 +202,6 @@ class Warehouse:
                 self.path(table))
 
 
-# Inputs estimated below this size are spread evenly over the cores before parsing.
-SMALL_INPUT_BYTES = 512 * 1024 * 1024
-
-
-def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows of a small scan evenly over the cores; a large scan is returned unchanged.
-
-    ``scan`` (default ``df``) must be a plain file scan: its size estimate
-    and split count come from the file listing, so deciding runs no job.  A
-    small input may sit in a few unsplittable files (one row group each, one
-    of them holding a hot load), so it is redistributed round-robin and its
-    parsing runs on every core; a large input already has many splits, and
-    is never shuffled here.
-    """
-    source = scan if scan is not None else df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(source) <= SMALL_INPUT_BYTES:
-        return df.repartition(2 * cores)
-    if source.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 _PROCESS_LOCKS: dict[str, threading.Lock] = {}
 _PROCESS_LOCKS_GUARD = threading.Lock()
 

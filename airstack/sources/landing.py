@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from airstack.functions.json_check import is_json_value
 from airstack.operators.keys import assign_ids
-from airstack.operators.registry import registry_versions
+from airstack.operators.registry import OK, current_load_status, registry_versions
+from airstack.session import shared_dir
 
 _BOM = "﻿"
 _EDGE_SPACE = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
@@ -68,29 +69,43 @@ def file_summary(saved: DataFrame) -> DataFrame:
                     (F.col("lines") - F.col("blank") - F.col("refused")).alias("landed")))
 
 
-def landed_rows(saved: DataFrame, start_id: int) -> DataFrame:
-    """Lines that land, as raw rows: load id per file, raw ids in (file, line) order after ``start_id``."""
-    landed = (classify_lines(saved).where(F.col("kind") == "landed")
-              .select("file_path", "line_no", "src", "payload", F.col("received_at").alias("loaded_at"))
-              .withColumn("load_id", load_id_for(F.col("file_path"))))
-    return assign_ids(landed, "raw_id", ["file_path", "line_no"], start_id)
+def landed_lines(saved: DataFrame) -> DataFrame:
+    """Lines that land, with the load id of their file."""
+    return (classify_lines(saved).where(F.col("kind") == "landed")
+            .select("file_path", "line_no", "src", "payload", F.col("received_at").alias("loaded_at"))
+            .withColumn("load_id", load_id_for(F.col("file_path"))))
+
+
+def not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines that their load doesn't hold yet; a payload that a file repeats counts as often as it stands there."""
+    same = ["load_id", "payload", "loaded_at"]
+    copy = lambda order: F.row_number().over(Window.partitionBy(*same).orderBy(order))
+    held = stored.join(lines.select("load_id").distinct(), "load_id", "left_semi").withColumn("copy_no", copy("raw_id"))
+    return lines.withColumn("copy_no", copy("line_no")).join(held.select(*same, "copy_no"), [*same, "copy_no"], "left_anti").drop("copy_no")
 
 
 def land_saved_records(wh, saved: DataFrame, clock=None) -> DataFrame:
     """Land saved files into the warehouse and register each new file's load.
 
-    Files whose load is already registered are skipped, so landing again
-    adds nothing.  Each new load gets a ``running`` version, its rows are
-    appended to the raw table (partitioned by load), refused lines are
-    recorded, then an ``ok`` version with the landed row count is appended.
-    Returns the landed rows of this call (file_path, line_no, src, payload,
-    load_id, raw_id, loaded_at), read back from the raw table.
+    Files whose load is already ``ok`` are skipped, so landing again adds
+    nothing.  Each other load gets a ``running`` version, its rows are appended
+    to the raw table (partitioned by load), refused lines are recorded, then an
+    ``ok`` version with the landed row count is appended.  A landing that was
+    stopped anywhere is completed by the next one, which adds only what is missing.
+    Returns the rows that this call landed (file_path, line_no, src, payload,
+    load_id, raw_id, loaded_at).
     """
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    known = wh.registry().select("load_id").distinct()
+    with wh.writer_lock():
+        return _land_locked(wh, saved, clock or (lambda: dt.datetime.now(dt.timezone.utc)))
+
+
+def _land_locked(wh, saved: DataFrame, clock) -> DataFrame:
+    done = current_load_status(wh.registry()).where(F.col("status") == OK).select("load_id")
     files = (saved.groupBy("file_path").agg(F.min("src").alias("src"), F.min("received_at").alias("started_at"))
              .withColumn("load_id", load_id_for(F.col("file_path"))))
-    new_files = files.join(known, "load_id", "left_anti")
+    # Fixed now: the registry versions written below change what is still to do.
+    shared_dir(wh.spark)
+    new_files = files.join(done, "load_id", "left_anti").checkpoint()
     todo = saved.join(new_files.select("file_path"), "file_path", "left_semi")
     opened = clock()
     new_files_rows = new_files.select("load_id", "src", F.col("file_path").alias("src_ref"), "started_at",
@@ -100,14 +115,15 @@ def land_saved_records(wh, saved: DataFrame, clock=None) -> DataFrame:
     wh.append(registry_versions(new_files_rows, "running", F.lit(opened), finished=False), "load_registry")
     start_id = int(wh.raw().agg(F.max("raw_id")).first()[0] or 0)
     # Ids are fixed by a checkpoint inside assign_ids, so every use of rows sees the same ids.
-    rows = landed_rows(todo, start_id)
+    rows = assign_ids(not_stored(landed_lines(todo), wh.raw()), "raw_id", ["file_path", "line_no"], start_id)
     wh.append(rows, "measurements_raw")
     refused = refused_lines(todo).select("file_path", "line_no", "src", "line",
                                          F.lit("not one complete JSON value").alias("reason"),
                                          F.lit(opened).cast("timestamp").alias("recorded_at"))
-    wh.append(refused, "refused_lines")
-    closed = clock()
-    counts = rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_ingested"))
+    recorded = wh.read("refused_lines").select("file_path", "line_no")
+    wh.append(refused.join(recorded, ["file_path", "line_no"], "left_anti"), "refused_lines")
+    closed = max(clock(), opened + dt.timedelta(microseconds=1))
+    counts = wh.raw().groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_ingested"))
     done = (new_files_rows.drop("rows_ingested", "finished_at").join(counts, "load_id", "left")
             .select("load_id", "src", "src_ref", "started_at", F.lit(closed).cast("timestamp").alias("finished_at"),
                     F.coalesce("rows_ingested", F.lit(0)).cast("long").alias("rows_ingested"), "checksum"))
@@ -115,6 +131,23 @@ def land_saved_records(wh, saved: DataFrame, clock=None) -> DataFrame:
     return rows.select("file_path", "line_no", "src", "payload", "load_id", "raw_id", "loaded_at")
 
 
+def saved_files(spark, folder: str, src: str) -> DataFrame:
+    """Lines of the text files in a folder, as ``land_saved_records`` takes them.
+
+    A file is read as one text, to number its lines; it is received when it was last changed.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    lines = files.select(F.col("_metadata.file_path").alias("file_path"), F.lit(src).alias("src"),
+                         F.col("_metadata.file_modification_time").alias("received_at"),
+                         F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no").cast("long") + 1)
+
+
+def land_folder(wh, folder: str, src: str, clock=None) -> DataFrame:
+    """Land saved API files straight from the folder they lie in, one load per file."""
+    return land_saved_records(wh, saved_files(wh.spark, folder, src), clock)
+
+
 def open_load(wh, load_id: str, src: str, src_ref: str | None = None, at=None) -> None:
     """Register a load as ``running`` (a new registry version)."""
     at = at or dt.datetime.now(dt.timezone.utc)
