@@ -102,8 +102,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     """
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS).orderBy("lang", "n").collect()
+    usable = usable.withColumn("place", F.xxhash64("text"))
+    # Ranked by hashes alone, so no task gathers texts; equal texts count once.
+    order = Window.partitionBy("lang").orderBy("place")
+    chosen = usable.select("lang", "place").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS)
+    rows = usable.join(chosen, ["lang", "place"]).dropDuplicates(["lang", "place"]).orderBy("lang", "n").collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
