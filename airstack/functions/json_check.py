@@ -1,44 +1,21 @@
 """Is a text exactly one complete JSON value?
 
-Spark's JSON functions accept text after a complete value and reject repeated
-keys, so landing uses Python's strict parser, vectorised over Arrow batches.
+Spark's JSON functions ignore text after a complete value.  So the text is
+parsed twice, as the only item of an array and as the only member of an
+object: what ends one of the two early breaks the other.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
-
-
-def _refuse_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _is_json(text) -> bool:
-    if text is None:
-        return False
-    try:
-        json.loads(text, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
-
-
-@F.pandas_udf(BooleanType())
-def _is_json_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(_is_json).astype(bool)
-
 
-# Ship this module's code with the UDF, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+#: NaN, Infinity and single quotes aren't JSON; numbers may have any length.
+OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "maxNumLen": str(2**31 - 1)}
 
 
 def is_json_value(text: Column) -> Column:
-    """True when the text is one complete JSON value of any kind (object, array, number, null...)."""
-    return _is_json_batch(text)
+    """True when the text is one complete JSON value of any kind (object, array, number, null...); false for a null text."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", OPTIONS)
+    return F.coalesce((F.size(items) == 1) & member["_corrupt_record"].isNull(), F.lit(False))

@@ -44,15 +44,14 @@ def fact_rows(clean: DataFrame, dim_location: DataFrame, dim_parameter: DataFram
 
 def new_facts(clean: DataFrame, dim_location: DataFrame, dim_parameter: DataFrame,
               existing_facts: DataFrame) -> DataFrame:
-    """Fact rows whose five-column identity is not stored yet.
+    """Fact rows of clean rows that have no stored fact yet.
 
-    ``existing_facts`` should already be limited to the months of the batch;
-    the month is part of the join so the stored side prunes to those
-    partitions.
+    A dedup key stands for one clean row, so stored readings drop out by month
+    and key before any member is looked up.  ``existing_facts`` should already
+    be limited to the months of the batch.
     """
-    batch = fact_rows(clean, dim_location, dim_parameter)
-    keys = ["month_id", *FACT_KEY]
-    return insert_if_absent(batch, existing_facts, keys)
+    stored = existing_facts.select("month_id", F.col("fact_dedup_key").alias("dedup_key"))
+    return fact_rows(insert_if_absent(clean, stored, ["month_id", "dedup_key"]), dim_location, dim_parameter)
 
 
 __all__ = ["FACT_KEY", "FACT_COLUMNS", "lookup_location", "lookup_parameter", "fact_rows", "new_facts",

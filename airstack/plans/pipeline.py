@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstack.operators.aggregates import daily_agg
-from airstack.operators.dims import new_dates, new_locations, new_parameters
-from airstack.operators.facts import FACT_KEY, new_facts
+from airstack.operators.dims import LOCATION_KEY, insert_if_absent, new_dates, new_locations, new_parameters
+from airstack.operators.facts import new_facts
 from airstack.operators.registry import gate_ok_loads
 from airstack.operators.normalize import clean_batch, rejected_rows, typed_rows
-from airstack.operators.dims import insert_if_absent
 from airstack.plans.warehouse import Warehouse
-from airstack.session import use_utc
+from airstack.session import shared_dir, use_utc
 
 NORMALIZE = "normalize_from_raw"
 LOAD_STAR = "load_star_from_clean"
@@ -149,6 +148,18 @@ def _context_col() -> F.Column:
     return F.to_json(F.struct(F.col("load_id")), {"ignoreNullFields": "false"})
 
 
+def series_in(clean: DataFrame) -> DataFrame:
+    """One row per location, parameter and month, with its earliest landed unit and its first and last time.
+
+    The rows are kept in the shared checkpoint folder, as several steps read them.
+    """
+    shared_dir(clean.sparkSession)
+    return (clean.groupBy(*LOCATION_KEY, "parameter_code", "month_id")
+            .agg(F.min(F.struct("loaded_at", "raw_id", "unit")).alias("landed"),
+                 F.min("measured_at_utc").alias("first_at"), F.max("measured_at_utc").alias("last_at"))
+            .select(*LOCATION_KEY, "parameter_code", "month_id", "landed.*", "first_at", "last_at").checkpoint())
+
+
 def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | None = None,
               after_write: Callable[[str], None] | None = None) -> StarResult:
     """Load dimensions, then facts, from the stored clean rows in scope; returns rows added per table.
@@ -164,19 +175,19 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
     if load_id is not None:
         clean = clean.where(F.col("load_id") == F.lit(load_id))
     added = {}
-    added["dim_parameter"] = wh.append(new_parameters(clean, wh.read("dim_parameter")), "dim_parameter")["rows"]
+    # One pass over the clean rows gives all that the dimensions need.
+    series = series_in(clean)
+    added["dim_parameter"] = wh.append(new_parameters(series, wh.read("dim_parameter")), "dim_parameter")["rows"]
     notify("dim_parameter")
-    added["dim_location"] = wh.append(new_locations(clean, wh.read("dim_location")), "dim_location")["rows"]
+    added["dim_location"] = wh.append(new_locations(series, wh.read("dim_location")), "dim_location")["rows"]
     notify("dim_location")
-    # One pass gives the calendar bounds and the (bounded) list of months in scope.
-    scope = clean.agg(F.to_date(F.min("measured_at_utc")).alias("min_date"),
-                      F.to_date(F.max("measured_at_utc")).alias("max_date"),
-                      F.collect_set("month_id").alias("months")).first()
+    scope = series.agg(F.to_date(F.min("first_at")).alias("min_date"), F.to_date(F.max("last_at")).alias("max_date"),
+                       F.collect_set("month_id").alias("months")).first()
     added["dim_date"] = wh.append(new_dates(spark, scope["min_date"], scope["max_date"], wh.read("dim_date")),
                                   "dim_date")["rows"]
     notify("dim_date")
     scope_months = sorted(int(m) for m in scope["months"])
-    stored = wh.read("fact_measurement", scope_months).select("month_id", *FACT_KEY)
+    stored = wh.read("fact_measurement", scope_months)
     facts = new_facts(clean, wh.read("dim_location"), wh.read("dim_parameter"), stored)
     written = wh.append(facts, "fact_measurement", [F.collect_set("month_id").alias("months")])
     added["fact_measurement"] = written["rows"]

@@ -8,7 +8,7 @@ Layout (one folder per table, grouped by layer)::
     dm/dim_date, dm/dim_location, dm/dim_parameter
     dm/fact_measurement       partitioned by month_id
     svc/mv_daily_agg          partitioned by month_id, refreshed per month
-    svc/run_events, svc/error_log, svc/refused_lines
+    svc/run_events, svc/error_log, svc/refused_lines, svc/caught_up_loads
 
 Tables are append-only (Parquet has no MERGE or UPDATE); idempotence comes
 from anti joins on each table's identity.  Landed rows and registry versions
@@ -43,6 +43,7 @@ TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
     "run_events": ("svc", schemas.RUN_EVENTS, None, None),
     "error_log": ("svc", schemas.ERROR_LOG, None, None),
     "refused_lines": ("svc", schemas.REFUSED_LINES, None, None),
+    "caught_up_loads": ("svc", schemas.CAUGHT_UP_LOADS, None, None),
 }
 
 

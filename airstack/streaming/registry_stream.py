@@ -23,6 +23,7 @@ from airstack import schemas
 from airstack.operators.registry import OK, current_load_status, late_landed_rows
 from airstack.plans.pipeline import RunResult, run_pipeline
 from airstack.plans.warehouse import Warehouse
+from airstack.session import shared_dir
 
 
 def record_versions(wh: Warehouse, versions: DataFrame) -> None:
@@ -56,12 +57,17 @@ def catch_up_late_rows(wh: Warehouse, pipeline: str = "aq_hourly", on_error: str
 
     A stream processes a load when it turns ok; rows landed later are only
     read by this pass, which reads just those loads and adds only keys not
-    stored yet.
+    stored yet.  A load that was caught up comes again only when more rows land.
     """
-    late = late_landed_rows(wh.raw(), wh.registry()).select("load_id")
+    shared_dir(wh.spark)
+    late = late_landed_rows(wh.raw(), wh.registry())
+    # Fixed now: the run and the record of it are about the same rows.
+    late = late.join(wh.read("caught_up_loads"), late.columns, "left_anti").checkpoint()
     if late.isEmpty():
         return None
-    return run_pipeline(wh, pipeline, on_error=on_error, refresh=refresh, loads=late)
+    result = run_pipeline(wh, pipeline, on_error=on_error, refresh=refresh, loads=late)
+    wh.append(late, "caught_up_loads")
+    return result
 
 
 def stream_pipeline(wh: Warehouse, registry_path: str, checkpoint: str, pipeline: str = "aq_hourly",

@@ -1,11 +1,13 @@
 """Payload parsing, dedup keys, casts and validation on hand-written rows."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from airstack.functions.json_check import _is_json
+from airstack.functions.json_check import is_json_value
 from airstack.operators.dims import calendar
 from airstack.operators.normalize import typed_rows
 from airstack.operators.reports import keyed_raw
@@ -95,10 +97,26 @@ def test_calendar_edges(spark):
     assert calendar(spark, dt.date(2024, 2, 2), dt.date(2024, 2, 1)).count() == 0
 
 
-def test_json_check():
-    assert _is_json('{"a":1}') and _is_json("7") and _is_json("null") and _is_json('"s"') and _is_json("[]")
-    assert not _is_json('{"a":1} junk') and not _is_json('{"a":') and not _is_json("<html></html>")
-    assert not _is_json("NaN") and not _is_json("")
+def is_json_to_python(text):
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return False
+    return True
+
+
+def test_json_check_agrees_with_a_strict_parser(spark):
+    """Made-up and deliberately broken texts, each also with something after or before it."""
+    values = ["7", "-0", "01", "1.", "1e400", "9" * 4000, "null", "true", "True", "NaN", "-Infinity", '"s"', "'s'", '"\\u00b5"', '"\\x"', '"a\tb"', '"open',
+              "[]", "[1,]", "{}", '{"a":1}', '{"a":1,"a":2}', "{a:1}", '{"a":', '{"a":{"b":[1,{"c":null}]}}', "[" * 200 + "]" * 200,
+              "", " ", "\ufeff7", "<html></html>", "// 7", '{"a":NaN}', "µ", '"µ"']
+    odd = ["", " ", ",", "]", "}", "],[2", '},{"v":2', ',"w":2', " junk", "]}", "}]", "\n7", "#", "\0"]
+    texts = sorted({v + o for v in values for o in odd} | {o + v for v in values for o in odd})
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", is_json_value(F.col("t")).alias("ok")).collect()
+    assert [r["t"] for r in rows if r["ok"] != (r["t"] is not None and is_json_to_python(r["t"]))] == []
 
 
 def test_golden_payload_count():

@@ -13,6 +13,7 @@ from airstack.plans.pipeline import refresh_daily_agg, run_pipeline
 from airstack.plans.warehouse import Warehouse
 from airstack.session import new_work_dir
 from airstack.sources.landing import land_folder, land_payloads
+from airstack.streaming.registry_stream import catch_up_late_rows
 
 
 def reading(day, value="1.5", place="Quay"):
@@ -100,6 +101,18 @@ def test_landing_stopped_after_a_write_is_completed(wh, tmp_path, monkeypatch, s
         assert sorted(r["rows_ingested"] for r in wh.registry().where("status = 'ok'").collect()) == [1, 2]
 
 
+def test_late_rows_are_caught_up_once(wh):
+    land(wh, "a", reading("2024-01-05"))
+    run_pipeline(wh, "p", refresh=True)
+    assert catch_up_late_rows(wh, refresh=True) is None
+    for late in ("2024-01-06", "2024-02-07"):
+        at = dt.datetime.now(dt.timezone.utc) + dt.timedelta(minutes=1)
+        wh.append(wh.spark.createDataFrame([(int(late[-1]), "a", "made_up_feed", reading(late), at)], wh.schema("measurements_raw")), "measurements_raw")
+        assert catch_up_late_rows(wh, refresh=True).star_added["fact_measurement"] == 1
+        assert catch_up_late_rows(wh, refresh=True) is None
+    assert wh.read("fact_measurement").count() == 3 and stored_equals_facts(wh)
+
+
 def test_number_under_an_escaped_key_keeps_its_spelling(spark):
     payloads = [r'{"value":12.50}', r'{"\u0076alue":12.50}', r'{"note":"a \": 7","value":1e3}', r'{"x":{"value":3.0},"value":-0.10}']
     found = extract_fields(spark.createDataFrame([(p,) for p in payloads], "payload string")).select("value").collect()
