@@ -1,4 +1,4 @@
-"""A blocked Bloom filter made of Spark columns: one 64-bit word for each block, tested inside a scan.
+"""A blocked Bloom filter made of Spark columns: one 64-bit word for each block, tested without a shuffle.
 
 It lets most rows pass a list without a join.  Rows that it holds back are
 possible hits, which an exact join with the list has to settle.
@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of the filter.  This bounds what the driver gathers and sends to the tasks to 256 kB; a longer
-#: list only makes more false positives.
+#: Words of the filter.  This bounds what is sent to the tasks to 32,768 rows or 256 kB; a longer list
+#: only makes more false positives.
 BLOCKS = 32_768
 #: Bits that each listed key sets in its block.
 BITS = 4
@@ -31,10 +31,26 @@ def bits_of(key: Column) -> Column:
     return mask
 
 
+def filter_words(listed: DataFrame, key: str) -> DataFrame:
+    """The filter of the listed keys: listed_block and listed_bits, at most BLOCKS rows."""
+    return listed.groupBy(block_of(F.col(key)).alias("listed_block")).agg(F.bit_or(bits_of(F.col(key))).alias("listed_bits"))
+
+
+def possible_hits(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is listed, and few others.
+
+    The filter is broadcast as a table, so query plans stay small; its size is
+    bounded by BLOCKS, however long the list is.
+    """
+    bits = bits_of(F.col(key))
+    hit = (block_of(F.col(key)) == F.col("listed_block")) & (F.col("listed_bits").bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(filter_words(listed, key)), hit, "left_semi")
+
+
 def bloom_filter(listed: DataFrame, key: str) -> Callable[[Column], Column]:
-    """A test that is true for every listed key, and for few others."""
+    """The same test as a column function, for keys inside arrays.  The filter becomes part of the query plan."""
     words = [0] * BLOCKS
-    for block, word in listed.groupBy(block_of(F.col(key)).alias("block")).agg(F.bit_or(bits_of(F.col(key)))).collect():
+    for block, word in filter_words(listed, key).collect():
         words[block] = word
     constant = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
     return lambda tested: F.get(constant, block_of(tested)).bitwiseAND(bits_of(tested)) == bits_of(tested)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstack.llm.bloom import bloom_filter
+from airstack.llm.bloom import possible_hits
 from airstack.llm.texts import checkpointed
 
 #: A chunk ends after one in so many places between lines.
@@ -53,8 +53,7 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
     at = F.struct("key", "version", "place").alias("at")
     hashes = parts.select(F.xxhash64("chunk").alias("hash"), at)
     repeated = checkpointed(hashes.groupBy("hash").agg(F.min("at").alias("least"), F.max("at").alias("most")).where("least != most").select("hash"))
-    listed = bloom_filter(repeated, "hash")
-    likely = parts.select(F.xxhash64("chunk").alias("hash"), "chunk", at).where(listed(F.col("hash")))
+    likely = possible_hits(parts.select(F.xxhash64("chunk").alias("hash"), "chunk", at), repeated, "hash")
     first = likely.groupBy("hash", "chunk").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last").drop("last")
     later = likely.join(first, ["hash", "chunk"]).where("at != first")
     cut = (later.groupBy(F.col("at.key").alias("cut_key"), F.col("at.version").alias("cut_version"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstack.llm.bloom import bloom_filter
+from airstack.llm.bloom import possible_hits
 from airstack.llm.components import connected_components
 from airstack.llm.texts import checkpointed, on_texts, text_blocks
 
@@ -204,8 +204,7 @@ def confirmed_links(texts: DataFrame, members: DataFrame, words: int, percent: i
     other = signed.select(F.col("hub").alias("other_hub"), F.col("id").alias("other"), F.col("signature").alias("other_signature"))
     likely = checkpointed(signed.join(other, (F.col("hub") == F.col("other_hub")) & (F.col("id") != F.col("other"))
                                       & (agreeing(F.col("signature"), F.col("other_signature")) >= AGREEING), "left_semi"))
-    wanted = bloom_filter(likely.select("id").distinct(), "id")
-    sets = texts.where(wanted(F.col("id"))).select("id", shingler(words)(F.col("text")).alias("members"))
+    sets = possible_hits(texts, likely, "id").select("id", shingler(words)(F.col("text")).alias("members"))
     blocks = likely.groupBy("hub").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
