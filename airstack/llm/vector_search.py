@@ -51,7 +51,8 @@ def best_hits(query: np.ndarray, own: int, ids: np.ndarray, postings: np.ndarray
         some = np.arange(at, min(at + STEP_ROWS, len(ids)))
         done, total = 0, np.zeros(len(some))
         # Essential terms come first; then others are probed, twice as many each time, while a vector is competitive.
-        until = len(order) if bar == -math.inf else max(1, int(np.searchsorted(-left, -bar, side="right")))
+        # Even the empty tail reaches a bar of 0 or less; then every term is scored.
+        until = len(order) if bar == -math.inf else min(len(order), max(1, int(np.searchsorted(-left, -bar, side="right"))))
         while done < len(order) and len(some):
             terms = order[done:until]
             total = total + postings[np.ix_(terms, some)].T @ query[terms]

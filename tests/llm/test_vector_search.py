@@ -26,6 +26,15 @@ def test_best_matches_of_a_table(spark, small, monkeypatch):
     assert sorted(map(tuple, nearest_vectors(spark, small).collect())) == plain(queries, vectors, 5)
 
 
+def test_queries_without_a_positive_score_in_a_large_shard(spark):
+    """Zero vectors and vectors that point away from all others, among more than are scored in one step."""
+    n = vector_search.STEP_ROWS + 500
+    vectors = {i: [1 + i % 7, 1 + i % 5, 1 + i % 3] for i in range(n)} | {n: [0, 0, 0], n + 1: [-1, -2, -3]}
+    table = spark.createDataFrame(list(vectors.items()), "id long, vector array<long>")
+    queries = {i: vectors[i] for i in (n, n + 1)}
+    assert sorted(map(tuple, top_k(table.where(F.col("id") >= n), table).collect())) == plain(queries, vectors, 5)
+
+
 def test_ties_short_vectors_and_rows_that_take_no_part(spark):
     schema = "id long, vector array<long>, note string"
     rows = [(i, [1, -2, 3], "copy") for i in range(30, 0, -1)] + [(40, [1], ""), (41, [], ""), (42, None, ""), (None, [9, 9, 9], ""), (43, [9, None, 9], ""), (5, [1, -2, 3], "")]
