@@ -1,8 +1,10 @@
-"""Remove passages that repeat across a corpus, in chunks of lines.
+"""Remove passages that repeat across a corpus, in overlapping chunks of lines.
 
-Where a chunk ends depends on the hashes of the lines around that place alone,
-so a passage is cut alike wherever it stands.  Chunks with equal hashes are
-compared byte by byte; the first occurrence stays, the others go.
+From each line a chunk reaches down, and another up, until it is just long
+enough to be a passage.  So where a chunk ends depends on its own lines alone,
+and the chunks that lie in a repeated passage cover all its lines, whatever
+stands around it.  Chunks with equal hashes are compared byte by byte; the first
+occurrence stays, the others go.
 """
 
 from __future__ import annotations
@@ -13,54 +15,76 @@ from pyspark.sql import functions as F
 from airstack.llm.bloom import possible_hits
 from airstack.llm.texts import checkpointed
 
-#: A chunk ends after one in so many places between lines.
-LINES = 2
-#: Lines from this length are passages of their own, so they are chunks of their own.
+#: A single line from this length is a passage.
 LONG_LINE = 200
-#: Shorter chunks than this, such as headings and stock phrases, stay wherever they occur.
+#: Several lines are a passage from this length; shorter ones, such as headings and stock phrases, stay wherever they occur.
 LEAST_CHARS = 100
+#: Lines that reach LEAST_CHARS even if each has one character and a line break, and a blank start of the text.
+MOST_LINES = LEAST_CHARS // 2 + 2
+#: What may follow a line without making it another.
+BLANKS = " \t\n\x0b\f\r"
 
 
-def chunks(text: Column) -> Column:
-    """The text's lines, joined into chunks; the chunks joined by line breaks are the text."""
-    lines = F.split(text, "\n", -1)
-    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), (F.length(line) >= LONG_LINE).alias("long")))
-    # The hash that decides on a place rolls over the two lines before it.
-    ends = lambda lines, hashed: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (
-        (i == F.size(lines) - 1) | F.get(hashed, i)["long"] | F.get(hashed, i + 1)["long"]
-        | (F.pmod(F.xxhash64(F.get(hashed, i - 1)["hash"], F.get(hashed, i)["hash"]), F.lit(LINES)) == 0)))
-    parts = F.struct(lines.alias("lines"), hashed.alias("hashed"))
-    cut = F.transform(F.array(parts), lambda p: F.struct(p["lines"].alias("lines"), ends(p["lines"], p["hashed"]).alias("ends")))
-    return F.flatten(F.transform(cut, lambda p: F.transform(p["ends"], lambda end, k: F.array_join(F.slice(
-        p["lines"], F.coalesce(F.get(p["ends"], k - 1), F.lit(-1)) + 2, end - F.coalesce(F.get(p["ends"], k - 1), F.lit(-1))), "\n"))))
+def lines_of(text: Column) -> Column:
+    """The text's lines, each with the blank lines after it; joined by line breaks they are the text."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)", -1)
+
 
+def reach(lengths: Column) -> Column:
+    """How many of the first lines make a passage, given the lengths of lines; 0 if all of them don't."""
+    enough = lambda sofar: (sofar["chars"] >= LONG_LINE) | ((sofar["chars"] >= LEAST_CHARS) & (sofar["lines"] > 1))
+    state = lambda chars, lines, size: F.struct(chars.cast("int").alias("chars"), lines.cast("int").alias("lines"), size.cast("int").alias("size"))
+    return F.aggregate(lengths, state(F.lit(-1), F.lit(0), F.lit(0)), lambda sofar, length: F.when(enough(sofar), sofar).otherwise(
+        state(sofar["chars"] + length + 1, sofar["lines"] + (length > 0).cast("int"), sofar["size"] + 1)),
+        lambda sofar: F.when(enough(sofar), sofar["size"]).otherwise(0))
 
-def removable(chunk: Column) -> Column:
-    """Whether a chunk is long enough to count as a passage: several lines, or one long one."""
-    return (F.length(chunk) >= LONG_LINE) | ((F.length(chunk) >= LEAST_CHARS) & chunk.rlike(r"\S\s*\n\s*\S"))
+
+def chunks(text: Column) -> Column:
+    """The shortest passages that start or end at each line, once each: place of the first line, size in lines, and chunk."""
+    lines = F.transform(F.array(lines_of(text)), lambda all_: F.struct(
+        all_.alias("lines"), F.transform(all_, lambda line: F.length(F.rtrim(line, F.lit(BLANKS)))).alias("lengths")))
+    # A chunk is coded as one number, place * 64 + size, as only plain values are made distinct quickly.
+    code = lambda place, size: place.cast("long") * 64 + size
+    down = lambda p: F.transform(p["lengths"], lambda length, i: code(i, F.when(length >= LONG_LINE, 1).otherwise(
+        reach(F.slice(p["lengths"], i + 1, F.lit(MOST_LINES))))))
+    start = lambda i: F.greatest(i - (MOST_LINES - 1), F.lit(0))
+    upward = lambda p, i: F.reverse(F.slice(p["lengths"], start(i) + 1, i - start(i) + 1))
+    up = lambda p: F.transform(F.transform(p["lengths"], lambda length, i: F.struct(i.alias("last"), F.when(length >= LONG_LINE, 1).otherwise(
+        reach(upward(p, i))).alias("size"))), lambda c: code(c["last"] - c["size"] + 1, c["size"]))
+    found = lambda p: F.filter(F.array_distinct(F.concat(down(p), up(p))), lambda c: F.pmod(c, F.lit(64)) > 0)
+    return F.flatten(F.transform(lines, lambda p: F.transform(found(p), lambda c: F.struct(
+        F.shiftright(c, 6).cast("int").alias("place"), F.pmod(c, F.lit(64)).cast("int").alias("size"),
+        F.rtrim(F.array_join(F.slice(p["lines"], F.shiftright(c, 6).cast("int") + 1, F.pmod(c, F.lit(64)).cast("int")), "\n"), F.lit(BLANKS)).alias("chunk")))))
 
 
 def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``df`` with later occurrences of repeated chunks cut out of the texts, and removed_chars.
+    """``df`` with later occurrences of repeated passages cut out of the texts, and removed_chars.
 
+    A passage is a line of LONG_LINE characters or several lines of LEAST_CHARS,
+    and goes as a whole, with the blank lines after it.
     The first occurrence is the one in the row with the smallest key, null keys
-    first, and there the earliest.  Every row stays; a text that holds nothing
+    first, and there the earliest.  A line that only repeats itself within a text is no passage there.
+    Every row stays; a text that holds nothing
     else becomes empty.  Null and empty texts stay as they are.  Rows that
     repeat a key and text count as one row, and are changed alike.  Columns named removed_chars are replaced.
     """
     rows = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where("text is not null")
-    parts = rows.select("key", "version", F.posexplode(chunks(F.col("text"))).alias("place", "chunk")).where(removable(F.col("chunk")))
-    at = F.struct("key", "version", "place").alias("at")
-    hashes = parts.select(F.xxhash64("chunk").alias("hash"), at)
-    repeated = checkpointed(hashes.groupBy("hash").agg(F.min("at").alias("least"), F.max("at").alias("most")).where("least != most").select("hash"))
+    parts = rows.select("key", "version", F.explode(chunks(F.col("text"))).alias("part")).select("key", "version", "part.*")
+    hashes = parts.select(F.xxhash64("chunk").alias("hash"))
+    repeated = checkpointed(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    at = F.struct("key", "version", "place", "size").alias("at")
     likely = possible_hits(parts.select(F.xxhash64("chunk").alias("hash"), "chunk", at), repeated, "hash")
     first = likely.groupBy("hash", "chunk").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last").drop("last")
-    later = likely.join(first, ["hash", "chunk"]).where("at != first")
+    elsewhere = ~(F.col("at.key").eqNullSafe(F.col("first.key")) & (F.col("at.version") == F.col("first.version")))
+    # Within a text, a copy starts after the end of the first occurrence.
+    apart = (F.col("at.place") >= F.col("first.place") + F.col("first.size")) & ~F.col("chunk").rlike(r"^([^\n]+)(\n+\1)+$")
+    later = likely.join(first, ["hash", "chunk"]).where(elsewhere | apart)
     cut = (later.groupBy(F.col("at.key").alias("cut_key"), F.col("at.version").alias("cut_version"))
-           .agg(F.collect_set("at.place").alias("cut_places")))
+           .agg(F.collect_set(F.struct("at.place", "at.size")).alias("cut_places")))
     joined = df.drop("removed_chars").join(cut, F.col(key).eqNullSafe(F.col("cut_key")) & (F.xxhash64(text) == F.col("cut_version")), "left")
-    kept = F.transform(F.array(chunks(F.col(text))), lambda all_: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("cut_places")), lambda i: F.get(all_, i)), "\n"))
+    gone = F.flatten(F.transform("cut_places", lambda c: F.sequence(c["place"], c["place"] + c["size"] - 1)))
+    kept = F.transform(F.array(lines_of(F.col(text))), lambda all_: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), gone), lambda i: F.get(all_, i)), "\n"))
     left = F.when(F.col("cut_places").isNull(), F.col(text)).otherwise(F.get(kept, F.lit(0)))
     return (joined.withColumn("removed_chars", F.length(text)).withColumn(text, left)
             .withColumn("removed_chars", F.coalesce(F.col("removed_chars") - F.length(text), F.lit(0)).cast("long"))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from airstack.llm.line_chunks import chunks, drop_repeated_passages
+from airstack.llm.line_chunks import drop_repeated_passages, lines_of
 
 LONG = "A passage of many words that several texts share, " * 6
 PASSAGE = "\n".join(f"Line {i} of a passage that stands in several texts of the corpus." for i in range(12))
@@ -10,9 +10,9 @@ def cleaned(table):
     return {r["doc_id"]: r["text"] for r in drop_repeated_passages(table).collect()}
 
 
-def test_chunks_make_up_the_text(docs):
+def test_lines_make_up_the_text(docs):
     texts = ["", "\n", "one", "\n\na\n", PASSAGE, f"x\n{LONG}\ny", "a\r\nb"]
-    for r in docs(enumerate(texts)).select("text", chunks(F.col("text")).alias("parts")).collect():
+    for r in docs(enumerate(texts)).select("text", lines_of(F.col("text")).alias("parts")).collect():
         assert "\n".join(r["parts"]) == r["text"]
 
 
@@ -20,9 +20,28 @@ def test_later_copies_of_a_passage_go(docs):
     texts = {1: f"first\n{LONG}\nown words", 2: f"another start\nand line\n{LONG}", 3: f"{LONG}\nend", 4: f"head\n{PASSAGE}\ntail", 5: f"other\nlines\nbefore\n{PASSAGE}\nafter",
              6: "short line\nlast", 7: "short line\nlast"}
     found = cleaned(docs(texts.items()))
-    assert {i: found[i] for i in (1, 2, 3, 4, 6, 7)} == {1: texts[1], 2: "another start\nand line", 3: "end", 4: texts[4], 6: texts[6], 7: texts[7]}
-    left = found[5].split("\n")
-    assert left[:3] == ["other", "lines", "before"] and left[-1] == "after" and len(left) < 10
+    assert found == texts | {2: "another start\nand line", 3: "end", 5: "other\nlines\nbefore\nafter"}
+
+
+def test_passages_of_short_lines_go_as_a_whole(docs):
+    """Whatever the length of their lines, the blank lines in them and the lines around them."""
+    texts, left = {}, {}
+    for n, (lines, width) in enumerate([(2, 60), (6, 60), (100, 65), (100, 30), (80, 3), (3, 199), (9, 250)]):
+        shared = [f"{n}{i:02}".ljust(width, "abcdefg"[n]) for i in range(lines)]
+        for gap in (1, 2):
+            passage, at = ("\n" * gap).join(shared), 100 * n + 10 * gap
+            texts |= {at: passage, at + 1: f"above {at}\n{passage}\nbelow {at}", at + 2: f"over {at}\n\n{passage}\n\nunder {at}", at + 3: passage + "\n", at + 4: "\n" + passage}
+            left |= {at + 1: f"above {at}\nbelow {at}", at + 2: f"over {at}\n\nunder {at}", at + 3: ""}
+    found = cleaned(docs(texts.items()))
+    assert {i: found[i] for i in left} == left
+    assert not any(found[i].strip() for i in found if i % 10 == 4)
+
+
+def test_copies_within_a_text(docs):
+    """Of a passage that follows itself one stays, and lines that take turns keep their first passage."""
+    turns = "\n".join(["one side", "other side"] * 40)
+    found = cleaned(docs([(1, f"{PASSAGE}\n{PASSAGE}\n{PASSAGE}\nend"), (2, turns)]))
+    assert found[1] == f"{PASSAGE}\nend" and turns.startswith(found[2]) and 100 <= len(found[2]) < 200
 
 
 def test_odd_rows(docs):
