@@ -1,3 +1,5 @@
+import textwrap
+
 from airstack.llm.licence_texts import ISC, LICENCES, MIT, NOTICES, ZLIB
 from airstack.llm.licences import find_licences
 
@@ -16,6 +18,21 @@ def test_copies_of_licences_and_sentences_that_name_them(spark, docs):
         (1, "MIT", []), (2, "ISC", []), (3, None, []), (4, None, ["CC-BY-NC-4.0", "MIT"]), (5, "Zlib", []), (6, None, []), (7, None, ["GPL-3.0"])]
 
 
+def test_every_licence_however_its_lines_break(spark, docs):
+    """The owners of these works are made up."""
+    texts, expected = {}, []
+    for licence, text in LICENCES:
+        paragraphs = [" ".join(part.split()) for part in text.split("\n\n")]
+        copies = ["\n\n".join(textwrap.fill(part, width) for part in paragraphs) for width in (60, 72, 80, 100, 10**6)]
+        copies = [f"Copyright (c) 2019-2020, A. Person <a@example.org>\nCopyright 2021 Some Company\nAll rights reserved.\n\n{copy}" for copy in copies]
+        copies += [" ".join(copies[0].split()), "© A. Person " + " ".join(paragraphs), f"Copyright Andrew Person\n\n{text}"]
+        for copy in copies:
+            expected.append((len(texts), licence))
+            texts[len(texts)] = copy
+    texts[len(texts)] = MIT.replace("COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, ", "")
+    assert [row[:2] for row in scan(spark, docs(texts.items()))] == [*expected, (len(texts) - 1, None)]
+
+
 def test_odd_rows(spark, docs):
     table = docs([(1, None), (2, ""), (3, "Copyright 2020 Nobody"), (4, MIT), (4, MIT), (5, "word\n" * 50_000)])
     assert scan(spark, table) == [(1, None, []), (2, None, []), (3, None, []), (4, "MIT", []), (4, "MIT", []), (5, None, [])]
