@@ -1,4 +1,12 @@
-"""Texts of common licences, and sentences by which works name theirs, under their SPDX identifiers."""
+"""Texts of common licences, and sentences by which works name theirs, under their SPDX identifiers.
+
+Long texts are files of their own in full_licences, named after their identifier.
+"""
+
+from importlib.resources import files
+
+#: Where a licence ends and advice on how to apply it begins, which many copies leave out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 WARRANTY_BSD = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
@@ -71,6 +79,18 @@ Unless required by applicable law or agreed to in writing, software distributed
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""
 
+
+
+def full_licences() -> list[tuple[str, str]]:
+    """Identifier and text of the long licences, with and without what follows their terms."""
+    out = []
+    for file in sorted((files(__package__) / "full_licences").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        out += [(file.name.removesuffix(".txt"), copy) for copy in ([text, terms, terms + end] if end else [text])]
+    return out
+
+
 #: Identifier and text.
 LICENCES = [
     ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("MIT", "The MIT License (MIT)\n" + MIT),
@@ -80,6 +100,7 @@ LICENCES = [
     ("BSD-3-Clause", CONDITIONS_BSD + NAMES_BSD + WARRANTY_BSD),
     ("Zlib", ZLIB),
     ("Apache-2.0", APACHE_NOTICE),
+    *full_licences(),
 ]
 
 #: Identifier, and names that follow "licensed under", "released under" and the like.
