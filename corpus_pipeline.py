@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sizes = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     times = mix(sizes).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("times")).where("times > 0")
     # An id that repeats is looked up once, so its rows don't multiply.
-    copies = times.groupBy("doc_id").agg(F.max("times").alias("times")).select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc_id")
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = times.groupBy("doc_id").agg(F.max("times").alias("times")).select(
+        F.col("doc_id").alias("copied"), F.explode(F.sequence(F.lit(1), F.col("times")))).select("copied")
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("copied"))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

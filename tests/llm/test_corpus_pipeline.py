@@ -23,6 +23,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small, tmp_p
     assert kept["sentencepiece"].groupBy("doc_id").count().where("count > 2").isEmpty()
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark, small):
+    rows = [(i or None, f"some words of text {i}", "en", "a", 20) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    assert "some words of text 0" in {r["text"] for r in corpus_pipeline.mix_sources(spark, docs, small).collect()}
+
+
 def test_odd_rows(spark, small):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "some words here", None, "a", None), (3, "some words here", None, "a", None), (4, "\n", "en", None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
