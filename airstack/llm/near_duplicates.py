@@ -31,12 +31,8 @@ from airstack.llm.texts import checkpointed, on_texts, text_blocks
 
 #: Words in a shingle, and the percentage of shared shingles that links two texts.
 SHINGLE_WORDS, PERCENT = 5, 80
-#: 32 bands of 5 minima miss a pair at similarity 0.8 once in 300,000 times.
-BANDS, BAND_ROWS = 32, 5
-MINIMA = BANDS * BAND_ROWS
-#: Bits kept of each minimum, and how many of 160 have to agree for a closer look: 4.6 standard deviations
-#: under what a similarity of 0.8 gives.
-BITS, AGREEING = 4, 107
+#: Minima of each text, and bits kept of each.
+MINIMA, BITS = 160, 4
 #: Members and shingles in a block of a family, about.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 1_000_000
 
@@ -50,6 +46,17 @@ FACTORS = (RANDOM.integers(0, 2**31, MINIMA, np.uint32) * np.uint32(2) + np.uint
 SHIFTS = RANDOM.integers(0, 2**32, MINIMA, np.uint32)[:, None]
 
 
+def band_rows(percent: int) -> int:
+    """Minima in a band: the most that miss a pair at this similarity at most once in 300,000 times.  At 80 they are 5, in 32 bands."""
+    return next((rows for rows in (5, 4, 2) if (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= 1 / 300_000), 1)
+
+
+def least_agreeing(percent: int) -> int:
+    """How many minima have to agree for a closer look: 4.6 standard deviations under what this similarity gives."""
+    share = percent / 100 + (1 - percent / 100) / 2**BITS
+    return int(MINIMA * share - 4.6 * (MINIMA * share * (1 - share)) ** 0.5)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit hashes with every bit depending on every other."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -100,8 +107,9 @@ def packed(least: np.ndarray) -> np.ndarray:
     return (low << (np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
-def signer(words: int) -> Callable[[Column], Column]:
+def signer(words: int, percent: int) -> Callable[[Column], Column]:
     """An Arrow function from texts to set size, digest of the set, bucket keys and packed signature."""
+    in_band = band_rows(percent)
 
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -113,9 +121,9 @@ def signer(words: int) -> Callable[[Column], Column]:
                     digests.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None)
                     least.append(minima(members) if len(members) else np.zeros(MINIMA, np.uint32))
             rows = np.array(least, np.uint32).reshape(-1, MINIMA)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(rows), BANDS))
-            for k in range(BAND_ROWS):
-                keys = mixed(keys + rows[:, k::BAND_ROWS])
+            keys = np.broadcast_to(np.arange(MINIMA // in_band, dtype=np.uint64), (len(rows), MINIMA // in_band))
+            for k in range(in_band):
+                keys = mixed(keys + rows[:, k::in_band])
             lists = lambda x: pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists(keys.view(np.int64)), lists(packed(rows))],
@@ -167,7 +175,7 @@ def roots(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, seeki
         x |= x >> np.uint64(2)
         x |= x >> np.uint64(1)
         same = MINIMA - np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero(same >= AGREEING)
+        near = np.flatnonzero(same >= least_agreeing(percent))
         for j in others[near[np.argsort(-same[near], kind="stable")]].tolist():
             a, b = root(i), root(j)
             small, large = sorted((len(sets[i]), len(sets[j])))
@@ -203,7 +211,7 @@ def confirmed_links(texts: DataFrame, members: DataFrame, words: int, percent: i
     signed = checkpointed(family.join(members.select("id", "signature", "n_shingles"), "id"))
     other = signed.select(F.col("hub").alias("other_hub"), F.col("id").alias("other"), F.col("signature").alias("other_signature"))
     likely = checkpointed(signed.join(other, (F.col("hub") == F.col("other_hub")) & (F.col("id") != F.col("other"))
-                                      & (agreeing(F.col("signature"), F.col("other_signature")) >= AGREEING), "left_semi"))
+                                      & (agreeing(F.col("signature"), F.col("other_signature")) >= least_agreeing(percent)), "left_semi"))
     sets = possible_hits(texts, likely, "id").select("id", shingler(words)(F.col("text")).alias("members"))
     blocks = likely.groupBy("hub").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
@@ -235,7 +243,7 @@ def near_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", word
     Long texts count whole, and an empty table gives an empty one.
     """
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = checkpointed(texts.withColumn("signed", signer(words)(F.col("text"))).select("id", "signed.*"))
+    signed = checkpointed(texts.withColumn("signed", signer(words, percent)(F.col("text"))).select("id", "signed.*"))
     usable = signed.where("id is not null and n_shingles > 0")
     classes = usable.groupBy("set_digest").agg(F.min("id").alias("first"))
     chosen = classes.groupBy(F.col("first").alias("id")).agg(F.min("set_digest").alias("set_digest"))

@@ -69,3 +69,13 @@ def test_components_of_long_paths_and_stars(spark):
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 200 for i in [*range(200, 230), 500]}, 8: 8, 9: 8}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_lower_similarities_find_their_links(docs):
+    """Pairs of texts with a similarity of 0.62."""
+    texts = {}
+    for n in range(20):
+        shared = [f"w{n}x{i}" for i in range(310)]
+        texts |= {2 * n + side: " ".join(shared + [f"own{n}s{side}x{i}" for i in range(93)]) for side in (0, 1)}
+    found = nd.near_duplicates(docs(texts.items()), percent=60).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in texts}
