@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstack.functions.dates import day_of
 
 AGG_COLUMNS = ("date_id", "location_name", "parameter_code", "value_avg", "value_min", "value_max", "samples")
+DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def date_bounds(clean: DataFrame) -> DataFrame:
@@ -43,3 +44,34 @@ def daily_agg(facts: DataFrame, dim_location: DataFrame, dim_parameter: DataFram
     avg = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
     return merged.select("date_id", "location_name", "parameter_code", avg.alias("value_avg"), "value_min",
                          "value_max", F.col("samples").cast("long"), "month_id")
+
+
+def rolling_day_mean(facts: DataFrame, dim_location: DataFrame, dim_parameter: DataFrame) -> DataFrame:
+    """Per station name, parameter code and time measured: mean and number of the readings of the 24 hours up to it.
+
+    A reading exactly 24 hours old is out; those at the same time are in.  The
+    mean ignores NULL values, the number counts them, and a NaN spoils the windows that hold it only.
+
+    Every series is cut into days, so a busy station is spread over tasks.  A
+    reading counts in its own day from its time on, and in the next day until 24 hours
+    have passed.  Both are running sums, one forwards and one backwards, which cost the same however many
+    readings a window holds.
+    """
+    names = dim_location.select("location_sk", "location_name")
+    named = facts.join(names, "location_sk").join(dim_parameter.select("parameter_sk", "parameter_code"), "parameter_sk")
+    series = ["location_name", "parameter_code"]
+    at_once = named.groupBy(*series, F.unix_micros("measured_at_utc").alias("at")).agg(
+        F.sum("value_num").alias("total"), F.count("value_num").alias("valued"), F.count(F.lit(1)).alias("readings"))
+    day = F.floor(F.col("at") / F.lit(DAY_MICROS)).cast("long")
+    # The same readings, as they are seen from the next day: until when they count there.
+    placed = at_once.withColumn("day", F.explode(F.array(day, day + 1))).withColumn("own", F.col("day") == day)
+    placed = placed.withColumn("until", F.when(F.col("own"), F.col("at")).otherwise(F.col("at") + F.lit(DAY_MICROS)))
+    in_day = Window.partitionBy(*series, "day")
+    so_far = in_day.orderBy("until").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still = in_day.orderBy(F.desc("until")).rangeBetween(Window.unboundedPreceding, -1)
+    part = lambda column: (F.coalesce(F.sum(F.when(F.col("own"), F.col(column))).over(so_far), F.lit(0))
+                           + F.coalesce(F.sum(F.when(~F.col("own"), F.col(column))).over(still), F.lit(0)))
+    found = placed.select(*series, "at", "own", *(part(c).alias(c) for c in ("total", "valued", "readings"))).where("own")
+    return found.select(*series, F.timestamp_micros("at").alias("measured_at_utc"),
+                        F.when(F.col("valued") > 0, F.col("total") / F.col("valued")).alias("value_avg"),
+                        F.col("readings").cast("long").alias("samples"))

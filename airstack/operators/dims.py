@@ -35,6 +35,21 @@ def insert_if_absent(batch: DataFrame, target: DataFrame, keys, null_safe: bool
     return batch.join(right, null_safe_match(batch, right, keys), "left_anti")
 
 
+#: Keys of a batch that are sent to all tasks, as 8-byte hashes, to leave out stored rows (some 40 MB).
+FILTER_KEYS = 1_000_000
+
+
+def likely_matches(target: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """The rows of ``target`` whose key is in ``batch``, and hardly any others, so that an anti join after it shuffles few rows.
+
+    A batch of over FILTER_KEYS rows leaves ``target`` as it is: then both sides are worth a shuffle.
+    """
+    if batch_rows > FILTER_KEYS:
+        return target
+    keys = F.broadcast(batch.select(F.xxhash64(key).alias("_key")))
+    return target.join(keys, F.xxhash64(target[key]) == F.col("_key"), "left_semi")
+
+
 def max_key(dim: DataFrame, sk: str) -> int:
     """Largest stored surrogate key, 0 for an empty dimension."""
     value = dim.agg(F.max(sk)).first()[0]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from airstack import schemas
 from airstack.operators import reports
-from airstack.operators.aggregates import AGG_COLUMNS, daily_agg, date_bounds, touched_months
+from airstack.operators.aggregates import AGG_COLUMNS, daily_agg, date_bounds, rolling_day_mean, touched_months
 from airstack.operators.checks import check_keys, check_references
 from airstack.operators.dims import LOCATION_KEY
 from airstack.operators.facts import FACT_KEY, lookup_location, lookup_parameter
@@ -37,6 +37,7 @@ from airstack.plans.pipeline import (STAR_TABLES, RejectedRowsError, load_star,
 from airstack.plans.registration import register_unregistered
 from airstack.plans.views import scan_load, scan_time_range, star_view
 from airstack.plans.warehouse import Warehouse
+from airstack.plans.withdrawal import withdraw_load
 from airstack.session import new_work_dir, use_utc
 from airstack.sources import landing
 from airstack.streaming.registry_stream import catch_up_late_rows, replay_registry, stream_pipeline
@@ -434,6 +435,18 @@ def etl_with_refresh_job(spark, sf_dir):
     return _agg_out(wh.read("mv_daily_agg"))
 
 
+def withdraw_load_job(spark, sf_dir):
+    """The facts after the biggest ok load was taken back."""
+    wh = new_warehouse(spark, sf_dir, "wh-withdraw")
+    run_pipeline(wh, PIPELINE, on_error="quarantine", refresh=True)
+    biggest = (gate_ok_loads(wh.raw(), wh.registry()).groupBy("load_id").count()
+               .orderBy(F.desc("count"), "load_id").first())
+    if biggest is not None:
+        withdraw_load(wh, biggest["load_id"])
+    return _facts_named(wh).select("fact_dedup_key", "date_id", "measured_at_utc", "value_num", "load_id",
+                                   "location_name", "latitude", "longitude", "parameter_code")
+
+
 def error_log_rows_job(spark, sf_dir):
     """Error rows of the rejected raw records of a quarantine run."""
     state = _shared(spark, sf_dir, "base")
@@ -538,6 +551,12 @@ def daily_agg_job(spark, sf_dir):
     return _agg_out(daily_agg(wh.read("fact_measurement"), wh.read("dim_location"), wh.read("dim_parameter")))
 
 
+def rolling_day_mean_job(spark, sf_dir):
+    """Running 24-hour mean per station name and parameter code over all facts."""
+    wh = built(spark, sf_dir)
+    return rolling_day_mean(wh.read("fact_measurement"), wh.read("dim_location"), wh.read("dim_parameter"))
+
+
 def refresh_daily_agg_full_job(spark, sf_dir):
     """The stored aggregate after a full refresh."""
     return _agg_out(built_refreshed(spark, sf_dir).read("mv_daily_agg"))

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstack.operators.aggregates import daily_agg
-from airstack.operators.dims import LOCATION_KEY, insert_if_absent, new_dates, new_locations, new_parameters
+from airstack.operators.dims import (LOCATION_KEY, insert_if_absent, likely_matches, new_dates, new_locations,
+                                     new_parameters)
 from airstack.operators.facts import new_facts
 from airstack.operators.registry import gate_ok_loads
 from airstack.operators.normalize import clean_batch, rejected_rows, typed_rows
@@ -139,6 +140,8 @@ def _normalize_typed(wh: Warehouse, typed: DataFrame, run_id, on_error: str, now
             raise RejectedRowsError(f"{rejected} eligible rows failed validation")
     batch = clean_batch(typed)
     stored = wh.read("measurements_clean", months).select("month_id", "dedup_key")
+    # The parsed rows are at hand, so their keys cost no further scan.
+    stored = likely_matches(stored, typed.where(F.col("reason").isNull()), "dedup_key", int(stats["eligible"]))
     fresh = insert_if_absent(batch, stored, ["month_id", "dedup_key"])
     added = wh.append(fresh.withColumn("inserted_at", F.lit(now).cast("timestamp")), "measurements_clean")["rows"]
     return NormalizeResult(added, rejected, int(stats["eligible"]), months)
@@ -149,15 +152,15 @@ def _context_col() -> F.Column:
 
 
 def series_in(clean: DataFrame) -> DataFrame:
-    """One row per location, parameter and month, with its earliest landed unit and its first and last time.
+    """One row per location, parameter and month, with its earliest landed unit, its first and last time and its size.
 
     The rows are kept in the shared checkpoint folder, as several steps read them.
     """
     shared_dir(clean.sparkSession)
     return (clean.groupBy(*LOCATION_KEY, "parameter_code", "month_id")
             .agg(F.min(F.struct("loaded_at", "raw_id", "unit")).alias("landed"),
-                 F.min("measured_at_utc").alias("first_at"), F.max("measured_at_utc").alias("last_at"))
-            .select(*LOCATION_KEY, "parameter_code", "month_id", "landed.*", "first_at", "last_at").checkpoint())
+                 F.min("measured_at_utc").alias("first_at"), F.max("measured_at_utc").alias("last_at"), F.count("*").alias("rows"))
+            .select(*LOCATION_KEY, "parameter_code", "month_id", "landed.*", "first_at", "last_at", "rows").checkpoint())
 
 
 def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | None = None,
@@ -182,12 +185,13 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
     added["dim_location"] = wh.append(new_locations(series, wh.read("dim_location")), "dim_location")["rows"]
     notify("dim_location")
     scope = series.agg(F.to_date(F.min("first_at")).alias("min_date"), F.to_date(F.max("last_at")).alias("max_date"),
-                       F.collect_set("month_id").alias("months")).first()
+                       F.collect_set("month_id").alias("months"), F.sum("rows").alias("rows")).first()
     added["dim_date"] = wh.append(new_dates(spark, scope["min_date"], scope["max_date"], wh.read("dim_date")),
                                   "dim_date")["rows"]
     notify("dim_date")
     scope_months = sorted(int(m) for m in scope["months"])
-    stored = wh.read("fact_measurement", scope_months)
+    stored = likely_matches(wh.read("fact_measurement", scope_months), clean.select(F.col("dedup_key").alias("fact_dedup_key")),
+                            "fact_dedup_key", int(scope["rows"] or 0))
     facts = new_facts(clean, wh.read("dim_location"), wh.read("dim_parameter"), stored)
     written = wh.append(facts, "fact_measurement", [F.collect_set("month_id").alias("months")])
     added["fact_measurement"] = written["rows"]
@@ -196,15 +200,15 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
 
 
 def stale_months(wh: Warehouse) -> list[int]:
-    """Months whose stored daily aggregate covers another number of facts than there are.
+    """Months whose facts changed since the stored daily aggregate was computed from them.
 
-    Facts are only added, so equal numbers mean equal facts.  This also finds
-    months that a run stopped before its refresh left behind.
+    The versions of the month folders tell, so no fact is read.  This also finds months that a run
+    stopped before its refresh left behind, and facts replaced by as many others.
     """
-    facts = wh.read("fact_measurement").groupBy("month_id").agg(F.count(F.lit(1)).alias("facts"))
-    stored = wh.read("mv_daily_agg").groupBy("month_id").agg(F.sum("samples").alias("samples"))
-    differ = facts.join(stored, "month_id", "full").where(~F.col("facts").eqNullSafe(F.col("samples")))
-    return sorted(r["month_id"] for r in differ.select("month_id").collect())
+    covered = wh.read("refreshed_months").groupBy("month_id").agg(F.max_by("facts_version", "refreshed_at").alias("version"))
+    covered = {r["month_id"]: r["version"] for r in covered.collect()}
+    now = wh.month_versions("fact_measurement")
+    return sorted(month for month in covered.keys() | now.keys() if covered.get(month) != now.get(month))
 
 
 def refresh_daily_agg(wh: Warehouse, months: list[int] | None = None) -> dict:
@@ -213,9 +217,13 @@ def refresh_daily_agg(wh: Warehouse, months: list[int] | None = None) -> dict:
     Stored rows that no longer have facts disappear.  A refresh of some months
     leaves the others as they are.
     """
+    versions = wh.month_versions("fact_measurement")
     facts = wh.read("fact_measurement", months)
     agg = daily_agg(facts, wh.read("dim_location"), wh.read("dim_parameter"))
-    return wh.replace(agg, "mv_daily_agg") if months is None else wh.replace_months(agg, "mv_daily_agg", months)
+    done = wh.replace(agg, "mv_daily_agg") if months is None else wh.replace_months(agg, "mv_daily_agg", months)
+    # Noted last: a refresh that was stopped is due again.
+    wh.append_rows([(month, versions.get(month), utc_now()) for month in (versions if months is None else months)], "refreshed_months")
+    return done
 
 
 def _event(run_id, pipeline, task, at, status, rows_in=0, rows_out=0, msg=None):
@@ -240,6 +248,17 @@ def run_pipeline(wh: Warehouse, pipeline: str, load_id: str | None = None, on_er
         return _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_write)
 
 
+def log_failure(wh: Warehouse, run_id: str, pipeline: str, step: str, phase: str, load_id: str | None, error: Exception, at,
+                step_events: list[tuple] | None = None) -> None:
+    """Record a failed step and its run in the error log and in the run's events."""
+    message = f"{type(error).__name__}: {error}"
+    row = wh.spark.range(1).select(F.lit(message).alias("message"))
+    log_errors(wh, row, run_id, step, phase, at, _context(load_id))
+    log_errors(wh, row, run_id, None, "overall", at, _context(load_id))
+    wh.append_rows([*(step_events or []), _event(run_id, pipeline, step, at, "failed", 0, 0, message),
+                    _event(run_id, pipeline, None, at, "failed", 0, 0, message)], "run_events")
+
+
 def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_write) -> RunResult:
     run_id = str(uuid.uuid4())
     notify = after_write or (lambda name: None)
@@ -268,15 +287,7 @@ def _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_wr
         return RunResult(run_id, status, [(NORMALIZE, norm.added), (LOAD_STAR, facts)], star.fact_months,
                          norm.rejected, start, star.added)
     except Exception as exc:
-        t3 = clock()
-        message = f"{type(exc).__name__}: {exc}"
-        ctx = _context(load_id)
-        spark = wh.spark
-        step_row = spark.range(1).select(F.lit(message).alias("message"))
-        log_errors(wh, step_row, run_id, step, phase, t3, ctx)
-        log_errors(wh, step_row, run_id, None, "overall", t3, ctx)
-        wh.append_rows(step_events + [_event(run_id, pipeline, step, t3, "failed", 0, 0, message),
-                                      _event(run_id, pipeline, None, t3, "failed", 0, 0, message)], "run_events")
+        log_failure(wh, run_id, pipeline, step, phase, load_id, exc, clock(), step_events)
         raise
 
 

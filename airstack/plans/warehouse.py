@@ -8,6 +8,7 @@ Layout (one folder per table, grouped by layer)::
     dm/dim_date, dm/dim_location, dm/dim_parameter
     dm/fact_measurement       partitioned by month_id
     svc/mv_daily_agg          partitioned by month_id, refreshed per month
+    svc/refreshed_months      which facts each month of the aggregate covers
     svc/run_events, svc/error_log, svc/refused_lines, svc/caught_up_loads
 
 Tables are append-only (Parquet has no MERGE or UPDATE); idempotence comes
@@ -40,6 +41,7 @@ TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
     "dim_parameter": ("dm", schemas.DIM_PARAMETER, None, None),
     "fact_measurement": ("dm", schemas.FACT_MEASUREMENT, "month_id", "measured_at_utc"),
     "mv_daily_agg": ("svc", schemas.DAILY_AGG, "month_id", "date_id"),
+    "refreshed_months": ("svc", schemas.REFRESHED_MONTHS, None, None),
     "run_events": ("svc", schemas.RUN_EVENTS, None, None),
     "error_log": ("svc", schemas.ERROR_LOG, None, None),
     "refused_lines": ("svc", schemas.REFUSED_LINES, None, None),
@@ -141,16 +143,30 @@ class Warehouse:
         return obs.get
 
     def replace_months(self, df: DataFrame, table: str, months: list[int]) -> dict:
-        """Replace the given months by the rows of ``df``; a month without any ends without rows."""
-        found = {r["month_id"] for r in df.select("month_id").distinct().collect()}
-        stored = self.read(table)
-        emptied = stored.where(F.col("month_id").isin([m for m in months if m not in found]))
-        if emptied.isEmpty():
-            return self.overwrite_months(df, table)
-        # Overwriting by partition leaves a month without new rows as it is, so the table is written anew.
-        shared_dir(self.spark)
-        rest = stored.where(~F.col("month_id").isin(months)).checkpoint()
-        return self.replace(rest.unionByName(df.select(*rest.columns)), table)
+        """Replace the given months by the rows of ``df``, which may read the same table; other months stay as they are.
+
+        A month without any rows in ``df`` is overwritten by an empty file.  Each month
+        is replaced on its own, so repeating a stopped call completes it.
+        """
+        written = self.overwrite_months(df.where(F.col("month_id").isin(months)), table)
+        columns = [f for f in self.schema(table).fields if f.name != "month_id"]
+        for month in set(months) - set(written["months"]):
+            path = f"{self.path(table)}/month_id={month}"
+            if self._exists(path) and self.spark.read.schema(StructType(columns)).parquet(path).take(1):
+                self.spark.createDataFrame([], StructType(columns)).coalesce(1).write.mode("overwrite").parquet(path)
+        return written
+
+    def month_versions(self, table: str) -> dict[int, str]:
+        """For each month folder of a table, a text that changes whenever its files do; no file is read."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = {}
+        for folder in fs.listStatus(path) if fs.exists(path) else []:
+            name = folder.getPath().getName()
+            if name.startswith("month_id="):
+                size = fs.getContentSummary(folder.getPath())
+                found[int(name[9:])] = f"{size.getFileCount()} {size.getLength()} {folder.getModificationTime()}"
+        return found
 
     @contextmanager
     def writer_lock(self, timeout_s: float = 6 * 3600, poll_s: float = 0.5, lease_s: float = 600):

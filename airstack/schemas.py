@@ -38,6 +38,8 @@ FACT_MEASUREMENT = _schema(("fact_dedup_key", S), ("date_id", DT), ("location_sk
 # svc: aggregate, run events and error log
 DAILY_AGG = _schema(("date_id", DT), ("location_name", S), ("parameter_code", S), ("value_avg", D),
                     ("value_min", D), ("value_max", D), ("samples", L), ("month_id", I))
+# the version of a month's facts that the stored aggregate covers
+REFRESHED_MONTHS = _schema(("month_id", I), ("facts_version", S), ("refreshed_at", TS))
 RUN_EVENTS = _schema(("run_id", S), ("pipeline_name", S), ("task_name", S), ("event_at", TS), ("status", S),
                      ("rows_in", L), ("rows_out", L), ("msg", S))
 ERROR_LOG = _schema(("error_id", L), ("run_id", S), ("task_name", S), ("occurred_at", TS), ("phase", S),
@@ -48,5 +50,5 @@ REFUSED_LINES = _schema(("file_path", S), ("line_no", L), ("src", S), ("line", S
 CAUGHT_UP_LOADS = _schema(("load_id", S), ("late_rows", L), ("last_loaded_at", TS))
 
 __all__ = ["MEASUREMENTS_RAW", "LOAD_REGISTRY", "SAVED_RECORDS", "MEASUREMENTS_CLEAN", "DIM_DATE",
-           "DIM_LOCATION", "DIM_PARAMETER", "FACT_MEASUREMENT", "DAILY_AGG", "RUN_EVENTS", "ERROR_LOG",
+           "DIM_LOCATION", "DIM_PARAMETER", "FACT_MEASUREMENT", "DAILY_AGG", "REFRESHED_MONTHS", "RUN_EVENTS", "ERROR_LOG",
            "REFUSED_LINES", "CAUGHT_UP_LOADS", "ArrayType", "BooleanType"]
