@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from airstack.functions.payload import extract_fields, with_dedup_key
 from airstack.operators.normalize import typed_rows
-from airstack.operators.registry import current_status
+from airstack.operators.registry import current_status, gate_ok_loads
 
 # A landed payload is a JSON object when its first non-blank character is a brace.
 _OBJECT = r"^\s*\{"
+# JSON types by Spark's names for them; all others are numbers.
+JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def keyed_raw(raw: DataFrame) -> DataFrame:
@@ -173,3 +175,44 @@ def suspect_values(clean: DataFrame) -> DataFrame:
 __all__ = ["keyed_raw", "dedup_within_batch", "duplicate_payloads", "load_quality", "moved_stations",
            "parameter_unit_conflicts", "unplaced_readings", "facts_per_load", "late_measurements",
            "months_per_load", "station_month_coverage", "suspect_values"]
+
+
+def latest_readings(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each reading of the ok loads once, with value, unit and origin of the copy landed last.
+
+    Everything in the dedup key but the value names a reading, and its time
+    counts as an instant.  ``versions`` counts its dedup keys: with more than one, the warehouse holds as many facts.
+    """
+    valid = typed_rows(gate_ok_loads(raw, registry)).where("reason is null and location is not null")
+    last = F.max_by(F.struct("value_num", "unit", "raw_id", "load_id"), F.struct("loaded_at", "raw_id"))
+    found = valid.groupBy("src", "external_id", "measured_at_utc", F.col("location").alias("location_name"), F.col("parameter").alias("parameter_code"))
+    found = found.agg(last.alias("last"), F.count_distinct("dedup_key").alias("versions"))
+    return found.select("src", "external_id", "measured_at_utc", "location_name", "parameter_code", "last.*", "versions")
+
+
+def stale_aggregate_rows(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Groups of the daily aggregate whose stored number of samples isn't that of the facts now.
+
+    ``stored`` is the stored aggregate and ``current`` the one computed from the facts.
+    """
+    group = ["date_id", "location_name", "parameter_code"]
+    count = lambda df, name: df.select(*group, F.col("samples").alias(name))
+    both = count(stored, "stored_samples").join(count(current, "fact_samples"), group, "full").na.fill(0, ["stored_samples", "fact_samples"])
+    return both.where("stored_samples != fact_samples")
+
+
+def payload_key_profile(raw: DataFrame) -> DataFrame:
+    """Per feed: each top-level key of the payloads with the JSON types of its values, how many rows have it, and when they landed.
+
+    The last of equal keys in a payload counts.  A payload that isn't an object counts
+    with a null field and its own type.  Keys are compared as decoded texts.
+    """
+    # Otherwise a payload with a repeated key can't be parsed.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = raw.select("src", "loaded_at", F.try_parse_json("payload").alias("parsed"))
+    keys = raw.sparkSession.sql("SELECT src, loaded_at, key AS field, schema_of_variant(value) AS type FROM {parsed}, LATERAL variant_explode(parsed)", parsed=parsed)
+    others = parsed.select("src", "loaded_at", F.lit(None).cast("string").alias("field"), F.schema_of_variant("parsed").alias("type"))
+    both = keys.unionByName(others.where("type NOT LIKE 'OBJECT%'")).withColumn("type", F.regexp_extract("type", "^[A-Z]+", 0))
+    names = F.create_map(*(F.lit(text) for pair in JSON_TYPES.items() for text in pair))
+    return both.groupBy("src", "field", F.coalesce(names[F.col("type")], F.lit("number")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))

@@ -45,6 +45,7 @@ from airstack.streaming.registry_stream import catch_up_late_rows, replay_regist
 PIPELINE = "aq_hourly"
 
 # Parameters of the parameterised jobs.
+STALE_SINCE = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)       # stale_aggregate_rows: what the first run sees
 LATE_DAYS = 7                                          # late_measurements: K days
 RANGE_START = dt.datetime(2024, 2, 10, tzinfo=dt.timezone.utc)      # scan_time_range: S (inclusive)
 RANGE_END = dt.datetime(2024, 3, 20, 12, tzinfo=dt.timezone.utc)    # scan_time_range: E (exclusive)
@@ -250,6 +251,25 @@ def landing_file_summary_job(spark, sf_dir):
     return landing.file_summary(saved_table(spark, sf_dir))
 
 
+def raw_partition_layout_job(spark, sf_dir):
+    """Raw rows, payload bytes and landing times of each load, from a raw table divided by load."""
+    wh = Warehouse(spark, new_work_dir(spark, "wh-layout"))
+    landing.land_stored_rows(wh, raw_table(spark, sf_dir))
+    return wh.raw().groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("payload")).alias("payload_bytes"),
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+
+
+def payload_key_profile_job(spark, sf_dir):
+    """Keys and JSON types of the payloads of each feed."""
+    return reports.payload_key_profile(raw_table(spark, sf_dir))
+
+
+def latest_readings_job(spark, sf_dir):
+    """Each reading once, with the value delivered last."""
+    return reports.latest_readings(raw_table(spark, sf_dir), registry_table(spark, sf_dir))
+
+
 def scan_one_load_job(spark, sf_dir):
     """Raw rows of the biggest load, read from its partition only."""
     wh = Warehouse(spark, new_work_dir(spark, "wh-scan"), [landed(spark, sf_dir)])
@@ -506,6 +526,18 @@ def catch_up_late_loads_job(spark, sf_dir):
                         "load_id", "raw_id")
 
 
+def stale_aggregate_rows_job(spark, sf_dir):
+    """Where the aggregate, refreshed after a first run, no longer matches the facts after a second one."""
+    registry = registry_table(spark, sf_dir)
+    wh = new_warehouse(spark, sf_dir, "wh-stale", registry_as_of(registry, STALE_SINCE))
+    run_pipeline(wh, PIPELINE, on_error="quarantine")
+    refresh_daily_agg(wh)
+    wh.append(registry.where(F.col("recorded_at") > F.lit(STALE_SINCE)), "load_registry")
+    run_pipeline(wh, PIPELINE, on_error="quarantine")
+    now = daily_agg(wh.read("fact_measurement"), wh.read("dim_location"), wh.read("dim_parameter"))
+    return reports.stale_aggregate_rows(wh.read("mv_daily_agg"), now)
+
+
 def sequential_load_replay_job(spark, sf_dir):
     """Ok loads applied one run each, in the order they became ok: the final clean keys and their loads."""
     wh = new_warehouse(spark, sf_dir, "wh-replay")

@@ -467,3 +467,46 @@ SELECT dedup_key AS fact_dedup_key, CAST(measured_at_utc AS DATE) AS date_id, me
        location AS location_name, parameter AS parameter_code
 FROM clean WHERE location IS NOT NULL
 """
+
+ROLLING_DAY_MEAN_SQL = BASE + """
+SELECT DISTINCT location_name, parameter_code, measured_at_utc, avg(value_num) OVER day_before AS value_avg, count(*) OVER day_before AS samples
+FROM (SELECT location AS location_name, parameter AS parameter_code, measured_at_utc, value_num FROM clean WHERE location IS NOT NULL)
+WINDOW day_before AS (PARTITION BY location_name, parameter_code ORDER BY measured_at_utc
+                      RANGE BETWEEN INTERVAL '86399.999999 seconds' PRECEDING AND CURRENT ROW)
+"""
+
+LATEST_READINGS_SQL = BASE + """
+SELECT src, external_id, measured_at_utc, location_name, parameter_code, value_num, unit, raw_id, load_id, versions FROM (
+  SELECT src, external_id, measured_at_utc, location AS location_name, parameter AS parameter_code, value_num, unit, raw_id, load_id,
+         count(DISTINCT dedup_key) OVER (PARTITION BY src, external_id, measured_at_utc, location, parameter) AS versions,
+         row_number() OVER (PARTITION BY src, external_id, measured_at_utc, location, parameter ORDER BY loaded_at DESC, raw_id DESC) AS rn
+  FROM eligible WHERE reason IS NULL AND location IS NOT NULL)
+WHERE rn = 1
+"""
+
+PAYLOAD_KEY_PROFILE_SQL = BASE + """
+, keys AS (
+  SELECT raw_id, key AS field, arg_max(json_type, id) AS type FROM (SELECT r.raw_id, j.key, j.type AS json_type, j.id FROM raw r, json_each(r.payload) j
+                                                                   WHERE json_type(r.payload) = 'OBJECT') GROUP BY ALL
+  UNION ALL SELECT raw_id, NULL, json_type(payload) FROM raw WHERE json_type(payload) <> 'OBJECT'
+)
+SELECT src, field, CASE type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                             WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*) AS rows, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM keys JOIN raw USING (raw_id) GROUP BY ALL
+"""
+
+RAW_LAYOUT_SQL = BASE + """
+SELECT load_id, count(*) AS rows, sum(octet_length(encode(payload)))::BIGINT AS payload_bytes, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at
+FROM raw GROUP BY load_id
+"""
+
+WITHDRAWN_LOAD_SQL = BASE + """
+, withdrawn AS (SELECT load_id FROM raw WHERE load_id IN (SELECT load_id FROM ok_loads) GROUP BY load_id ORDER BY count(*) DESC, load_id LIMIT 1)
+SELECT dedup_key AS fact_dedup_key, measured_at_utc::DATE AS date_id, measured_at_utc, value_num, load_id, location AS location_name, latitude, longitude,
+       parameter AS parameter_code
+FROM (SELECT *, row_number() OVER (PARTITION BY dedup_key ORDER BY loaded_at, raw_id) AS rn
+      FROM eligible WHERE reason IS NULL AND load_id NOT IN (SELECT load_id FROM withdrawn))
+WHERE rn = 1 AND location IS NOT NULL
+"""

@@ -9,7 +9,7 @@ Layout (one folder per table, grouped by layer)::
     dm/fact_measurement       partitioned by month_id
     svc/mv_daily_agg          partitioned by month_id, refreshed per month
     svc/refreshed_months      which facts each month of the aggregate covers
-    svc/run_events, svc/error_log, svc/refused_lines, svc/caught_up_loads
+    svc/run_events, svc/error_log, svc/refused_lines, svc/caught_up_loads, svc/landed_ids
 
 Tables are append-only (Parquet has no MERGE or UPDATE); idempotence comes
 from anti joins on each table's identity.  Landed rows and registry versions
@@ -45,6 +45,7 @@ TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
     "run_events": ("svc", schemas.RUN_EVENTS, None, None),
     "error_log": ("svc", schemas.ERROR_LOG, None, None),
     "refused_lines": ("svc", schemas.REFUSED_LINES, None, None),
+    "landed_ids": ("svc", schemas.LANDED_IDS, None, None),
     "caught_up_loads": ("svc", schemas.CAUGHT_UP_LOADS, None, None),
 }
 
@@ -91,7 +92,8 @@ class Warehouse:
         """Landed rows: the warehouse's own landing table plus read-only sources."""
         frames = [self.read("measurements_raw")]
         frames += [self.spark.read.schema(schemas.MEASUREMENTS_RAW).parquet(p) for p in self.raw_sources]
-        return _union(frames)
+        # A folder name can't hold an empty load id, so Spark stores it as null.
+        return _union(frames).withColumn("load_id", F.coalesce("load_id", F.lit("")))
 
     def registry(self) -> DataFrame:
         """Registry versions: the warehouse's own plus read-only sources."""

@@ -46,9 +46,11 @@ ERROR_LOG = _schema(("error_id", L), ("run_id", S), ("task_name", S), ("occurred
                     ("context", S), ("message", S), ("detail", S), ("raw_id", L))
 REFUSED_LINES = _schema(("file_path", S), ("line_no", L), ("src", S), ("line", S), ("reason", S),
                         ("recorded_at", TS))
+# the largest id that a landing gave to its rows
+LANDED_IDS = _schema(("last_raw_id", L), ("noted_at", TS))
 # late rows of a load that a catch-up run has read
 CAUGHT_UP_LOADS = _schema(("load_id", S), ("late_rows", L), ("last_loaded_at", TS))
 
 __all__ = ["MEASUREMENTS_RAW", "LOAD_REGISTRY", "SAVED_RECORDS", "MEASUREMENTS_CLEAN", "DIM_DATE",
            "DIM_LOCATION", "DIM_PARAMETER", "FACT_MEASUREMENT", "DAILY_AGG", "REFRESHED_MONTHS", "RUN_EVENTS", "ERROR_LOG",
-           "REFUSED_LINES", "CAUGHT_UP_LOADS", "ArrayType", "BooleanType"]
+           "REFUSED_LINES", "CAUGHT_UP_LOADS", "LANDED_IDS", "ArrayType", "BooleanType"]

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstack.functions.json_check import is_json_value
+from airstack.operators.dims import insert_if_absent
 from airstack.operators.keys import assign_ids
 from airstack.operators.registry import OK, current_load_status, registry_versions
 from airstack.session import shared_dir
 
 _BOM = "﻿"
+NOT_JSON = "not one complete JSON value"
 _EDGE_SPACE = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
 
 
@@ -77,70 +79,102 @@ def landed_lines(saved: DataFrame) -> DataFrame:
 
 
 def not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Lines that their load doesn't hold yet; a payload that a file repeats counts as often as it stands there."""
-    same = ["load_id", "payload", "loaded_at"]
+    """Lines that their load doesn't hold yet, with copy_no; a payload that a file repeats counts as often as it stands there."""
+    same = ["load_id", "payload"]
     copy = lambda order: F.row_number().over(Window.partitionBy(*same).orderBy(order))
     held = stored.join(lines.select("load_id").distinct(), "load_id", "left_semi").withColumn("copy_no", copy("raw_id"))
-    return lines.withColumn("copy_no", copy("line_no")).join(held.select(*same, "copy_no"), [*same, "copy_no"], "left_anti").drop("copy_no")
+    return lines.withColumn("copy_no", copy("line_no")).join(held.select(*same, "copy_no"), [*same, "copy_no"], "left_anti")
+
+
+def last_raw_id(wh) -> int:
+    """The largest id given to a landed row, as noted by the landing that gave it; the rows are only searched before the first one."""
+    noted = wh.read("landed_ids").agg(F.max("last_raw_id")).first()[0]
+    return int(noted if noted is not None else wh.raw().agg(F.max("raw_id")).first()[0] or 0)
+
+
+def land_rows(wh, loads: DataFrame, rows: DataFrame, refused: DataFrame, clock=None) -> DataFrame:
+    """Land rows as registered loads; the caller holds the writer lock.
+
+    ``loads`` has load_id, src, src_ref and started_at; ``rows`` load_id, src, payload,
+    loaded_at, file_path and line_no; ``refused`` file_path, line_no, src, line and reason.  Each load gets a
+    ``running`` version, its rows are appended to the raw table (partitioned by load), refused
+    lines are recorded, then an ``ok`` version tells the landed row count.  Repeating a landing that
+    was stopped anywhere adds only what is missing.  Returns the rows that this call landed, with raw_id.
+    """
+    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+    opened = clock()
+    none = lambda kind: F.lit(None).cast(kind)
+    versions = loads.select("load_id", "src", "src_ref", "started_at", none("timestamp").alias("finished_at"),
+                            F.lit(0).cast("long").alias("rows_ingested"), none("string").alias("checksum"))
+    wh.append(registry_versions(versions, "running", F.lit(opened), finished=False), "load_registry")
+    # Ids are fixed by a checkpoint inside assign_ids, so every use of the new rows sees the same ones.
+    new = assign_ids(not_stored(rows, wh.raw()), "raw_id", ["file_path", "line_no", "payload", "copy_no"], last_raw_id(wh)).drop("copy_no")
+    last = new.agg(F.max("raw_id")).first()[0]
+    if last is not None:
+        # Noted before the rows are there: a stop in between leaves a gap, but no id comes twice.
+        wh.append_rows([(int(last), opened)], "landed_ids")
+    wh.append(new, "measurements_raw")
+    refused = refused.withColumn("recorded_at", F.lit(opened).cast("timestamp"))
+    wh.append(insert_if_absent(refused, wh.read("refused_lines"), ["file_path", "line_no", "src", "line"], null_safe=True), "refused_lines")
+    closed = max(clock(), opened + dt.timedelta(microseconds=1))
+    counts = wh.raw().join(loads.select("load_id"), "load_id", "left_semi").groupBy("load_id").agg(F.count(F.lit(1)).alias("landed"))
+    done = versions.join(counts, "load_id", "left").withColumns(
+        {"rows_ingested": F.coalesce("landed", F.lit(0)).cast("long"), "finished_at": F.lit(closed).cast("timestamp")})
+    wh.append(registry_versions(done, "ok", F.lit(closed), finished=True), "load_registry")
+    return new
+
+
+def new_files(wh, files: DataFrame) -> DataFrame:
+    """Files (file_path, src, started_at) whose load isn't ``ok`` yet, as loads; fixed now, as landing them changes the registry."""
+    shared_dir(wh.spark)
+    done = current_load_status(wh.registry()).where(F.col("status") == OK).select("load_id")
+    loads = files.select(load_id_for(F.col("file_path")).alias("load_id"), "src", F.col("file_path").alias("src_ref"), "started_at")
+    return loads.join(done, "load_id", "left_anti").checkpoint()
 
 
 def land_saved_records(wh, saved: DataFrame, clock=None) -> DataFrame:
     """Land saved files into the warehouse and register each new file's load.
 
     Files whose load is already ``ok`` are skipped, so landing again adds
-    nothing.  Each other load gets a ``running`` version, its rows are appended
-    to the raw table (partitioned by load), refused lines are recorded, then an
-    ``ok`` version with the landed row count is appended.  A landing that was
-    stopped anywhere is completed by the next one, which adds only what is missing.
+    nothing.  A landing that was stopped anywhere is completed by the next one.
     Returns the rows that this call landed (file_path, line_no, src, payload,
     load_id, raw_id, loaded_at).
     """
     with wh.writer_lock():
-        return _land_locked(wh, saved, clock or (lambda: dt.datetime.now(dt.timezone.utc)))
+        loads = new_files(wh, saved.groupBy("file_path").agg(F.min("src").alias("src"), F.min("received_at").alias("started_at")))
+        todo = saved.join(loads.select(F.col("src_ref").alias("file_path")), "file_path", "left_semi")
+        refused = refused_lines(todo).withColumn("reason", F.lit(NOT_JSON))
+        rows = land_rows(wh, loads, landed_lines(todo), refused, clock)
+    return rows.select("file_path", "line_no", "src", "payload", "load_id", "raw_id", "loaded_at")
 
 
-def _land_locked(wh, saved: DataFrame, clock) -> DataFrame:
-    done = current_load_status(wh.registry()).where(F.col("status") == OK).select("load_id")
-    files = (saved.groupBy("file_path").agg(F.min("src").alias("src"), F.min("received_at").alias("started_at"))
-             .withColumn("load_id", load_id_for(F.col("file_path"))))
-    # Fixed now: the registry versions written below change what is still to do.
-    shared_dir(wh.spark)
-    new_files = files.join(done, "load_id", "left_anti").checkpoint()
-    todo = saved.join(new_files.select("file_path"), "file_path", "left_semi")
-    opened = clock()
-    new_files_rows = new_files.select("load_id", "src", F.col("file_path").alias("src_ref"), "started_at",
-                                      F.lit(None).cast("timestamp").alias("finished_at"),
-                                      F.lit(0).cast("long").alias("rows_ingested"),
-                                      F.lit(None).cast("string").alias("checksum"))
-    wh.append(registry_versions(new_files_rows, "running", F.lit(opened), finished=False), "load_registry")
-    start_id = int(wh.raw().agg(F.max("raw_id")).first()[0] or 0)
-    # Ids are fixed by a checkpoint inside assign_ids, so every use of rows sees the same ids.
-    rows = assign_ids(not_stored(landed_lines(todo), wh.raw()), "raw_id", ["file_path", "line_no"], start_id)
-    wh.append(rows, "measurements_raw")
-    refused = refused_lines(todo).select("file_path", "line_no", "src", "line",
-                                         F.lit("not one complete JSON value").alias("reason"),
-                                         F.lit(opened).cast("timestamp").alias("recorded_at"))
-    recorded = wh.read("refused_lines").select("file_path", "line_no")
-    wh.append(refused.join(recorded, ["file_path", "line_no"], "left_anti"), "refused_lines")
-    closed = max(clock(), opened + dt.timedelta(microseconds=1))
-    counts = wh.raw().groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_ingested"))
-    done = (new_files_rows.drop("rows_ingested", "finished_at").join(counts, "load_id", "left")
-            .select("load_id", "src", "src_ref", "started_at", F.lit(closed).cast("timestamp").alias("finished_at"),
-                    F.coalesce("rows_ingested", F.lit(0)).cast("long").alias("rows_ingested"), "checksum"))
-    wh.append(registry_versions(done, "ok", F.lit(closed), finished=True), "load_registry")
-    return rows.select("file_path", "line_no", "src", "payload", "load_id", "raw_id", "loaded_at")
+def file_path_of(uri: F.Column) -> F.Column:
+    """The path that a file's address stands for, with spaces and other letters as they are."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def numbered_in_file(rows: DataFrame) -> DataFrame:
+    """Adds line_no, the place of each row in its file (columns file_path and block), from 1.
+
+    A large file is read in blocks by several tasks.  Rows are numbered
+    within their block; only one row for each block is needed to know how many lie before it.
+    """
+    rows = rows.withColumn("_at", F.monotonically_increasing_id())
+    blocks = rows.groupBy("file_path", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_path", "block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(blocks, ["file_path", "block"]).withColumn("line_no", F.col("_at") + F.col("_shift")).drop("_at", "_shift", "block")
 
 
 def saved_files(spark, folder: str, src: str) -> DataFrame:
-    """Lines of the text files in a folder, as ``land_saved_records`` takes them.
+    """Lines of the text files below a folder, as ``land_saved_records`` takes them.
 
-    A file is read as one text, to number its lines; it is received when it was last changed.
+    Lines end at a line feed and nowhere else.  A file is received when it was last changed.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    lines = files.select(F.col("_metadata.file_path").alias("file_path"), F.lit(src).alias("src"),
-                         F.col("_metadata.file_modification_time").alias("received_at"),
-                         F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no").cast("long") + 1)
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return numbered_in_file(lines.select(
+        file_path_of(F.col("_metadata.file_path")).alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.lit(src).alias("src"), F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("line")))
 
 
 def land_folder(wh, folder: str, src: str, clock=None) -> DataFrame:
@@ -148,48 +182,36 @@ def land_folder(wh, folder: str, src: str, clock=None) -> DataFrame:
     return land_saved_records(wh, saved_files(wh.spark, folder, src), clock)
 
 
-def open_load(wh, load_id: str, src: str, src_ref: str | None = None, at=None) -> None:
-    """Register a load as ``running`` (a new registry version)."""
-    at = at or dt.datetime.now(dt.timezone.utc)
-    wh.append_rows([(load_id, src, src_ref, "running", at, None, 0, None, at)], "load_registry")
+def land_payloads(wh, payloads: DataFrame, load_id: str, src: str, src_ref: str | None = None,
+                  clock=None) -> dict:
+    """Land a DataFrame of JSON payloads (column ``payload``, optionally ``line_no``) as one registered load.
 
+    Rows that are not one complete JSON value are refused and recorded.  Landing
+    the same payloads again, also after a stop, adds nothing; further payloads join the load.
+    Returns ``{"landed": n, "refused": m}``, the rows that this call landed and refused.
+    """
+    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+    opened = F.lit(clock()).cast("timestamp")
+    line_no = (F.col("line_no") if "line_no" in payloads.columns else F.lit(None)).cast("long").alias("line_no")
+    checked = payloads.select(F.lit(load_id).alias("load_id"), F.lit(src).alias("src"), "payload", opened.alias("loaded_at"),
+                              F.lit(src_ref).cast("string").alias("file_path"), line_no, is_json_value(F.col("payload")).alias("_ok"))
+    refused = checked.where(~F.col("_ok")).select("file_path", "line_no", "src", F.col("payload").alias("line"), F.lit(NOT_JSON).alias("reason"))
+    with wh.writer_lock():
+        load = wh.spark.range(1).select(F.lit(load_id).alias("load_id"), F.lit(src).alias("src"), F.lit(src_ref).cast("string").alias("src_ref"),
+                                        opened.alias("started_at"))
+        landed = land_rows(wh, load, checked.where("_ok").drop("_ok"), refused, clock)
+        return {"landed": landed.count(), "refused": refused.count()}
 
-def close_load(wh, load_id: str, src: str, rows: int, src_ref: str | None = None, started_at=None,
-               checksum: str | None = None, at=None) -> None:
-    """Register a load as ``ok`` with its landed row count (the checksum is stored, never computed)."""
-    at = at or dt.datetime.now(dt.timezone.utc)
-    wh.append_rows([(load_id, src, src_ref, "ok", started_at or at, at, int(rows), checksum, at)], "load_registry")
 
+def land_stored_rows(wh, raw: DataFrame) -> int:
+    """Store raw rows that already have their ids, divided by load; rows that are there stay as they are.
 
-def land_payloads(wh, payloads: DataFrame, load_id: str, src: str, src_ref: str | None = None,
-                  clock=None) -> dict:
-    """Land a DataFrame of JSON payloads (column ``payload``) as one registered load.
-
-    The load is opened as ``running``; rows that are not one complete JSON
-    value are refused and recorded; the rest get raw ids after the largest
-    stored one (in the order of an optional ``line_no`` column, else of the
-    payload text) and are appended to the raw table, partitioned by load;
-    the load is then closed as ``ok`` with the landed count.  Returns
-    ``{"landed": n, "refused": m}``.
+    Returns the number of rows added.
     """
-    clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
-    opened = clock()
     with wh.writer_lock():
-        open_load(wh, load_id, src, src_ref, opened)
-        order = "line_no" if "line_no" in payloads.columns else "payload"
-        checked = payloads.withColumn("_ok", is_json_value(F.col("payload")))
-        good = checked.where(F.col("_ok")).select(order, "payload") if order != "payload" else \
-            checked.where(F.col("_ok")).select("payload")
-        start_id = int(wh.raw().agg(F.max("raw_id")).first()[0] or 0)
-        keyed = assign_ids(good.withColumn("_tie", F.md5("payload")), "raw_id", [order, "_tie"], start_id)
-        rows = keyed.select("raw_id", F.lit(load_id).alias("load_id"), F.lit(src).alias("src"), "payload",
-                            F.lit(opened).cast("timestamp").alias("loaded_at"))
-        landed = wh.append(rows, "measurements_raw")["rows"]
-        refused = checked.where(~F.col("_ok")).select(
-            F.lit(src_ref).cast("string").alias("file_path"),
-            (F.col("line_no") if "line_no" in payloads.columns else F.lit(None)).cast("long").alias("line_no"),
-            F.lit(src).alias("src"), F.col("payload").alias("line"),
-            F.lit("not one complete JSON value").alias("reason"), F.lit(opened).cast("timestamp").alias("recorded_at"))
-        n_refused = wh.append(refused, "refused_lines")["rows"]
-        close_load(wh, load_id, src, landed, src_ref, opened, at=max(clock(), opened + dt.timedelta(microseconds=1)))
-    return {"landed": landed, "refused": n_refused}
+        stored = wh.raw().select("load_id", "raw_id")
+        shared_dir(wh.spark)
+        new = raw.join(stored, ["load_id", "raw_id"], "left_anti") if stored.take(1) else raw
+        last = max(int(raw.agg(F.max("raw_id")).first()[0] or 0), last_raw_id(wh))
+        wh.append_rows([(last, dt.datetime.now(dt.timezone.utc))], "landed_ids")
+        return wh.append(new, "measurements_raw")["rows"]

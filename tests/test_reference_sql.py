@@ -1,9 +1,9 @@
 """Jobs compared with reference SQL run by DuckDB over the same input tables."""
 
+import datetime as dt
 import math
 
 import duckdb
-import pandas as pd
 import pytest
 
 from airstack.plans import jobs
@@ -55,35 +55,31 @@ CASES = [
     (jobs.etl_end_to_end_one_load_job, sql.ONE_LOAD_RUN_SQL),
     (jobs.load_star_one_load_job, sql.ONE_LOAD_STAR_SQL),
     (jobs.etl_resume_after_crash_job, sql.FACTS_BY_NAME_SQL),
+    (jobs.rolling_day_mean_job, sql.ROLLING_DAY_MEAN_SQL),
+    (jobs.latest_readings_job, sql.LATEST_READINGS_SQL),
+    (jobs.payload_key_profile_job, sql.PAYLOAD_KEY_PROFILE_SQL),
+    (jobs.raw_partition_layout_job, sql.RAW_LAYOUT_SQL),
+    (jobs.withdraw_load_job, sql.WITHDRAWN_LOAD_SQL),
 ]
 
 
 def _value(v) -> str:
-    """One text per value: NULL and NaN alike (pandas cannot tell them apart), integral floats as integers."""
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
+    """One text per value; integral floats as integers, NULL and NaN apart."""
     if isinstance(v, (list, tuple)):
-        return "[" + ", ".join(_value(x) for x in v) + "]"
-    if v is None or v is pd.NA or v is pd.NaT:
+        return "[" + ", ".join(map(_value, v)) + "]"
+    if v is None:
         return "NULL"
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NULL"
-        r = round(v, 6)
+    if isinstance(v, float) and math.isfinite(v):
+        # Moved off the middle between two roundings, where the order of a sum would decide.
+        r = round(v * (1 + 1e-11), 6)
         return str(int(r)) if r.is_integer() else repr(r)
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return str(v.astimezone(dt.timezone.utc).replace(tzinfo=None))
     return str(v)
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    df = df.copy()
-    for c in df.columns:
-        if pd.api.types.is_datetime64_any_dtype(df[c]):
-            s = df[c]
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            df[c] = s.astype("datetime64[us]").astype(str)
-        df[c] = df[c].astype(object).map(_value)
-    return df.sort_values(list(df.columns)).reset_index(drop=True)
+def _rows(rows) -> list[list[str]]:
+    return sorted([_value(v) for v in row] for row in rows)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -99,7 +95,7 @@ def scale(request, data_dir):
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, scale, job, query):
     path, con = scale
-    got = job(spark, path).toPandas()
-    want = con.sql(query).df()
-    assert list(want.columns) == list(got.columns)
-    pd.testing.assert_frame_equal(_normalise(got), _normalise(want))
+    got = job(spark, path).toArrow()
+    want = con.sql(query)
+    assert want.columns == got.column_names
+    assert _rows(row.values() for row in got.to_pylist()) == _rows(want.fetchall())
