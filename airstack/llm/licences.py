@@ -21,8 +21,9 @@ from airstack.llm.texts import checkpointed
 OWNED = r"copyright[\s:,]*(?:\(c\)|©|(?=\d{4}))|\(c\)\s*(?:copyright\s*)?(?=\d{4})|©"
 #: What follows the word copyright in licence clauses, where it names no owner.
 CLAUSE = r"(?:(?:holder|notice|license|law|statement|disclaimer|interest|protection|permission|right|treat|patent)\w*|status|and|or|in|of|on|to|as|for|is)\b"
-#: Characters of an ownership statement at most.
-OWNER_CHARS = 150
+#: Characters of an ownership statement within or after a licence text, where such statements are parts of forms.
+#: The statements before a licence may be of any length.
+INNER_CHARS = 150
 #: Spellings that mean the same.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non infringement": "noninfringement", "acknowledgement": "acknowledgment",
              "merchantibility": "merchantability", "favour": "favor", "whilst": "while", "per cent": "percent", "https": "http",
@@ -50,13 +51,16 @@ def whole(words: Column) -> Column:
 def without_owners(licences: DataFrame) -> Callable[[Column], Column]:
     """A function that takes ownership statements out of one-line texts.
 
-    A statement ends before the next one, before the first words of a known licence, or with the text.
+    If a text starts with one, all up to the first words of a known licence says who owns the work.
+    Further statements end before the next one, before such first words, or with the text.
     """
     first = licences.select(F.regexp_extract(whole(plain_words(F.col("text"))), r"^(?:[^ ©]+ ){0,3}[^ ©]+", 0).alias("words")).where("words != ''")
     starts = "|".join(sorted(row["words"] for row in first.distinct().collect())) or "(?!)"
-    statement = (rf"©.{{0,{OWNER_CHARS}}}?(?=©|\b(?:{starts})\b|$)"
-                 rf"|\bcopyright (?!{CLAUSE}).{{1,{OWNER_CHARS}}}?(?=©|\b(?:{starts})\b)")
-    return lambda line: F.trim(F.regexp_replace(F.regexp_replace(F.replace(line, F.lit("all rights reserved"), F.lit("")), statement, ""), " +", " "))
+    owners = rf"^ *(?:©|copyright (?!{CLAUSE})).*?(?=\b(?:{starts})\b)"
+    statement = (rf"©.{{0,{INNER_CHARS}}}?(?=©|\b(?:{starts})\b|$)"
+                 rf"|\bcopyright (?!{CLAUSE}).{{1,{INNER_CHARS}}}?(?=©|\b(?:{starts})\b)")
+    reserved = lambda line: F.replace(line, F.lit("all rights reserved"), F.lit(""))
+    return lambda line: F.trim(F.regexp_replace(F.regexp_replace(F.regexp_replace(reserved(line), owners, ""), statement, ""), " +", " "))
 
 
 def find_licences(df: DataFrame, licences: DataFrame, notices: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

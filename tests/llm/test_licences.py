@@ -33,6 +33,13 @@ def test_every_licence_however_its_lines_break(spark, docs):
     assert [row[:2] for row in scan(spark, docs(texts.items()))] == [*expected, (len(texts) - 1, None)]
 
 
+def test_owners_at_any_length(spark, docs):
+    """The owners of these works are made up."""
+    texts = {size: f"Copyright (c) 2020 {'Some Person, ' * (size // 13)}\n\n{MIT}" for size in (50, 500, 5_000, 500_000)}
+    texts[1] = "Copyright 2020 Some Person\n" + "A story. " * 50
+    assert scan(spark, docs(texts.items())) == [(1, None, []), *((size, "MIT", []) for size in sorted(texts)[1:])]
+
+
 def test_odd_rows(spark, docs):
     table = docs([(1, None), (2, ""), (3, "Copyright 2020 Nobody"), (4, MIT), (4, MIT), (5, "word\n" * 50_000)])
     assert scan(spark, table) == [(1, None, []), (2, None, []), (3, None, []), (4, "MIT", []), (4, "MIT", []), (5, None, [])]
