@@ -36,8 +36,8 @@ LOOKALIKES = {
     "n": "ոη", "o": "0оοօ", "p": "рρ", "q": "ԛ", "r": "г", "s": "5$ѕ",
     "t": "7+тτ", "u": "սυ", "v": "νѵ", "w": "ԝω", "x": "хχ", "y": "уү",
     "z": "2"}
-#: Labelled rows that training looks at, and the terms it may add.
-SAMPLE_ROWS, MORE_TERMS = 10_000, 1_000
+#: Labelled rows that training looks at.
+SAMPLE_ROWS = 10_000
 #: What a new term has to show: toxic texts it occurs in, as a number and as a share, and how many times as common it is in them.
 TERM_TEXTS, TERM_SHARE, TERM_RATIO = 4, 0.005, 20.0
 #: Lengths of word beginnings that are tried as terms besides whole words; ``*`` marks them.
@@ -153,7 +153,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Lexi
     share = lambda count, label: (F.col(count) + 0.5) / (totals[label] + 1)
     ratio = (share("bad", 1) / share("good", 0)).alias("ratio")
     found = (counts.select("term", "bad", ratio).where(known | ((F.col("bad") >= max(TERM_TEXTS, TERM_SHARE * totals[1])) & (F.col("ratio") >= TERM_RATIO)))
-             .orderBy(F.desc("bad"), "term").limit(len(INSULTS) + MORE_TERMS).collect())
+             .collect())
     # The beginning of a listed insult says no more than the insult does.
     covered = {term.translate(FOLD)[:n] + "*" for term in INSULTS for n in STEMS}
     lexicon.weights |= {r["term"]: max(0.1, math.log(r["ratio"])) for r in found if r["term"] not in covered}
