@@ -30,7 +30,8 @@ RIDGE = 0.1
 #: How fast the score falls as two languages come closer.
 SHARPNESS = 6.0
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numerals such as ½ that are no digits either.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 SLOT_BITS = 20
 
 
@@ -120,7 +121,7 @@ def predictor(model: LanguageModel | None) -> Column:
                 for at in range(0, len(block), 256):
                     part = block[at:at + 256]
                     found, score = model.predict(part) if model else ([UNKNOWN] * len(part), np.zeros(len(part)))
-                    lettered = [LETTER.search(text) is not None for text in part]
+                    lettered = [any(sign.group().isalpha() for sign in LETTER_LIKE.finditer(text)) for text in part]
                     names += [name if ok else UNKNOWN for name, ok in zip(found, lettered, strict=True)]
                     scores += np.where(lettered, score, 0.0).tolist()
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
