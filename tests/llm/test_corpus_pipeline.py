@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -37,3 +38,28 @@ def test_odd_rows(spark, small):
         assert found.columns == docs.columns
         assert stage(spark, docs.limit(0), small).count() == 0
         found.collect()
+
+
+def test_edited_copies_leave_one_whole_document(spark, small, tmp_path):
+    """The texts are made up for this test."""
+    word = lambda *at: hashlib.md5(str(at).encode()).hexdigest()[:7]
+    line = lambda *at: " ".join(word(*at, i) for i in range(20))
+    shared = [line("shared", i) for i in range(5)]
+    texts = {i: [line(i, j) for j in range(20)] for i in range(1, 7)}
+    texts[5] += shared
+    texts[6] = texts[6][:10] + shared + texts[6][10:]
+    copies = {i + 100: [text + " edited" if j in (3, 9, 15) else text for j, text in enumerate(lines)] for i, lines in texts.items()}
+    rows = [(i, "\n".join(lines), "en", "a", 1) for i, lines in [*texts.items(), *copies.items(), (1, texts[1]), (None, texts[2][:1]), (None, ["other words"])]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    corpus_pipeline.drop_passages(spark, docs, small).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, small).collect()]
+    texts[6] = [text for text in texts[6] if text not in shared]
+    assert sorted(row for row in found if row[0]) == [(i, "\n".join(lines)) for i, lines in texts.items()]
+    assert (None, "other words") in found
+
+
+def test_run_as_a_whole(spark, small):
+    found = corpus_pipeline.run(spark, small)
+    assert found.columns[-1] == "piece_ids" and found.where("size(piece_ids) = 0").isEmpty()
+    assert 0 < found.select("doc_id").distinct().count() < spark.read.parquet(os.path.join(small, "documents.parquet")).count()
