@@ -77,6 +77,12 @@ def flat(lists_of_numbers: pa.Array) -> np.ndarray:
     return lists_of_numbers.flatten().to_numpy(zero_copy_only=False)
 
 
+def places(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The word at each place, and the state of the phrase that starts there; at first, that is the word itself."""
+    words = flat(batch["words"])
+    return words, flat(batch["states"]) if "states" in batch.schema.names else words
+
+
 def count_words(batches: Table) -> Table:
     """Occurrences of each word in each block; a null word stands for all words."""
     for lang, rows in (block for batch in batches for block in by_language(batch)):
@@ -109,7 +115,7 @@ def number_words(listed: pa.Table) -> Callable[[Table], Table]:
 
 
 def keep_runs(batches: Table) -> Table:
-    """Runs of two or more known words, with a 0 after each; a word is the first state of a phrase."""
+    """Runs of two or more known words, with a 0 after each."""
     for batch in batches:
         numbers = np.append(0, flat(batch["words"]))
         alive = numbers > 0
@@ -118,7 +124,7 @@ def keep_runs(batches: Table) -> Table:
         numbers = numbers[kept]
         stops = np.flatnonzero(numbers == 0) + 1
         ends = stops[np.flatnonzero(np.diff(stops // ROW_NUMBERS, append=-1))]
-        yield pa.RecordBatch.from_pydict(lists(ends, words=numbers, states=numbers))
+        yield pa.RecordBatch.from_pydict(lists(ends, words=numbers))
 
 
 def candidates(states: np.ndarray) -> np.ndarray:
@@ -127,16 +133,16 @@ def candidates(states: np.ndarray) -> np.ndarray:
 
 
 def count_longer(length: int) -> Callable[[Table], Table]:
-    """Occurrences in each block of phrases of ``length`` words: the state of all but the last word, and that word."""
+    """Occurrences in each block of phrases of ``length`` words, by edge: the state of all but the last word in its high half, and that word."""
 
     def counts(edges: list[np.ndarray]) -> pa.RecordBatch:
         found, which = np.unique(np.concatenate([np.empty(0, np.int64), *edges]), return_inverse=True)
-        return pa.RecordBatch.from_pydict({"state": found >> 32, "word": found & 0xFFFFFFFF, "n": np.bincount(which, minlength=len(found))})
+        return pa.RecordBatch.from_pydict({"edge": found, "n": np.bincount(which, minlength=len(found))})
 
     def counted(batches: Table) -> Table:
         waiting, size = [], 0
         for batch in batches:
-            words, states = flat(batch["words"]), flat(batch["states"])
+            words, states = places(batch)
             at = candidates(states)
             waiting.append((states[at].astype(np.int64) << 32) + words[at + length - 1])
             size += len(at)
@@ -153,7 +159,7 @@ def advance(trie: DoubleArray, length: int) -> Callable[[Table], Table]:
 
     def moved(batches: Table) -> Table:
         for batch in batches:
-            words, states = flat(batch["words"]), flat(batch["states"])
+            words, states = places(batch)
             after = flat(batch["after"]).copy() if "after" in batch.schema.names else np.zeros(len(states), np.int32)
             at = candidates(states)
             after[at] = np.maximum(after[at], trie.step(states[at], words[at + length - 1]))
@@ -181,7 +187,7 @@ def keep_phrases(length: int) -> Callable[[Table], Table]:
 
 
 def in_passes(df: DataFrame, listed: DataFrame, step: Callable[[pa.Table], Callable[[Table], Table]], between: str,
-              last: Callable[[Table], Table], part: int) -> DataFrame:
+              last: Callable[[Table], Table], result: str, part: int) -> DataFrame:
     """Runs ``step`` for each part of the listed rows (numbered from 1 by id), then ``last``; the result is kept.
 
     A part is bounded, so it can be sent to every task.  Usually there is only one.
@@ -191,7 +197,7 @@ def in_passes(df: DataFrame, listed: DataFrame, step: Callable[[pa.Table], Calla
         run = step(listed.where(F.col("id").between(start + 1, start + part)).toArrow())
         if start + part < rows:
             df = checkpointed(df.mapInArrow(run, between))
-    return checkpointed(df.mapInArrow(lambda batches: last(run(batches)), f"words {NUMBERS}, states {NUMBERS}"))
+    return checkpointed(df.mapInArrow(lambda batches: last(run(batches)), result))
 
 
 def trie_step(length: int) -> Callable[[pa.Table], Callable[[Table], Table]]:
@@ -212,18 +218,20 @@ def frequent_phrases(df: DataFrame, at_least: int = AT_LEAST, longest: int = LON
     counts = texts.mapInArrow(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("f"))
     counts = checkpointed(counts.where((F.col("f") >= at_least) | F.col("word").isNull()))
     words = checkpointed(assign_ids(counts.where("word is not null"), "id", ["lang", "word"], 0))
-    rows = in_passes(texts, words, number_words, f"lang string, text string, words {NUMBERS}", keep_runs, part)
+    rows = in_passes(texts, words, number_words, f"lang string, text string, words {NUMBERS}", keep_runs, f"words {NUMBERS}", part)
     level = words.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f")
     levels = [counts.where("word is null").select(F.lit(0).alias("id"), "lang", F.col("word").alias("phrase"), F.lit(0).alias("size"), "f"), level]
     last_words = words.select(F.col("id").alias("word"), F.col("word").alias("last_word"))
     for length in range(2, longest + 1):
-        edges = rows.mapInArrow(count_longer(length), "state long, word long, n long").groupBy("state", "word").agg(F.sum("n").alias("f"))
-        edges = checkpointed(assign_ids(edges.where(F.col("f") >= at_least), "id", ["state", "word"], 0))
+        edges = rows.mapInArrow(count_longer(length), "edge long, n long").groupBy("edge").agg(F.sum("n").alias("f")).where(F.col("f") >= at_least)
+        edges = edges.select(F.shiftright("edge", 32).alias("state"), F.col("edge").bitwiseAND(2**32 - 1).alias("word"), "f")
+        edges = checkpointed(assign_ids(edges, "id", ["state", "word"], 0))
         level = checkpointed(edges.join(level.select(F.col("id").alias("state"), "lang", "phrase"), "state").join(last_words, "word")
                              .select("id", "lang", F.concat_ws(" ", "phrase", "last_word").alias("phrase"), F.lit(length).alias("size"), "f"))
         levels.append(level)
         if length < longest:
-            rows = in_passes(rows, edges, trie_step(length), f"words {NUMBERS}, states {NUMBERS}, after {NUMBERS}", keep_phrases(length), part)
+            rows = in_passes(rows, edges, trie_step(length), f"words {NUMBERS}, states {NUMBERS}, after {NUMBERS}", keep_phrases(length),
+                             f"words {NUMBERS}, states {NUMBERS}", part)
     return reduce(DataFrame.unionByName, levels).drop("id")
 
 
