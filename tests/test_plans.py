@@ -1,5 +1,8 @@
 """Physical plans: pruning, pushed filters, broadcast joins and no Python in the hot path."""
 
+import re
+
+from airstack.operators.dims import FILTER_KEYS, insert_if_absent, likely_matches
 from airstack.plans import jobs
 
 
@@ -9,7 +12,8 @@ def _plan(df):
 
 def test_scan_one_load_prunes_partitions(spark, small):
     plan = _plan(jobs.scan_one_load_job(spark, small))
-    assert "PartitionFilters: [isnotnull(load_id" in plan
+    # An empty load id is stored as null, so the filter looks at the id with that undone.
+    assert re.search(r"PartitionFilters: \[\(?coalesce\(load_id#\d+, \) = [^\]]+\]", plan), plan
 
 
 def test_time_range_reads_only_its_months(spark, small):
@@ -33,3 +37,13 @@ def test_normalize_has_no_python_and_prunes_columns(spark, small):
     assert "Python" not in plan
     assert "ReadSchema: struct<raw_id:bigint,load_id:string,payload:string>" in plan
     assert "ReadSchema: struct<load_id:string,status:string,recorded_at:timestamp>" in plan
+
+
+def test_small_batch_leaves_stored_keys_where_they_are(spark):
+    """Stored rows whose key isn't in a small batch drop out before any shuffle; a large batch is joined as it is."""
+    stored = spark.range(100_000).selectExpr("1 as month_id", "md5(cast(id as string)) as dedup_key")
+    batch = spark.range(99_990, 100_010).selectExpr("1 as month_id", "md5(cast(id as string)) as dedup_key")
+    for rows, kept in ((20, 10), (FILTER_KEYS + 1, 100_000)):
+        likely = likely_matches(stored, batch, "dedup_key", rows)
+        assert likely.count() == kept and "Exchange hashpartitioning" not in _plan(likely)
+        assert insert_if_absent(batch, likely, ["month_id", "dedup_key"]).count() == 10
