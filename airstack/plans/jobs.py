@@ -32,6 +32,7 @@ from airstack.functions.payload import extract_fields
 from airstack.operators.registry import (current_load_status, gate_ok_loads, late_landed_rows, load_reconciliation,
                                          pending_loads, registry_as_of)
 from airstack.operators.runlog import run_log, run_summary, task_log
+from airstack.operators.stations import nearby_locations, stuck_sensors
 from airstack.plans.pipeline import (STAR_TABLES, RejectedRowsError, load_star, normalize, refresh_daily_agg,
                                      run_pipeline)
 from airstack.plans.registration import register_unregistered
@@ -47,6 +48,8 @@ PIPELINE = "aq_hourly"
 # Parameters of the parameterised jobs.
 STALE_SINCE = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)       # stale_aggregate_rows: what the first run sees
 LATE_DAYS = 7                                          # late_measurements: K days
+NEARBY_METRES = 2000                                   # nearby_locations: distance D
+STUCK_TIMES = 3                                        # stuck_sensors: K times
 RANGE_START = dt.datetime(2024, 2, 10, tzinfo=dt.timezone.utc)      # scan_time_range: S (inclusive)
 RANGE_END = dt.datetime(2024, 3, 20, 12, tzinfo=dt.timezone.utc)    # scan_time_range: E (exclusive)
 RANGE_PARAMETER = "pm25"                               # scan_time_range: C
@@ -673,6 +676,17 @@ def moved_stations_job(spark, sf_dir):
     return reports.moved_stations(built(spark, sf_dir).read("dim_location"))
 
 
+def nearby_locations_job(spark, sf_dir):
+    """Pairs of location members that lie close together and may be one station."""
+    return nearby_locations(built(spark, sf_dir).read("dim_location"), NEARBY_METRES)
+
+
+def stuck_sensors_job(spark, sf_dir):
+    """Stretches in which a station reports one unchanged value again and again."""
+    wh = built(spark, sf_dir)
+    return stuck_sensors(wh.read("fact_measurement"), wh.read("dim_location"), wh.read("dim_parameter"), STUCK_TIMES)
+
+
 def parameter_unit_conflicts_job(spark, sf_dir):
     """Parameter codes reported in more than one unit."""
     wh = built(spark, sf_dir)

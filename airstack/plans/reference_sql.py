@@ -510,3 +510,31 @@ FROM (SELECT *, row_number() OVER (PARTITION BY dedup_key ORDER BY loaded_at, ra
       FROM eligible WHERE reason IS NULL AND load_id NOT IN (SELECT load_id FROM withdrawn))
 WHERE rn = 1 AND location IS NOT NULL
 """
+
+NEARBY_LOCATIONS_SQL = BASE + """
+, members AS (
+  SELECT DISTINCT src, location AS location_name, latitude, longitude FROM clean
+  WHERE location IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)
+SELECT * FROM (
+  SELECT a.src AS src_a, a.location_name AS location_name_a, a.latitude AS latitude_a, a.longitude AS longitude_a,
+         b.src AS src_b, b.location_name AS location_name_b, b.latitude AS latitude_b, b.longitude AS longitude_b,
+         2 * 6371000 * asin(least(1, sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS distance_m
+  FROM members a JOIN members b ON (a.src, a.location_name, a.latitude, a.longitude) < (b.src, b.location_name, b.latitude, b.longitude))
+WHERE distance_m <= 2000
+"""
+
+STUCK_SENSORS_SQL = BASE + """
+, times AS (
+  SELECT src, location AS location_name, parameter AS parameter_code, measured_at_utc,
+         CASE WHEN min(value_num) = max(value_num) THEN min(value_num) END AS v
+  FROM clean WHERE location IS NOT NULL AND value_num IS NOT NULL AND NOT isnan(value_num) GROUP BY ALL
+), marked AS (
+  SELECT *, coalesce(v = lag(v) OVER series, false) AS goes_on FROM times WINDOW series AS (PARTITION BY src, location_name, parameter_code ORDER BY measured_at_utc)
+), numbered AS (
+  SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY src, location_name, parameter_code ORDER BY measured_at_utc) AS number FROM marked
+)
+SELECT src, location_name, parameter_code, min(measured_at_utc) AS started_at, max(measured_at_utc) AS ended_at, any_value(v) AS value_num, count(*) AS times
+FROM numbered WHERE v IS NOT NULL GROUP BY src, location_name, parameter_code, number HAVING count(*) >= 3
+"""
