@@ -21,6 +21,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -31,6 +32,9 @@ from pyspark.sql.types import StructType
 from airstack import schemas
 from airstack.session import shared_dir
 
+#: Size of a data file that is large enough to be read well.
+FILE_BYTES = 128 * 1024 * 1024
+
 # table -> (layer, schema, partition column, sort column within files)
 TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
     "measurements_raw": ("stg", schemas.MEASUREMENTS_RAW, "load_id", "raw_id"),
@@ -170,6 +174,64 @@ class Warehouse:
                 found[int(name[9:])] = f"{size.getFileCount()} {size.getLength()} {folder.getModificationTime()}"
         return found
 
+    def month_files(self, table: str) -> dict[int, tuple[int, int]]:
+        """For each month folder of a table, how many data files it holds and their bytes."""
+        return self._month_files(self.path(table))
+
+    def _month_files(self, folder: str) -> dict[int, tuple[int, int]]:
+        fs, path = self._files(folder)
+        found = {}
+        for month in fs.listStatus(path) if fs.exists(path) else []:
+            if month.getPath().getName().startswith("month_id="):
+                sizes = [f.getLen() for f in fs.listStatus(month.getPath()) if f.getPath().getName()[0] not in "._"]
+                found[int(month.getPath().getName()[9:])] = (len(sizes), sum(sizes))
+        return found
+
+    def _files(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def rewrite_months(self, table: str, months: list[int], file_bytes: int, after_write: Callable[[str], None]) -> None:
+        """Write the rows of some months anew, in one file for every ``file_bytes``.
+
+        These rows may be all there is, so they are first copied to a folder of their own, which is
+        marked once it is whole.  From then on the next holder of the writer lock completes a rewrite that was stopped.
+        """
+        sizes = self.month_files(table)
+        copy = f"{self.root.rstrip('/')}/_rewrites/{table}/{uuid.uuid4().hex}"
+        self._write_merged(self.read(table, months), table, {month: sizes[month][1] for month in months}, file_bytes, copy)
+        after_write(f"copy of {table}")
+        fs, folder = self._files(copy)
+        fs.createNewFile(self._files(f"{copy}/_WHOLE")[1])
+        after_write(f"mark of {table}")
+        self._take_copy(table, copy, file_bytes)
+        after_write(table)
+        fs.delete(folder, True)
+
+    def _take_copy(self, table: str, copy: str, file_bytes: int) -> None:
+        sizes = {month: size for month, (_, size) in self._month_files(copy).items()}
+        self._write_merged(self.spark.read.schema(self.schema(table)).parquet(copy), table, sizes, file_bytes, self.path(table))
+
+    def _write_merged(self, df: DataFrame, table: str, sizes: dict[int, int], file_bytes: int, path: str) -> None:
+        """Replace the months by the rows of ``df``; a large month is divided by time."""
+        _, _, part, sort_col = TABLES[table]
+        files = F.create_map(*(F.lit(n) for month, size in sizes.items() for n in (month, max(1, size // file_bytes))))
+        passed = (F.unix_micros(sort_col) - F.unix_micros(F.date_trunc("month", sort_col))) / F.lit(31 * 86_400_000_000)
+        stretch = F.floor(passed * files[F.col(part)])
+        (df.repartition(part, stretch).sortWithinPartitions(part, sort_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+
+    def _complete_rewrites(self) -> None:
+        """Complete rewrites that were stopped after their copy was whole; the copy stays, marked as taken."""
+        fs, folder = self._files(f"{self.root.rstrip('/')}/_rewrites")
+        for table in fs.listStatus(folder) if fs.exists(folder) else []:
+            for copy in fs.listStatus(table.getPath()):
+                path = copy.getPath().toString()
+                if self._exists(f"{path}/_WHOLE") and not self._exists(f"{path}/_TAKEN"):
+                    self._take_copy(table.getPath().getName(), path, FILE_BYTES)
+                    fs.createNewFile(self._files(f"{path}/_TAKEN")[1])
+
     @contextmanager
     def writer_lock(self, timeout_s: float = 6 * 3600, poll_s: float = 0.5, lease_s: float = 600):
         """Hold the warehouse's single-writer lock for the duration of a run.
@@ -207,6 +269,7 @@ class Warehouse:
 
             threading.Thread(target=renew, daemon=True).start()
             try:
+                self._complete_rewrites()
                 yield uuid.uuid4().hex
             finally:
                 stop.set()
