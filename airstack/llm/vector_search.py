@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a shard and queries in a block, about: they bound what a task holds.
-SHARD_ROWS, BLOCK_ROWS = 8192, 1024
+#: Memory for the vectors of a shard, and for the queries of a block.  Every vector is sent once to each block
+#: and every query to each shard, so both are as large as a task can hold.
+SIDE_BYTES = 32 * 1024 * 1024
+#: Smaller tables are cut finer, into about so many tasks, but not into shards of fewer rows than one step.
+TASKS = 64
 #: Vectors scored between two looks at the bar.
 STEP_ROWS = 2048
 
@@ -86,6 +89,14 @@ def shard_search(k: int):
     return search
 
 
+def parts(vectors: int, queries: int, width: int) -> tuple[int, int]:
+    """How many shards and blocks to make of so many vectors and queries."""
+    rows = max(1, SIDE_BYTES // (8 * max(1, width)))
+    blocks = max(1, math.ceil(queries / rows))
+    finer = min(math.ceil(TASKS / blocks), math.ceil(vectors / STEP_ROWS))
+    return max(1, math.ceil(vectors / rows), finer), blocks
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The k highest inner products of each query with all other vectors: query_id, rank, vec_id, score.
 
@@ -97,8 +108,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     usable = lambda df: df.select("id", "vector").where(
         "id is not null and vector is not null and not exists(vector, x -> x is null)").distinct()
     queries, vectors = usable(queries), usable(vectors)
-    shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
-    blocks = max(1, math.ceil(queries.count() / BLOCK_ROWS))
+    (n_vectors, width), (n_queries, _) = (df.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first() for df in (vectors, queries))
+    shards, blocks = parts(n_vectors, n_queries, width)
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.withColumns({"block": part(blocks), "shard": every(shards)})

@@ -17,8 +17,7 @@ def plain(queries, vectors, k):
 
 
 def test_best_matches_of_a_table(spark, small, monkeypatch):
-    monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
-    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(vector_search, "parts", lambda vectors, queries, width: (math.ceil(vectors / 100), math.ceil(queries / 3)))
     monkeypatch.setattr(vector_search, "STEP_ROWS", 16)
     rows = spark.read.parquet(os.path.join(small, "embeddings.parquet")).collect()
     vectors = {r["vec_id"]: [math.floor(256 * x) for x in r["embedding"]] for r in rows}
@@ -26,6 +25,14 @@ def test_best_matches_of_a_table(spark, small, monkeypatch):
     assert sorted(map(tuple, nearest_vectors(spark, small).collect())) == plain(queries, vectors, 5)
 
 
+def test_copies_of_a_billion_vectors():
+    """Few blocks and shards for large tables, and work for all cores on small ones."""
+    shards, blocks = vector_search.parts(10**9, 2 * 10**7, 64)
+    assert blocks <= 310 and shards <= 16_000
+    assert vector_search.parts(100_000, 2_000, 64) == (49, 1)
+    assert vector_search.parts(0, 0, 0) == (1, 1)
+
+
 def test_queries_without_a_positive_score_in_a_large_shard(spark):
     """Zero vectors and vectors that point away from all others, among more than are scored in one step."""
     n = vector_search.STEP_ROWS + 500
