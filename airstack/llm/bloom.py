@@ -11,15 +11,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of the filter.  This bounds what is sent to the tasks to 32,768 rows or 256 kB; a longer list
-#: only makes more false positives.
+#: Words of a filter that becomes part of a query plan, and least of any.
 BLOCKS = 32_768
+#: Most words of a filter that is broadcast as a table, about 100 MB; a list of more than
+#: 30 million keys makes more false positives.
+MOST_BLOCKS = 2**22
+#: Listed keys for each word, about; then one unlisted key in thirty passes.
+KEYS_IN_BLOCK = 8
 #: Bits that each listed key sets in its block.
 BITS = 4
 
 
-def block_of(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int")
+def block_of(key: Column, blocks: int = BLOCKS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def bits_of(key: Column) -> Column:
@@ -31,20 +35,23 @@ def bits_of(key: Column) -> Column:
     return mask
 
 
-def filter_words(listed: DataFrame, key: str) -> DataFrame:
-    """The filter of the listed keys: listed_block and listed_bits, at most BLOCKS rows."""
-    return listed.groupBy(block_of(F.col(key)).alias("listed_block")).agg(F.bit_or(bits_of(F.col(key))).alias("listed_bits"))
+def filter_words(listed: DataFrame, key: str, blocks: int = BLOCKS) -> DataFrame:
+    """The filter of the listed keys: listed_block and listed_bits, at most ``blocks`` rows."""
+    return listed.groupBy(block_of(F.col(key), blocks).alias("listed_block")).agg(F.bit_or(bits_of(F.col(key))).alias("listed_bits"))
 
 
 def possible_hits(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is listed, and few others.
 
-    The filter is broadcast as a table, so query plans stay small; its size is
-    bounded by BLOCKS, however long the list is.
+    The filter is broadcast as a table, so query plans stay small.  It grows
+    with the list up to MOST_BLOCKS; ``listed`` is counted first, so it should be stored.
     """
+    blocks, wanted = BLOCKS, min(MOST_BLOCKS, listed.count() / KEYS_IN_BLOCK)
+    while blocks < wanted:
+        blocks *= 2
     bits = bits_of(F.col(key))
-    hit = (block_of(F.col(key)) == F.col("listed_block")) & (F.col("listed_bits").bitwiseAND(bits) == bits)
-    return df.join(F.broadcast(filter_words(listed, key)), hit, "left_semi")
+    hit = (block_of(F.col(key), blocks) == F.col("listed_block")) & (F.col("listed_bits").bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(filter_words(listed, key, blocks)), hit, "left_semi")
 
 
 def bloom_filter(listed: DataFrame, key: str) -> Callable[[Column], Column]:
