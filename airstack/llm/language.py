@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airstack.llm.texts import fold_of, on_texts, text_blocks
+from airstack.llm.texts import fold_of, on_texts, text_blocks, unused_name
 
 #: n-gram lengths that the kernel blends.
 SPECTRUM = (1, 2, 3)
 #: Training rows for each language, the longest text among them, and landmarks for each language.
 SAMPLE_ROWS, SAMPLE_CHARS, LANDMARKS = 400, 20_000, 40
+#: Parts of a language that are ranked apart.
+PARTS = 64
 #: n-grams that the landmarks keep: those present in most of them, up to so many.
 FEATURES = 4096
 RIDGE = 0.1
@@ -104,10 +106,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("place", F.xxhash64("text"))
-    # Ranked by hashes alone, so no task gathers texts; equal texts count once.
-    order = Window.partitionBy("lang").orderBy("place")
-    chosen = usable.select("lang", "place").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS)
-    rows = usable.join(chosen, ["lang", "place"]).dropDuplicates(["lang", "place"]).orderBy("lang", "n").collect()
+    # Ranked by hashes alone, first within parts of a language, so no task gathers texts or a whole language; equal texts count once.
+    first = lambda df, *group: df.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("place"))).where(F.col("n") <= SAMPLE_ROWS)
+    hashes = usable.select("lang", "place").distinct().withColumn("part", F.pmod("place", F.lit(PARTS)))
+    chosen = first(first(hashes, "lang", "part"), "lang").select("lang", "place", "n")
+    # SAMPLE_ROWS hashes of each language are few enough to send to the texts.
+    rows = usable.join(F.broadcast(chosen), ["lang", "place"]).dropDuplicates(["lang", "place"]).orderBy("lang", "n").collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
@@ -136,8 +140,9 @@ def identify(df: DataFrame, model: LanguageModel | None, text: str = "text") ->
     every text if there was nothing to learn from.  Texts count whole, and
     equal texts get equal answers.  Columns of ``df`` with these names are replaced.
     """
-    found = df.withColumn("identified", predictor(model)(F.col(text)))
-    return found.withColumns({c: F.col(f"identified.{c}") for c in ("lang_pred", "score")}).drop("identified")
+    found = unused_name(df, "identified")
+    out = df.withColumn(found, predictor(model)(F.col(text)))
+    return out.withColumns({c: F.col(f"{found}.{c}") for c in ("lang_pred", "score")}).drop(found)
 
 
 def identify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstack.llm.bloom import possible_hits
-from airstack.llm.texts import checkpointed
+from airstack.llm.texts import checkpointed, unused_name
 
 #: A single line from this length is a passage.
 LONG_LINE = 200
@@ -83,16 +83,17 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
     # Within a text, a copy starts after the end of the first occurrence.
     apart = (F.col("at.place") >= F.col("first.place") + F.col("first.size")) & ~F.col("chunk").rlike(r"^([^\n]+)(\n+\1)+$")
     later = likely.join(first, ["hash", "chunk"]).where(elsewhere | (same_text & apart))
-    cut = (later.groupBy(F.col("at.key").alias("cut_key"), F.col("at.version").alias("cut_version"))
-           .agg(F.collect_set(F.struct("at.place", "at.size")).alias("cut_places")))
-    joined = df.drop("removed_chars").join(cut, F.col(key).eqNullSafe(F.col("cut_key")) & (F.xxhash64(text) == F.col("cut_version")), "left")
-    gone = F.flatten(F.transform("cut_places", lambda c: F.sequence(c["place"], c["place"] + c["size"] - 1)))
+    cut_key, version, places = (unused_name(df, name) for name in ("cut_key", "cut_version", "cut_places"))
+    cut = (later.groupBy(F.col("at.key").alias(cut_key), F.col("at.version").alias(version))
+           .agg(F.collect_set(F.struct("at.place", "at.size")).alias(places)))
+    joined = df.drop("removed_chars").join(cut, F.col(key).eqNullSafe(F.col(cut_key)) & (F.xxhash64(text) == F.col(version)), "left")
+    gone = F.flatten(F.transform(places, lambda c: F.sequence(c["place"], c["place"] + c["size"] - 1)))
     kept = F.transform(F.array(lines_of(F.col(text))), lambda all_: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), gone), lambda i: F.get(all_, i)), "\n"))
-    left = F.when(F.col("cut_places").isNull(), F.col(text)).otherwise(F.get(kept, F.lit(0)))
+    left = F.when(F.col(places).isNull(), F.col(text)).otherwise(F.get(kept, F.lit(0)))
     return (joined.withColumn("removed_chars", F.length(text)).withColumn(text, left)
             .withColumn("removed_chars", F.coalesce(F.col("removed_chars") - F.length(text), F.lit(0)).cast("long"))
-            .drop("cut_key", "cut_version", "cut_places"))
+            .drop(cut_key, version, places))
 
 
 def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -122,12 +122,14 @@ def mix(rows: DataFrame, size: str = "size", source: str = "source", key: str =
     wanted = targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))], SHARE * sum(sizes))
     of = spark.createDataFrame([(r["name"], i, sizes[i], wanted[i]) for i, r in enumerate(found)],
                                "source_name string, source_no int, source_size long, target double")
-    rows = rows.join(of, F.col(source).eqNullSafe(F.col("source_name"))).drop("source_name")
-    placed = rows.withColumn("place", F.xxhash64(F.lit("shuffle"), F.col(key)))
-    placed = running_start(placed, "source_no", F.shiftright("place", 64 - STRETCH_BITS), ["place", key, size], size, "first_word")
+    # The columns of the caller travel as one, so none can clash with those made here.
+    rows = rows.select(F.struct("*").alias("row"), F.col(size).cast("long").alias("size"))
+    rows = rows.join(of, F.col(f"row.{source}").eqNullSafe(F.col("source_name"))).drop("source_name")
+    placed = rows.withColumn("place", F.xxhash64(F.lit("shuffle"), F.col(f"row.{key}")))
+    placed = running_start(placed, "source_no", F.shiftright("place", 64 - STRETCH_BITS), ["place", f"row.{key}", "size"], "size", "first_word")
     placed = placed.drop("place")
-    filled = placed.where(F.col(size) > 0)
-    last_word = F.col("first_word") + F.col(size) - 1
+    filled = placed.where("size > 0")
+    last_word = F.col("first_word") + F.col("size") - 1
     pieces = filled.select("source_no", "first_word", last_word.alias("last_word"), F.explode(F.sequence(
         F.floor(F.col("first_word") / block_words), F.floor(last_word / block_words))).alias("block"))
     block_start = F.col("block") * block_words
@@ -135,8 +137,8 @@ def mix(rows: DataFrame, size: str = "size", source: str = "source", key: str =
     taken = (pieces.join(schedule(spark, sizes, wanted, block_words), ["source_no", "block"])
              .groupBy("source_no", "first_word").agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken")))
     out = filled.join(taken, ["source_no", "first_word"], "left").unionByName(
-        placed.where(F.col(size) == 0).withColumn("taken", F.lit(0).cast("long")))
-    return out.fillna(0, ["taken"]).drop("source_no", "first_word")
+        placed.where("size = 0").withColumn("taken", F.lit(0).cast("long")))
+    return out.fillna(0, ["taken"]).select("row.*", "source_size", "target", "taken")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,6 +49,14 @@ def fold_of(doc_id: Column, parts: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))), F.lit(parts)).cast("int")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared checkpoint folder."""
     shared_dir(df.sparkSession)

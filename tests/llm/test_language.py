@@ -17,7 +17,7 @@ def test_odd_texts_and_nothing_to_learn_from(spark, docs):
     english, german = "the cat and the dog sat on the mat", "der Hund und die Katze saßen auf der Matte"
     rows = [(english, "en"), (german, "de"), (english, "en"), (None, "en"), ("123", "de"), ("word", None)]
     model = train(spark.createDataFrame(rows, "text string, lang string"))
-    table = docs(enumerate([None, "", "12 ½²①!?", english, german, english * 5000, "x"])).withColumnRenamed("source", "score")
+    table = docs(enumerate([None, "", "12 ½²①!?", english, german, english * 5000, "x"])).withColumnRenamed("source", "score").withColumnRenamed("n_chars", "identified")
     found = {r["doc_id"]: r for r in identify(table, model).collect()}
     assert [found[i]["lang_pred"] for i in range(6)] == ["und", "und", "und", "en", "de", "en"]
     assert found[0]["score"] == 0 and found[6]["lang_pred"] in ("en", "de")

@@ -51,3 +51,10 @@ def test_odd_rows(docs):
     assert sorted((r["doc_id"] or 0, len(r["text"] or ""), r["removed_chars"]) for r in found) == [
         (0, n + 1, 0), (1, 0, 0), (2, 0, 0), (3, n, 0), (3, n, 0), (4, 0, n), (5, 0, n + 1), (6, n + 1, n + 2), (7, 100_000, 0)]
     assert drop_repeated_passages(docs([])).count() == 0
+
+
+def test_columns_with_any_name_stay(docs):
+    table = docs([(1, LONG), (2, f"x\n{LONG}")]).withColumns({name: F.lit(name) for name in ("cut_key", "cut_places", "CUT_VERSION", "hash", "key", "at")})
+    found = drop_repeated_passages(table)
+    assert found.columns == [*table.columns, "removed_chars"] and {r["text"] for r in found.collect()} == {LONG, "x"}
+    assert found.where("cut_key = 'cut_key' and key = 'key'").count() == 2

@@ -52,3 +52,11 @@ def test_odd_rows(spark):
     assert sum(r["taken"] for r in found) == pytest.approx(1.5 * sum(r[2] or 0 for r in rows), abs=5)
     assert mix(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
     assert targets([0, 10], [3, 1], 15) == [0.0, 15.0]
+
+
+def test_columns_with_any_name_stay(spark):
+    names = ["source_no", "before", "first_word", "place", "stretch", "block", "slot", "words", "row", "in_stretch"]
+    rows = spark.createDataFrame([(i, "ab"[i % 2], 3000, *names) for i in range(4)], "doc_id long, source string, size long, " + ", ".join(f"{n} string" for n in names))
+    found = mix(rows)
+    assert found.columns == [*rows.columns, "source_size", "target", "taken"]
+    assert found.select(rows.columns).exceptAll(rows).isEmpty() and found.count() == 4
