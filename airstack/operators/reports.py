@@ -216,3 +216,12 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
     names = F.create_map(*(F.lit(text) for pair in JSON_TYPES.items() for text in pair))
     return both.groupBy("src", "field", F.coalesce(names[F.col("type")], F.lit("number")).alias("json_type")).agg(
         F.count(F.lit(1)).alias("rows"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+
+
+def facts_by_place(archive: DataFrame, facts: DataFrame, agg: DataFrame) -> DataFrame:
+    """Per month with facts: how many are archived and how many aren't, and the samples that the stored aggregate counts."""
+    parts = [df.groupBy("month_id").agg(*(F.sum(n if name == column else F.lit(0)).alias(name) for name in ("archived_rows", "live_rows", "samples")))
+             for df, column, n in ((archive, "archived_rows", F.lit(1)), (facts, "live_rows", F.lit(1)), (agg, "samples", F.col("samples")))]
+    total = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("month_id").agg(
+        F.sum("archived_rows").alias("archived_rows"), F.sum("live_rows").alias("live_rows"), F.sum("samples").alias("samples"))
+    return total.where("archived_rows + live_rows > 0")

@@ -33,6 +33,7 @@ from airstack.operators.registry import (current_load_status, gate_ok_loads, lat
                                          pending_loads, registry_as_of)
 from airstack.operators.runlog import run_log, run_summary, task_log
 from airstack.operators.stations import nearby_locations, stuck_sensors
+from airstack.plans.archive import archive_months
 from airstack.plans.pipeline import (STAR_TABLES, RejectedRowsError, load_star, normalize, refresh_daily_agg,
                                      run_pipeline)
 from airstack.plans.registration import register_unregistered
@@ -46,7 +47,8 @@ from airstack.streaming.registry_stream import catch_up_late_rows, replay_regist
 PIPELINE = "aq_hourly"
 
 # Parameters of the parameterised jobs.
-STALE_SINCE = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)       # stale_aggregate_rows: what the first run sees
+STALE_SINCE = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)       # stale_aggregate_rows, archive_old_months: what the first run sees
+ARCHIVED_BEFORE = 202402                               # archive_old_months: first month that stays
 LATE_DAYS = 7                                          # late_measurements: K days
 NEARBY_METRES = 2000                                   # nearby_locations: distance D
 STUCK_TIMES = 3                                        # stuck_sensors: K times
@@ -541,6 +543,18 @@ def stale_aggregate_rows_job(spark, sf_dir):
     return reports.stale_aggregate_rows(wh.read("mv_daily_agg"), now)
 
 
+def archive_old_months_job(spark, sf_dir):
+    """Facts in the archive and in the fact table, and samples in the aggregate, by month, after late loads came in."""
+    registry = registry_table(spark, sf_dir)
+    wh = new_warehouse(spark, sf_dir, "wh-archive", registry_as_of(registry, STALE_SINCE))
+    run_pipeline(wh, PIPELINE, on_error="quarantine")
+    refresh_daily_agg(wh)
+    archive_months(wh, ARCHIVED_BEFORE)
+    wh.append(registry.where(F.col("recorded_at") > F.lit(STALE_SINCE)), "load_registry")
+    run_pipeline(wh, PIPELINE, on_error="quarantine", refresh=True)
+    return reports.facts_by_place(wh.read("fact_archive"), wh.read("fact_measurement"), wh.read("mv_daily_agg"))
+
+
 def sequential_load_replay_job(spark, sf_dir):
     """Ok loads applied one run each, in the order they became ok: the final clean keys and their loads."""
     wh = new_warehouse(spark, sf_dir, "wh-replay")

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -190,7 +191,9 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
                                   "dim_date")["rows"]
     notify("dim_date")
     scope_months = sorted(int(m) for m in scope["months"])
-    stored = likely_matches(wh.read("fact_measurement", scope_months), clean.select(F.col("dedup_key").alias("fact_dedup_key")),
+    # Archived readings are stored too.
+    stored = wh.read("fact_measurement", scope_months).unionByName(wh.read("fact_archive", scope_months))
+    stored = likely_matches(stored, clean.select(F.col("dedup_key").alias("fact_dedup_key")),
                             "fact_dedup_key", int(scope["rows"] or 0))
     facts = new_facts(clean, wh.read("dim_location"), wh.read("dim_parameter"), stored)
     written = wh.append(facts, "fact_measurement", [F.collect_set("month_id").alias("months")])
@@ -199,6 +202,25 @@ def load_star(wh: Warehouse, load_id: str | None = None, months: list[int] | Non
     return StarResult(added, sorted(int(m) for m in written["months"]))
 
 
+def all_facts(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
+    """The facts of the fact table and of the archive, each once, also while an archiving that was stopped holds some in both."""
+    live, archive = wh.read("fact_measurement", months), wh.read("fact_archive", months)
+    archived = sorted(wh.month_files("fact_archive"))
+    if not archived:
+        return live
+    # Late readings of archived months are few, so the archive's keys aren't shuffled for them.
+    late = live.where(F.col("month_id").isin(archived))
+    moved = likely_matches(archive, late, "fact_dedup_key", late.count())
+    late = insert_if_absent(late, moved, ["month_id", "fact_dedup_key"])
+    return live.where(~F.col("month_id").isin(archived)).unionByName(late).unionByName(archive)
+
+
+def fact_versions(wh: Warehouse) -> dict[int, str]:
+    """For each month with facts, a text that changes whenever they do, in the fact table or in the archive."""
+    live, archive = wh.month_versions("fact_measurement"), wh.month_versions("fact_archive")
+    return live | {month: f"{live.get(month)} {version}" for month, version in archive.items()}
+
+
 def stale_months(wh: Warehouse) -> list[int]:
     """Months whose facts changed since the stored daily aggregate was computed from them.
 
@@ -207,19 +229,18 @@ def stale_months(wh: Warehouse) -> list[int]:
     """
     covered = wh.read("refreshed_months").groupBy("month_id").agg(F.max_by("facts_version", "refreshed_at").alias("version"))
     covered = {r["month_id"]: r["version"] for r in covered.collect()}
-    now = wh.month_versions("fact_measurement")
+    now = fact_versions(wh)
     return sorted(month for month in covered.keys() | now.keys() if covered.get(month) != now.get(month))
 
 
 def refresh_daily_agg(wh: Warehouse, months: list[int] | None = None) -> dict:
     """Recompute the stored daily aggregate from current facts, for given months or all.
 
-    Stored rows that no longer have facts disappear.  A refresh of some months
+    Archived facts count like the others.  Stored rows that no longer have facts disappear.  A refresh of some months
     leaves the others as they are.
     """
-    versions = wh.month_versions("fact_measurement")
-    facts = wh.read("fact_measurement", months)
-    agg = daily_agg(facts, wh.read("dim_location"), wh.read("dim_parameter"))
+    versions = fact_versions(wh)
+    agg = daily_agg(all_facts(wh, months), wh.read("dim_location"), wh.read("dim_parameter"))
     done = wh.replace(agg, "mv_daily_agg") if months is None else wh.replace_months(agg, "mv_daily_agg", months)
     # Noted last: a refresh that was stopped is due again.
     wh.append_rows([(month, versions.get(month), utc_now()) for month in (versions if months is None else months)], "refreshed_months")
@@ -248,6 +269,22 @@ def run_pipeline(wh: Warehouse, pipeline: str, load_id: str | None = None, on_er
         return _run_locked(wh, pipeline, load_id, on_error, refresh, clock, loads, after_write)
 
 
+@contextmanager
+def logged_step(wh: Warehouse, pipeline: str, step: str, load_id: str | None = None, clock: Callable[[], dt.datetime] = utc_now) -> Iterator[dict]:
+    """A run of one step under the writer lock, recorded in the run log; it may set ``rows_in``, ``rows_out`` and ``msg``."""
+    use_utc(wh.spark)
+    with wh.writer_lock():
+        run_id, started, found = str(uuid.uuid4()), clock(), {}
+        wh.append_rows([_event(run_id, pipeline, name, started, "running") for name in (None, step)], "run_events")
+        try:
+            yield found
+        except Exception as error:
+            log_failure(wh, run_id, pipeline, step, "load", load_id, error, clock())
+            raise
+        ended = clock()
+        wh.append_rows([_event(run_id, pipeline, step, ended, "ok", **found), _event(run_id, pipeline, None, ended, "ok", msg="done")], "run_events")
+
+
 def log_failure(wh: Warehouse, run_id: str, pipeline: str, step: str, phase: str, load_id: str | None, error: Exception, at,
                 step_events: list[tuple] | None = None) -> None:
     """Record a failed step and its run in the error log and in the run's events."""

@@ -538,3 +538,21 @@ STUCK_SENSORS_SQL = BASE + """
 SELECT src, location_name, parameter_code, min(measured_at_utc) AS started_at, max(measured_at_utc) AS ended_at, any_value(v) AS value_num, count(*) AS times
 FROM numbered WHERE v IS NOT NULL GROUP BY src, location_name, parameter_code, number HAVING count(*) >= 3
 """
+
+ARCHIVED_MONTHS_SQL = BASE + """
+, ok_then AS (
+  SELECT load_id FROM (
+    SELECT load_id, status, row_number() OVER (PARTITION BY load_id ORDER BY recorded_at DESC) AS rn
+    FROM reg WHERE recorded_at <= TIMESTAMP '2024-04-01')
+  WHERE rn = 1 AND status = 'ok'
+),
+stored AS (
+  SELECT dedup_key, any_value(year(measured_at_utc) * 100 + month(measured_at_utc))::INT AS month_id, bool_or(load_id IN (SELECT load_id FROM ok_then)) AS early
+  FROM reasoned
+  WHERE reason IS NULL AND location IS NOT NULL AND load_id IN (SELECT load_id FROM ok_then UNION SELECT load_id FROM ok_loads)
+  GROUP BY dedup_key
+)
+SELECT month_id, count(*) FILTER (WHERE early AND month_id < 202402) AS archived_rows,
+       count(*) FILTER (WHERE NOT (early AND month_id < 202402)) AS live_rows, count(*) AS samples
+FROM stored GROUP BY month_id
+"""

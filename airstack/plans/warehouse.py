@@ -7,6 +7,7 @@ Layout (one folder per table, grouped by layer)::
     proc/measurements_clean   partitioned by month_id
     dm/dim_date, dm/dim_location, dm/dim_parameter
     dm/fact_measurement       partitioned by month_id
+    dm/fact_archive           facts of old months, moved out of the fact table
     svc/mv_daily_agg          partitioned by month_id, refreshed per month
     svc/refreshed_months      which facts each month of the aggregate covers
     svc/run_events, svc/error_log, svc/refused_lines, svc/caught_up_loads, svc/landed_ids
@@ -44,6 +45,7 @@ TABLES: dict[str, tuple[str, StructType, str | None, str | None]] = {
     "dim_location": ("dm", schemas.DIM_LOCATION, None, None),
     "dim_parameter": ("dm", schemas.DIM_PARAMETER, None, None),
     "fact_measurement": ("dm", schemas.FACT_MEASUREMENT, "month_id", "measured_at_utc"),
+    "fact_archive": ("dm", schemas.FACT_MEASUREMENT, "month_id", "measured_at_utc"),
     "mv_daily_agg": ("svc", schemas.DAILY_AGG, "month_id", "date_id"),
     "refreshed_months": ("svc", schemas.REFRESHED_MONTHS, None, None),
     "run_events": ("svc", schemas.RUN_EVENTS, None, None),

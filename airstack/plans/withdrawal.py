@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 from airstack.operators.dims import insert_if_absent
 from airstack.operators.normalize import clean_batch, typed_rows
 from airstack.operators.registry import current_load_status, gate_ok_loads
-from airstack.plans.pipeline import load_star, log_failure, refresh_daily_agg, utc_now
+from airstack.plans.pipeline import load_star, logged_step, refresh_daily_agg, utc_now
 from airstack.plans.warehouse import Warehouse
-from airstack.session import shared_dir, use_utc
+from airstack.session import shared_dir
 
 STEP = "withdraw_load"
 FAILED = "failed"
@@ -30,17 +29,9 @@ def withdraw_load(wh: Warehouse, load_id: str, pipeline: str = STEP, clock=utc_n
     a withdrawal that was stopped anywhere is completed by the next call, and one more call changes nothing.
     Returns the numbers of clean rows and of facts that took over.
     """
-    use_utc(wh.spark)
-    with wh.writer_lock():
-        run_id, started = str(uuid.uuid4()), clock()
-        wh.append_rows([(run_id, pipeline, None, started, "running", 0, 0, None), (run_id, pipeline, STEP, started, "running", 0, 0, None)], "run_events")
-        try:
-            clean, facts = _withdraw_locked(wh, load_id, clock, after_write or (lambda name: None))
-        except Exception as error:
-            log_failure(wh, run_id, pipeline, STEP, "load", load_id, error, clock())
-            raise
-        ended = clock()
-        wh.append_rows([(run_id, pipeline, STEP, ended, "ok", clean, facts, load_id), (run_id, pipeline, None, ended, "ok", 0, 0, "done")], "run_events")
+    with logged_step(wh, pipeline, STEP, load_id, clock) as found:
+        clean, facts = _withdraw_locked(wh, load_id, clock, after_write or (lambda name: None))
+        found.update(rows_in=clean, rows_out=facts, msg=load_id)
         return {"measurements_clean": clean, "fact_measurement": facts}
 
 
@@ -67,7 +58,8 @@ def _withdraw_locked(wh: Warehouse, load_id: str, clock, notify: Callable[[str],
     clean = wh.append(fresh.withColumn("inserted_at", F.lit(clock()).cast("timestamp")), "measurements_clean")["rows"]
     notify("measurements_clean")
 
-    _drop_rows(wh, "fact_measurement", load_id, months)
+    for table in ("fact_measurement", "fact_archive"):
+        _drop_rows(wh, table, load_id, months)
     notify("fact_measurement without the load")
     facts = load_star(wh, None, months, notify).added["fact_measurement"]
     if months:

@@ -60,6 +60,7 @@ CASES = [
     (jobs.payload_key_profile_job, sql.PAYLOAD_KEY_PROFILE_SQL),
     (jobs.raw_partition_layout_job, sql.RAW_LAYOUT_SQL),
     (jobs.withdraw_load_job, sql.WITHDRAWN_LOAD_SQL),
+    (jobs.archive_old_months_job, sql.ARCHIVED_MONTHS_SQL),
     (jobs.nearby_locations_job, sql.NEARBY_LOCATIONS_SQL),
     (jobs.stuck_sensors_job, sql.STUCK_SENSORS_SQL),
 ]
