@@ -11,7 +11,8 @@ similarity of at least 0.8; a class is what links connect.
 4. Members without a partner whose signature looks similar enough drop out.
 5. Families are cut into blocks of bounded size, with the hub in each.  Links in
    a block are confirmed on the full shingle sets, and a block returns one row for each
-   member, not its pairs.  What isn't connected to the hub then meets the other blocks.
+   member, not its pairs.  What isn't connected to the hub then meets the other blocks,
+   by signatures first.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SHINGLE_WORDS, PERCENT = 5, 80
 MINIMA, BITS = 160, 4
 #: Members and shingles in a block of a family, about.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 1_000_000
+#: Members whose signatures one task compares with those of a whole family.
+SLICE_MEMBERS = 2_048
 
 RANDOM = np.random.default_rng(8)
 BYTE_VALUES = RANDOM.integers(1, 2**63, 256, np.uint64)
@@ -203,32 +206,66 @@ def block_links(percent: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
+def with_likely_partner(family: DataFrame, percent: int) -> DataFrame:
+    """The members of families (hub, id, signature) that look similar enough to another member of theirs.
+
+    Each is compared with its hub first, which settles most members of a large family.  The
+    others are cut into slices, so that no task compares a whole family with itself.
+    """
+    own = family.where("id = hub").select("hub", F.col("signature").alias("hub_signature"))
+    near_hub = agreeing(F.col("signature"), F.col("hub_signature")) >= least_agreeing(percent)
+    compared = checkpointed(family.join(own, "hub").withColumn("near_hub", near_hub).drop("hub_signature"))
+    near = compared.where("near_hub and id != hub")
+    hubs = compared.where("id = hub").join(near.select("hub").distinct(), "hub", "left_semi")
+    far = compared.where("not near_hub")
+    slices = far.groupBy("hub").agg(F.ceil(F.count("*") / SLICE_MEMBERS).alias("slices"))
+    far = far.join(slices, "hub").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
+    others = compared.where("id != hub").join(slices, "hub").select(
+        F.col("hub").alias("other_hub"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("other_slice"),
+        F.col("id").alias("other"), F.col("signature").alias("other_signature"))
+    far = far.join(others, (F.col("hub") == F.col("other_hub")) & (F.col("slice") == F.col("other_slice")) & (F.col("id") != F.col("other"))
+                   & (agreeing(F.col("signature"), F.col("other_signature")) >= least_agreeing(percent)), "left_semi").drop("slices", "slice")
+    return near.unionByName(hubs).unionByName(far).drop("near_hub")
+
+
+def likely_across(seekers: DataFrame, divided: DataFrame, percent: int) -> DataFrame:
+    """Of seekers and the members of other blocks, those that look similar to one of the other kind."""
+    place = ["hub", "home", "block"]
+    sought = divided.join(seekers.select(*place).distinct(), ["hub", "block"]).withColumn("seeking", F.lit(False))
+
+    def near(some: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select(*(F.col(c).alias(f"other_{c}") for c in (*place, "signature")))
+        same = [F.col(c) == F.col(f"other_{c}") for c in place]
+        return some.join(others, [*same, agreeing(F.col("signature"), F.col("other_signature")) >= least_agreeing(percent)], "left_semi")
+
+    sought = checkpointed(near(sought, seekers))
+    return near(seekers, sought).unionByName(sought)
+
+
 def confirmed_links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (id, root) that connect just those members that confirmed similarities connect."""
     keys = members.select("id", F.explode("buckets").alias("bucket"))
     hubs = keys.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("bucket", "hub")
     family = keys.join(hubs, "bucket").select("hub", "id").distinct()
-    signed = checkpointed(family.join(members.select("id", "signature", "n_shingles"), "id"))
-    other = signed.select(F.col("hub").alias("other_hub"), F.col("id").alias("other"), F.col("signature").alias("other_signature"))
-    likely = checkpointed(signed.join(other, (F.col("hub") == F.col("other_hub")) & (F.col("id") != F.col("other"))
-                                      & (agreeing(F.col("signature"), F.col("other_signature")) >= least_agreeing(percent)), "left_semi"))
-    sets = possible_hits(texts, likely, "id").select("id", shingler(words)(F.col("text")).alias("members"))
+    likely = checkpointed(with_likely_partner(family.join(members.select("id", "signature", "n_shingles"), "id"), percent))
+    sets_of = lambda listed: possible_hits(texts, listed, "id").select("id", shingler(words)(F.col("text")).alias("members"))
     blocks = likely.groupBy("hub").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    likely = likely.drop("n_shingles").join(blocks, "hub").withColumn("seeking", F.lit(True))
+    placed = likely.drop("n_shingles").join(blocks, "hub").withColumn("seeking", F.lit(True))
     # The hub stands in every block of its family.
-    placed = likely.where("id != hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).unionByName(
-        likely.where("id = hub").withColumn("block", every_block))
+    placed = placed.where("id != hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).unionByName(
+        placed.where("id = hub").withColumn("block", every_block))
     schema = "hub long, id long, root long"
-    found = checkpointed(placed.join(sets, "id").groupBy("hub", "block").applyInArrow(block_links(percent), schema))
+    found = checkpointed(placed.join(sets_of(likely), "id").groupBy("hub", "block").applyInArrow(block_links(percent), schema))
     links = found.where("id != root").select("id", "root")
     divided = placed.where("blocks > 1 and id != hub")
     loose = divided.join(found.where("root != hub").select("hub", "id"), ["hub", "id"])
     # What its own block left unconnected to the hub seeks links in every other block of the family.
+    # Signatures meet first, and full sets follow only where they look similar.
     seekers = loose.withColumnRenamed("block", "home").withColumn("block", every_block).where("block != home")
-    sought = divided.join(seekers.select("hub", "home", "block").distinct(), ["hub", "block"]).withColumn("seeking", F.lit(False))
-    across = (seekers.unionByName(sought).join(sets, "id").groupBy("hub", "home", "block")
+    met = checkpointed(likely_across(seekers, divided, percent))
+    across = (met.join(sets_of(met), "id").groupBy("hub", "home", "block")
               .applyInArrow(block_links(percent), schema).where("id != root").select("id", "root"))
     return links.unionByName(across)
 

@@ -45,6 +45,7 @@ def test_classes_of_a_table(spark, data_dir):
 def test_large_family_of_edited_copies(spark, docs, monkeypatch, members):
     """Copies drift from their original, so many are linked only through others, also across blocks."""
     monkeypatch.setattr(nd, "BLOCK_MEMBERS", members)
+    monkeypatch.setattr(nd, "SLICE_MEMBERS", 4 * members)
     draw = random.Random(5)
     base = [f"w{i}" for i in range(200)]
     texts = {}
