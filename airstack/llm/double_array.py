@@ -9,56 +9,43 @@ import numpy as np
 
 @dataclass
 class DoubleArray:
-    """Edges (state, word) to target.  The edge of a state lies at its base plus the word, if ``owner`` names the state there."""
+    """Edges (state, word) to target.  An edge lies at the first free slot from the hash of its key on, so building takes time in proportion to the edges."""
 
-    first: int
-    base: np.ndarray
     owner: np.ndarray
     target: np.ndarray
 
     @classmethod
     def of(cls, states: np.ndarray, words: np.ndarray, targets: np.ndarray) -> DoubleArray:
-        """Edges in order of state, then word, each of them once; states and words are above 0."""
-        if not len(states):
-            return cls(0, *(np.zeros(1, np.int64) for _ in range(3)))
-        span = int(words.max()) + 1
-        starts = np.flatnonzero(np.diff(states, prepend=states[0] - 1))
-        counts = np.diff(starts, append=len(states))
-        base = np.zeros(int(states[-1] - states[0]) + 1, np.int64)
-        # Room for the edges, and a margin of one word range, as a base may lie before or after them.
-        taken = np.zeros(len(states) + 2 * span, bool)
-        low = span
-        # States with most edges first, while there is room for them.
-        for at in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts > 1)]:
-            children = words[starts[at]: starts[at] + counts[at]]
-            apart, place = children - children[0], low
-            while True:
-                if place + 64 + span > len(taken):
-                    taken = np.append(taken, np.zeros(len(taken) + 64 + span, bool))
-                tries = place + np.flatnonzero(~taken[place: place + 64])
-                fits = tries[~taken[tries[:, None] + apart].any(axis=1)]
-                if len(fits):
-                    break
-                place += 64
-            taken[fits[0] + apart] = True
-            base[states[starts[at]] - states[0]] = fits[0] - children[0]
-            while taken[low: low + 64].mean() > 0.9:
-                low += 64
-        # A single edge fits anywhere.
-        single = starts[counts == 1]
-        free = span + np.flatnonzero(~taken[span:])
-        if len(free) < len(single):
-            free = np.append(free, np.arange(len(taken), len(taken) + len(single)))
-        base[states[single] - states[0]] = free[: len(single)] - words[single]
-        slots = base[states - states[0]] + words
-        owner = np.zeros(int(slots.max()) + span + 1, np.int32)
-        target = np.zeros(len(owner), np.int32)
-        owner[slots], target[slots] = states, targets
-        return cls(int(states[0]), base, owner, target)
+        """Edges, each of them once; states and words are above 0."""
+        slots = 1 << max(2 * len(states), 1).bit_length()
+        trie = cls(np.zeros(slots, np.int64), np.zeros(slots, np.int32))
+        keys = key_of(states, words)
+        at = trie.first_slot(keys)
+        while len(keys):
+            free = trie.owner[at] == 0
+            trie.owner[at[free]] = keys[free]
+            # Of several edges that want a slot, one gets it.
+            placed = trie.owner[at] == keys
+            trie.target[at[placed]] = targets[placed]
+            keys, targets, at = keys[~placed], targets[~placed], (at[~placed] + 1) % slots
+        return trie
+
+    def first_slot(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(65 - len(self.owner).bit_length())).astype(np.int64)
 
     def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Where each state gets with its word; 0 without such an edge."""
-        known = (states >= self.first) & (states < self.first + len(self.base))
-        slots = np.where(known, self.base[np.where(known, states - self.first, 0)] + words, 0)
-        slots = np.where((slots >= 0) & (slots < len(self.owner)), slots, 0)
-        return np.where(known & (self.owner[slots] == states), self.target[slots], 0)
+        keys = key_of(states, words)
+        at, found, waiting = self.first_slot(keys), np.zeros(len(keys), np.int64), np.arange(len(keys))
+        while len(waiting):
+            owner = self.owner[at]
+            hit = owner == keys[waiting]
+            found[waiting[hit]] = self.target[at[hit]]
+            further = ~hit & (owner != 0)
+            waiting, at = waiting[further], (at[further] + 1) % len(self.owner)
+        return found
+
+
+def key_of(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (states.astype(np.int64) << 32) + words

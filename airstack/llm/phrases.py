@@ -136,8 +136,8 @@ def count_longer(length: int) -> Callable[[Table], Table]:
     """Occurrences in each block of phrases of ``length`` words, by edge: the state of all but the last word in its high half, and that word."""
 
     def counts(edges: list[np.ndarray]) -> pa.RecordBatch:
-        found, which = np.unique(np.concatenate([np.empty(0, np.int64), *edges]), return_inverse=True)
-        return pa.RecordBatch.from_pydict({"edge": found, "n": np.bincount(which, minlength=len(found))})
+        found, times = np.unique(np.concatenate([np.empty(0, np.int64), *edges]), return_counts=True)
+        return pa.RecordBatch.from_pydict({"edge": found, "n": times})
 
     def counted(batches: Table) -> Table:
         waiting, size = [], 0
@@ -202,7 +202,6 @@ def in_passes(df: DataFrame, listed: DataFrame, step: Callable[[pa.Table], Calla
 
 def trie_step(length: int) -> Callable[[pa.Table], Callable[[Table], Table]]:
     def of(edges: pa.Table) -> Callable[[Table], Table]:
-        edges = edges.sort_by("id")
         return advance(DoubleArray.of(*(edges[c].to_numpy() for c in ("state", "word", "id"))), length)
 
     return of

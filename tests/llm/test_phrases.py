@@ -1,5 +1,6 @@
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,16 @@ def test_double_array_is_a_dictionary(edges):
     trie = DoubleArray.of(*(np.array(c, np.int64) for c in (*zip(*keys), [edges[k] for k in keys]))) if keys else DoubleArray.of(*[np.empty(0, np.int64)] * 3)
     states, words = (a.ravel() for a in np.meshgrid(np.arange(1, 45), np.arange(1, 70)))
     assert trie.step(states, words).tolist() == [edges.get((int(s), int(w)), 0) for s, w in zip(states, words, strict=True)]
+
+
+def test_many_edges_are_placed_quickly():
+    """Common words precede and follow thousands of others, which must not slow down the building of a trie."""
+    rng = np.random.default_rng(1)
+    states, words = (rng.permutation(60_000)[np.minimum(rng.zipf(1.3, 600_000), 60_000) - 1] + 1 for _ in range(2))
+    edges = np.unique((states << 32) + words)
+    states, words, targets = edges >> 32, edges & 0xFFFFFFFF, np.arange(1, len(edges) + 1)
+    begun = time.process_time()
+    trie = DoubleArray.of(states, words, targets)
+    assert time.process_time() - begun < 10
+    assert (trie.step(states, words) == targets).all()
+    assert not trie.step(states, words + 60_000).any()
