@@ -4,6 +4,7 @@ import re
 
 from airstack.operators.dims import FILTER_KEYS, insert_if_absent, likely_matches
 from airstack.plans import jobs
+from airstack.plans.warehouse import Warehouse
 
 
 def _plan(df):
@@ -47,3 +48,10 @@ def test_small_batch_leaves_stored_keys_where_they_are(spark):
         likely = likely_matches(stored, batch, "dedup_key", rows)
         assert likely.count() == kept and "Exchange hashpartitioning" not in _plan(likely)
         assert insert_if_absent(batch, likely, ["month_id", "dedup_key"]).count() == 10
+
+
+def test_no_row_is_shuffled_to_be_compared_with_an_empty_table(spark, tmp_path):
+    batch = spark.range(10).selectExpr("md5(cast(id as string)) as dedup_key")
+    fresh = insert_if_absent(batch, Warehouse(spark, str(tmp_path)).read("measurements_clean", [202401]), ["dedup_key"])
+    plan = _plan(fresh)
+    assert fresh.count() == 10 and "Join" not in plan and "Exchange" not in plan
