@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from airstack.operators import dims
 from airstack.operators.aggregates import daily_agg
 from airstack.operators.runlog import run_log
 from airstack.plans.pipeline import RejectedRowsError, refresh_daily_agg, run_pipeline
@@ -100,3 +101,15 @@ def test_land_payloads_then_run(spark):
     result = run_pipeline(wh, "aq_hourly")
     assert result.steps == [("normalize_from_raw", 1), ("load_star_from_clean", 1)]
     assert sorted(r.raw_id for r in wh.read("measurements_raw").collect()) == [1, 2, 3]
+
+
+def test_large_runs_add_the_same_rows(spark, monkeypatch):
+    """Runs over more rows than can be sent to all tasks: a first one, one that adds nothing, and one with a new load."""
+    monkeypatch.setattr(dims, "FILTER_KEYS", 1)
+    wh = Warehouse(spark, new_work_dir(spark, "golden-large"))
+    wh.append(raw_frame(spark), "measurements_raw")
+    wh.append(registry_frame(spark), "load_registry")
+    assert [n for _, n in run_pipeline(wh, "aq_hourly").steps] == [9, 8]
+    assert {r.raw_id: r.dedup_key for r in wh.read("measurements_clean").collect()} == EXPECTED_KEYS
+    assert [n for _, n in run_pipeline(wh, "aq_hourly").steps] == [0, 0]
+    assert [n for _, n in run_pipeline(wh, "aq_hourly", load_id=load_id(3)).steps] == [1, 1]

@@ -2,7 +2,8 @@
 
 import re
 
-from airstack.operators.dims import FILTER_KEYS, insert_if_absent, likely_matches
+from airstack.operators import dims
+from airstack.operators.dims import FILTER_KEYS, insert_if_absent, leave_out_stored, likely_matches
 from airstack.plans import jobs
 from airstack.plans.warehouse import Warehouse
 
@@ -55,3 +56,14 @@ def test_no_row_is_shuffled_to_be_compared_with_an_empty_table(spark, tmp_path):
     fresh = insert_if_absent(batch, Warehouse(spark, str(tmp_path)).read("measurements_clean", [202401]), ["dedup_key"])
     plan = _plan(fresh)
     assert fresh.count() == 10 and "Join" not in plan and "Exchange" not in plan
+
+
+def test_large_batch_is_not_shuffled_where_all_or_nothing_is_stored(spark, monkeypatch):
+    """Whole rows are joined with the stored ones only where many rows of a large batch are stored and many are not."""
+    monkeypatch.setattr(dims, "FILTER_KEYS", 50)
+    key = "if(id = 7, null, if(id % 3 = 0, concat('k', id), md5(cast(id as string)))) as dedup_key"
+    batch = spark.range(200).selectExpr("id", key)
+    for first, moved in ((200, False), (0, False), (20, False), (100, True)):
+        fresh = leave_out_stored(batch, spark.range(first, 400).selectExpr(key), "dedup_key", 200)
+        assert {r["id"] for r in fresh.collect()} == {*range(first), 7}
+        assert ("LeftAnti" in _plan(fresh)) == moved
