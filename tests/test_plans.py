@@ -5,6 +5,7 @@ import re
 from airstack.operators import dims
 from airstack.operators.dims import FILTER_KEYS, insert_if_absent, leave_out_stored, likely_matches
 from airstack.plans import jobs
+from airstack.plans.pipeline import eligible_raw
 from airstack.plans.warehouse import Warehouse
 
 
@@ -58,6 +59,14 @@ def test_no_row_is_shuffled_to_be_compared_with_an_empty_table(spark, tmp_path):
     assert fresh.count() == 10 and "Join" not in plan and "Exchange" not in plan
 
 
+def test_no_row_is_shuffled_to_find_those_of_some_loads(spark, small, tmp_path):
+    """Also where the planner knows nothing of the list's size."""
+    loads = spark.createDataFrame([("a",), ("a",)], "load_id string")
+    wh = Warehouse(spark, str(tmp_path), [f"{small}/measurements_raw.parquet"])
+    plan = _plan(eligible_raw(wh, loads=loads))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan, plan
+
+
 def test_large_batch_is_not_shuffled_where_all_or_nothing_is_stored(spark, monkeypatch):
     """Whole rows are joined with the stored ones only where many rows of a large batch are stored and many are not."""
     monkeypatch.setattr(dims, "FILTER_KEYS", 50)
