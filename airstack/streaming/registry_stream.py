@@ -44,10 +44,10 @@ def process_versions(wh: Warehouse, versions: DataFrame, pipeline: str, on_error
                      refresh: bool, after_write: Callable[[str], None] | None = None) -> RunResult | None:
     """One micro-batch: store the versions, then run the job for loads now ok (None when there are none)."""
     record_versions(wh, versions)
-    ready = [r["load_id"] for r in loads_turned_ok(wh, versions).collect()]
-    if not ready:
+    shared_dir(wh.spark)
+    loads = loads_turned_ok(wh, versions).checkpoint()
+    if loads.isEmpty():
         return None
-    loads = wh.spark.createDataFrame([(x,) for x in ready], "load_id string")
     return run_pipeline(wh, pipeline, on_error=on_error, refresh=refresh, loads=loads, after_write=after_write)
 
 
