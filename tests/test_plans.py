@@ -4,6 +4,7 @@ import re
 
 from airstack.operators import dims
 from airstack.operators.dims import FILTER_KEYS, insert_if_absent, leave_out_stored, likely_matches
+from airstack.operators.normalize import typed_rows
 from airstack.plans import jobs
 from airstack.plans.pipeline import eligible_raw
 from airstack.plans.warehouse import Warehouse
@@ -42,6 +43,11 @@ def test_normalize_has_no_python_and_prunes_columns(spark, small):
     assert "ReadSchema: struct<load_id:string,status:string,recorded_at:timestamp>" in plan
 
 
+def test_filtered_payloads_are_parsed_once(spark, small):
+    raw = jobs.raw_table(spark, small)
+    assert typed_rows(raw).where("reason is null")._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_small_batch_leaves_stored_keys_where_they_are(spark):
     """Stored rows whose key isn't in a small batch drop out before any shuffle; a large batch is joined as it is."""
     stored = spark.range(100_000).selectExpr("1 as month_id", "md5(cast(id as string)) as dedup_key")
