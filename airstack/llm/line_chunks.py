@@ -3,8 +3,8 @@
 From each line a chunk reaches down, and another up, until it is just long
 enough to be a passage.  So where a chunk ends depends on its own lines alone,
 and the chunks that lie in a repeated passage cover all its lines, whatever
-stands around it.  Chunks with equal hashes are compared byte by byte; the first
-occurrence stays, the others go.
+stands around it.  Chunks are compared by their SHA-256 digests, so no text is
+shuffled to find the repeated ones; the first occurrence stays, the others go.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def chunks(text: Column) -> Column:
         F.rtrim(F.array_join(F.slice(p["lines"], F.shiftright(c, 6).cast("int") + 1, F.pmod(c, F.lit(64)).cast("int")), "\n"), F.lit(BLANKS)).alias("chunk")))))
 
 
-def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", group: str | None = None) -> DataFrame:
+def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id", classes: DataFrame | None = None) -> DataFrame:
     """``df`` with later occurrences of repeated passages cut out of the texts, and removed_chars.
 
     A passage is a line of LONG_LINE characters or several lines of LEAST_CHARS,
@@ -65,24 +65,27 @@ def drop_repeated_passages(df: DataFrame, text: str = "text", key: str = "doc_id
     The first occurrence is the one in the row with the smallest key, null keys
     first, and there the earliest.  A line that only repeats itself within a text is no passage there.
     Every row stays; a text that holds nothing
-    else becomes empty.  ``group`` may name a column with the class of each row, such as its
-    near-duplicate class: what only rows of one class share stays in all of them.  Null and empty texts stay as they are.  Rows that
+    else becomes empty.  ``classes`` may tell the class of some keys, such as their near-duplicate
+    class, in one row each (key, class): what only rows of one class share stays in all of them.  Null and empty texts stay as they are.  Rows that
     repeat a key and text count as one row, and are changed alike.  Columns named removed_chars are replaced.
     """
-    own = ["key", "version"]
-    rows = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"), *([F.col(group).alias("class")] if group else [])).where("text is not null")
-    place = ["class", *own] if group else own
-    parts = rows.select(*place, F.explode(chunks(F.col("text"))).alias("part")).select(*place, "part.*")
-    hashes = parts.select(F.xxhash64("chunk").alias("hash"))
-    repeated = checkpointed(hashes.groupBy("hash").count().where("count > 1").select("hash"))
-    at = F.struct(*place, "place", "size").alias("at")
-    likely = possible_hits(parts.select(F.xxhash64("chunk").alias("hash"), "chunk", at), repeated, "hash")
-    first = likely.groupBy("hash", "chunk").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last").drop("last")
+    rows = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text")).where("text is not null")
+    parts = rows.select("key", "version", F.explode(chunks(F.col("text"))).alias("part")).select(F.xxhash64("part.chunk").alias("hash"), "key", "version", "part.*")
+    repeated = checkpointed(parts.groupBy("hash").count().where("count > 1").select("hash"))
+    likely = possible_hits(parts, repeated, "hash").select(
+        F.unhex(F.sha2("chunk", 256)).alias("digest"), "key", "version", "place", "size", F.col("chunk").rlike(r"^([^\n]+)(\n+\1)+$").alias("one_line"))
+    place = ["key", "version", "place", "size"]
+    if classes is not None:
+        known = classes.select(F.col("key").alias("member"), "class")
+        likely = likely.join(known, F.col("key") == F.col("member"), "left").withColumn("class", F.coalesce("class", "version"))
+        place = ["class", *place]
+    likely = checkpointed(likely.select("digest", F.struct(*place).alias("at"), "one_line"))
+    first = likely.groupBy("digest").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last").drop("last")
     same_text = F.col("at.key").eqNullSafe(F.col("first.key")) & (F.col("at.version") == F.col("first.version"))
-    elsewhere = ~F.col("at.class").eqNullSafe(F.col("first.class")) if group else ~same_text
+    elsewhere = ~same_text if classes is None else ~F.col("at.class").eqNullSafe(F.col("first.class"))
     # Within a text, a copy starts after the end of the first occurrence.
-    apart = (F.col("at.place") >= F.col("first.place") + F.col("first.size")) & ~F.col("chunk").rlike(r"^([^\n]+)(\n+\1)+$")
-    later = likely.join(first, ["hash", "chunk"]).where(elsewhere | (same_text & apart))
+    apart = (F.col("at.place") >= F.col("first.place") + F.col("first.size")) & ~F.col("one_line")
+    later = likely.join(first, "digest").where(elsewhere | (same_text & apart))
     cut_key, version, places = (unused_name(df, name) for name in ("cut_key", "cut_version", "cut_places"))
     cut = (later.groupBy(F.col("at.key").alias(cut_key), F.col("at.version").alias(version))
            .agg(F.collect_set(F.struct("at.place", "at.size")).alias(places)))

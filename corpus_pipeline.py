@@ -30,10 +30,8 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     What only near copies of one document share stays, so that the next stage
     still sees them as copies.  Null and empty texts stay as they are, and equal rows are near copies.
     """
-    classes = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("copies_of"))
-    classes = checkpointed(classes.withColumnRenamed("doc_id", "copy"))
-    known = docs.join(classes, F.col("doc_id") == F.col("copy"), "left").withColumn("copies_of", F.coalesce("copies_of", F.xxhash64("text")))
-    cut = drop_repeated_passages(known, group="copies_of").where(r"removed_chars = 0 or text rlike '\\S'")
+    classes = near_duplicates(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("class"))
+    cut = drop_repeated_passages(docs, classes=checkpointed(classes)).where(r"removed_chars = 0 or text rlike '\\S'")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -58,3 +58,17 @@ def test_columns_with_any_name_stay(docs):
     found = drop_repeated_passages(table)
     assert found.columns == [*table.columns, "removed_chars"] and {r["text"] for r in found.collect()} == {LONG, "x"}
     assert found.where("cut_key = 'cut_key' and key = 'key'").count() == 2
+
+
+def test_what_only_one_class_shares_stays(docs, spark):
+    classes = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "key long, class long")
+    table = docs([(1, LONG), (2, f"x\n{LONG}"), (3, f"{PASSAGE}\ny"), (4, f"z\n{PASSAGE}"), (None, LONG + "w")])
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_passages(table, classes=classes).collect()}
+    assert found[1] == LONG and found[2] == f"x\n{LONG}" and found[None] == LONG + "w"
+    assert sorted([found[3] == f"{PASSAGE}\ny", found[4] == f"z\n{PASSAGE}"]) == [False, True]
+
+
+def test_texts_are_shuffled_once(docs):
+    """Chunks are compared without their texts, and only the last join moves whole texts."""
+    plan = drop_repeated_passages(docs([(1, LONG), (2, f"x\n{LONG}")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "digest" in plan and "chunk" not in plan
