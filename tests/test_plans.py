@@ -82,3 +82,13 @@ def test_large_batch_is_not_shuffled_where_all_or_nothing_is_stored(spark, monke
         fresh = leave_out_stored(batch, spark.range(first, 400).selectExpr(key), "dedup_key", 200)
         assert {r["id"] for r in fresh.collect()} == {*range(first), 7}
         assert ("LeftAnti" in _plan(fresh)) == moved
+
+
+def test_loads_that_are_stored_as_a_whole_are_not_joined_again(spark, monkeypatch):
+    """Of a large batch that is stored in part, only the loads with new keys are compared row by row."""
+    monkeypatch.setattr(dims, "FILTER_KEYS", 50)
+    batch = spark.range(400).selectExpr("id", "md5(cast(id as string)) as dedup_key", "nullif(concat('load ', id div 40), 'load 9') as load_id")
+    stored = batch.where("id < 130").select("dedup_key")
+    rows, sure = dims.absent_rows(batch, stored, "dedup_key", 400, "load_id")
+    assert {r["id"] for r in rows.collect()} == {*range(120, 400)} and not sure
+    assert {r["id"] for r in leave_out_stored(batch, stored, "dedup_key", 400, "load_id").collect()} == {*range(130, 400)}
